@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchlens.operators import engagement as e
 from pitchlens.operators import match as m
+from pitchlens.plans import reports
 from pitchlens.session import ensure_utc
 from pitchlens.sources.tables import read_table
 
@@ -64,3 +66,87 @@ def game_event_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def related_event_engagements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.related_event_engagements(_read(spark, tables_dir, "match_events"),
                                        _read(spark, tables_dir, "engagement_events"))
+
+
+# --- engagement -------------------------------------------------------------
+
+def engagement_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return e.engagement_per_minute(_read(spark, tables_dir, "engagement_events"))
+
+
+def engagement_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return e.engagement_by_type(_read(spark, tables_dir, "engagement_events"))
+
+
+def engagement_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return e.engagement_by_device(_read(spark, tables_dir, "engagement_events"))
+
+
+def peak_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return e.peak_engagement(_read(spark, tables_dir, "engagement_events"))
+
+
+def reaction_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return e.reaction_breakdown(_read(spark, tables_dir, "engagement_events"))
+
+
+def engagement_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return e.engagement_distribution(_read(spark, tables_dir, "engagement_events"))
+
+
+def viewer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return e.viewer_retention(_read(spark, tables_dir, "engagement_events"))
+
+
+def engagement_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return e.engagement_rate(_read(spark, tables_dir, "engagement_events"), EVENING_AS_OF)
+
+
+def engagement_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return e.engagement_timeline(_read(spark, tables_dir, "engagement_events"))
+
+
+def engagement_volume_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return e.engagement_volume_by_minute(_read(spark, tables_dir, "engagement_events"))
+
+
+def engagement_volume_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return e.engagement_volume_by_type(_read(spark, tables_dir, "engagement_events"))
+
+
+def peak_engagement_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return e.peak_engagement_approx(_read(spark, tables_dir, "engagement_events"))
+
+
+def engagement_rate_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return e.engagement_rate_approx(_read(spark, tables_dir, "engagement_events"), EVENING_AS_OF)
+
+
+def unique_viewers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return e.unique_viewers_approx(_read(spark, tables_dir, "engagement_events"))
+
+
+def dedupe_engagements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return e.dedupe_engagements(_read(spark, tables_dir, "engagement_events"))
+
+
+def match_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return e.match_slice(_read(spark, tables_dir, "engagement_events"), "match-100000", 44, 46)
+
+
+def flag_unknown_subtypes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return e.flag_unknown_subtypes(_read(spark, tables_dir, "engagement_events"))
+
+
+def engagement_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.engagement_metrics(_read(spark, tables_dir, "engagement_events"))
+
+
+def match_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.match_report(_read(spark, tables_dir, "match_events"), _read(spark, tables_dir, "engagement_events"))
+
+
+def key_moment_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.key_moment_response(_read(spark, tables_dir, "match_events"),
+                                       _read(spark, tables_dir, "engagement_events"),
+                                       _read(spark, tables_dir, "roster"))
