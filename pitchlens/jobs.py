@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchlens.operators import engagement as e
 from pitchlens.operators import match as m
+from pitchlens.operators import sessions as s
+from pitchlens.operators import traffic as t
 from pitchlens.plans import reports
 from pitchlens.session import ensure_utc
 from pitchlens.sources.tables import read_table
@@ -150,3 +152,59 @@ def key_moment_response(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.key_moment_response(_read(spark, tables_dir, "match_events"),
                                        _read(spark, tables_dir, "engagement_events"),
                                        _read(spark, tables_dir, "roster"))
+
+
+# --- sessions ---------------------------------------------------------------
+
+# The hot evening's minute grid for the concurrency timeline.
+EVENING_START = "2026-03-14 19:30:00"
+
+
+def latest_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return s.latest_sessions(_read(spark, tables_dir, "active_sessions"))
+
+
+def concurrent_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return s.concurrent_viewers(_read(spark, tables_dir, "active_sessions"), EVENING_AS_OF)
+
+
+def concurrent_viewers_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return s.concurrent_viewers_timeline(_read(spark, tables_dir, "active_sessions"), EVENING_START, EVENING_AS_OF)
+
+
+def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return s.session_summary(_read(spark, tables_dir, "active_sessions"))
+
+
+# --- API traffic ------------------------------------------------------------
+
+def api_events_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return t.api_events_hourly(_read(spark, tables_dir, "api_events"))
+
+
+def api_events_hourly_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return t.api_events_hourly_approx(_read(spark, tables_dir, "api_events"))
+
+
+def request_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return t.request_rate(_read(spark, tables_dir, "api_events"), EVENING_AS_OF)
+
+
+def error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return t.error_rate(_read(spark, tables_dir, "api_events"), EVENING_AS_OF)
+
+
+def response_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return t.response_times(_read(spark, tables_dir, "api_events"), EVENING_AS_OF)
+
+
+def api_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return t.api_health(_read(spark, tables_dir, "api_events"), EVENING_AS_OF)
+
+
+def slow_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return t.slow_endpoints(_read(spark, tables_dir, "api_events"), EVENING_AS_OF, k=10)
+
+
+def histogram_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return t.histogram_buckets(_read(spark, tables_dir, "api_events"))
