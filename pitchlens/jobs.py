@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchlens.operators import engagement as e
 from pitchlens.operators import match as m
+from pitchlens.operators import metrics as mx
 from pitchlens.operators import sessions as s
 from pitchlens.operators import traffic as t
 from pitchlens.plans import reports
@@ -208,3 +209,43 @@ def slow_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def histogram_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return t.histogram_buckets(_read(spark, tables_dir, "api_events"))
+
+
+# --- monitoring samples -----------------------------------------------------
+
+GAUGES = ["up", "consumer_lag", "tls_cert_not_after"]
+
+
+def counter_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mx.counter_totals(_read(spark, tables_dir, "metric_samples"), "http_requests_total",
+                             ["path", "status"], EVENING_AS_OF)
+
+
+def counter_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mx.counter_rate(_read(spark, tables_dir, "metric_samples"), "http_requests_total", ["status"], 300)
+
+
+def histogram_quantile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mx.histogram_quantile(_read(spark, tables_dir, "metric_samples"), "http_request_duration_seconds_bucket",
+                                 0.95, ["path"], 300)
+
+
+def histogram_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mx.histogram_mean(_read(spark, tables_dir, "metric_samples"), "http_request_duration_seconds_sum",
+                             "http_request_duration_seconds_count", ["path"], 300)
+
+
+def error_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mx.error_ratio(_read(spark, tables_dir, "metric_samples"), "http_requests_total", 300)
+
+
+def latest_gauges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mx.latest_gauges(_read(spark, tables_dir, "metric_samples"), GAUGES, EVENING_AS_OF)
+
+
+def consumer_lag_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mx.consumer_lag_by_topic(_read(spark, tables_dir, "metric_samples"), EVENING_AS_OF)
+
+
+def sustained_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mx.sustained_alerts(_read(spark, tables_dir, "metric_samples"))
