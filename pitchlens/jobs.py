@@ -15,8 +15,10 @@ from pitchlens.operators import match as m
 from pitchlens.operators import metrics as mx
 from pitchlens.operators import sessions as s
 from pitchlens.operators import traffic as t
+from pitchlens.operators import validate as v
 from pitchlens.plans import reports
 from pitchlens.session import ensure_utc
+from pitchlens.sources import requests as rq
 from pitchlens.sources.tables import read_table
 
 # Reference time of the evening reports (the hot match's second half).
@@ -249,3 +251,26 @@ def consumer_lag_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sustained_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mx.sustained_alerts(_read(spark, tables_dir, "metric_samples"))
+
+
+# --- request ingest ---------------------------------------------------------
+
+def parse_match_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rq.parse_match_requests(_read(spark, tables_dir, "request_bodies"))
+
+
+def explode_engagement_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rq.explode_engagement_batches(_read(spark, tables_dir, "request_bodies"))
+
+
+def validate_match_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return v.validate_match_events(rq.parse_match_requests(_read(spark, tables_dir, "request_bodies")))
+
+
+def validate_engagements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return v.validate_engagements(rq.explode_batches_with_time(_read(spark, tables_dir, "request_bodies")))
+
+
+def ingest_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    exploded = rq.explode_batches_with_time(_read(spark, tables_dir, "request_bodies"))
+    return v.ingest_receipts(exploded, v.validate_engagements(exploded))
