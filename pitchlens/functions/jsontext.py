@@ -83,3 +83,15 @@ def typed_fields_ok(obj: Column, spec: dict[str, str]) -> Column:
     for name, kind in spec.items():
         ok = ok & checks[kind](field(obj, name))
     return ok
+
+
+def settle(df):
+    """Evaluate every column of ``df`` once before later projections use them.
+
+    Decoders derive many output columns from the same validity flags and
+    parsed document; if the optimizer merged the stacked projections it would
+    copy those expressions into every column. Passing the row through a
+    one-element ``inline`` (a generator, which projections are not merged
+    across) keeps each expression evaluated once per row.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

@@ -10,14 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchlens.operators import conform as cf
 from pitchlens.operators import engagement as e
 from pitchlens.operators import match as m
 from pitchlens.operators import metrics as mx
 from pitchlens.operators import sessions as s
+from pitchlens.operators import routing as rt
 from pitchlens.operators import traffic as t
 from pitchlens.operators import validate as v
 from pitchlens.plans import reports
 from pitchlens.session import ensure_utc
+from pitchlens.sources import records as rec
 from pitchlens.sources import requests as rq
 from pitchlens.sources.tables import read_table
 
@@ -274,3 +277,41 @@ def validate_engagements(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
     exploded = rq.explode_batches_with_time(_read(spark, tables_dir, "request_bodies"))
     return v.ingest_receipts(exploded, v.validate_engagements(exploded))
+
+
+# --- bus records ------------------------------------------------------------
+
+def decode_match_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rec.decode_match_records(_read(spark, tables_dir, "topic_records"))
+
+
+def decode_engagement_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rec.decode_engagement_records(_read(spark, tables_dir, "topic_records"))
+
+
+def conform_match_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cf.conform_match_events(rec.decode_match_records(_read(spark, tables_dir, "topic_records")))
+
+
+def conform_engagements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cf.conform_engagements(rec.decode_engagement_records(_read(spark, tables_dir, "topic_records")))
+
+
+def publish_match_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rec.publish_match_events(_read(spark, tables_dir, "match_events"))
+
+
+def publish_engagements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rec.publish_engagements(_read(spark, tables_dir, "engagement_events"))
+
+
+def route_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rt.route_failures(_read(spark, tables_dir, "topic_records"), max_retries=3).select(*rt.ROUTE_COLUMNS)
+
+
+def dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rt.dead_letters(rt.route_failures(_read(spark, tables_dir, "topic_records"), max_retries=3))
+
+
+def ingest_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rt.ingest_progress(_read(spark, tables_dir, "topic_records"), _read(spark, tables_dir, "consumer_commits"))

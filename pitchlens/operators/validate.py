@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlens.functions.ids import canonical_uuid, is_uuid
+from pitchlens.functions.jsontext import settle
 from pitchlens.functions.times import parse_rfc3339, truncate_ms
 from pitchlens.functions.vocab import DEVICE_TYPES, ENGAGEMENT_TYPES, MATCH_EVENT_TYPES
 
@@ -45,7 +46,7 @@ def validate_match_events(parsed: DataFrame) -> DataFrame:
     (truncated to milliseconds); both are null otherwise.
     """
     rows = parsed.where(F.col("parse_error").isNull())
-    checked = rows.withColumn("_err", first_failure(match_event_rules()))
+    checked = settle(rows.withColumn("_err", first_failure(match_event_rules())))
     valid = F.col("_err").isNull()
     return checked.select(
         "request_id", "event_id", "match_id", "event_type", "team_id", "player_id", "metadata",
@@ -78,7 +79,7 @@ def validate_engagements(items: DataFrame, now: Column | None = None) -> DataFra
     """
     now = F.col("received_at") if now is None else now
     rows = items.where(F.col("batch_error").isNull())
-    checked = rows.withColumn("_err", first_failure(engagement_rules()))
+    checked = settle(rows.withColumn("_err", first_failure(engagement_rules())))
     valid = F.col("_err").isNull()
     parsed_ts = truncate_ms(parse_rfc3339(F.col("timestamp")))
     related = F.col("related_game_event_id")

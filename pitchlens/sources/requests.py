@@ -53,7 +53,7 @@ def parse_match_requests(bodies: DataFrame) -> DataFrame:
     """
     req = bodies.where(F.col("route") == MATCH_ROUTE).select("request_id", J.parse_object(F.col("body")).alias("_o"))
     ok = F.col("_o").isNotNull() & J.typed_fields_ok(F.col("_o"), MATCH_FIELDS)
-    return (req.select("request_id", ok.alias("_ok"), "_o")
+    return (J.settle(req.select("request_id", ok.alias("_ok"), "_o"))
             .select("request_id", F.when(~F.col("_ok"), F.lit(INVALID_BODY)).alias("parse_error"),
                     *match_document_columns(F.col("_o"), F.col("_ok"))))
 
@@ -91,7 +91,7 @@ def explode_batches_with_time(bodies: DataFrame) -> DataFrame:
         .when(F.coalesce(F.exists(items, lambda x: ~_item_ok(x)), F.lit(False)), F.lit(INVALID_BODY))
         .when(events.isNull() | (etype == "VOID") | (F.size(items) == 0), F.lit(NO_EVENTS))
     )
-    checked = req.select("request_id", "received_at", batch_error.alias("batch_error"), items.alias("_items"))
+    checked = J.settle(req.select("request_id", "received_at", batch_error.alias("batch_error"), items.alias("_items")))
     exploded = checked.select(
         "request_id", "received_at", "batch_error",
         F.posexplode_outer(F.when(F.col("batch_error").isNull(), F.col("_items"))).alias("position", "_item"))
