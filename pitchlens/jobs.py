@@ -18,8 +18,9 @@ from pitchlens.operators import sessions as s
 from pitchlens.operators import routing as rt
 from pitchlens.operators import traffic as t
 from pitchlens.operators import validate as v
+from pitchlens.plans import ingest as ing
 from pitchlens.plans import reports
-from pitchlens.session import ensure_utc
+from pitchlens.session import ensure_utc, run_dir
 from pitchlens.sources import records as rec
 from pitchlens.sources import requests as rq
 from pitchlens.sources.tables import read_table
@@ -315,3 +316,34 @@ def dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rt.ingest_progress(_read(spark, tables_dir, "topic_records"), _read(spark, tables_dir, "consumer_commits"))
+
+
+# --- end-to-end ingest and loads (write to a fresh folder under the shared folder) ---
+
+def ingest_match_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = run_dir(spark, "ingest_match_requests")
+    return ing.ingest_match_requests(_read(spark, tables_dir, "request_bodies"), out)
+
+
+def ingest_engagement_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = run_dir(spark, "ingest_engagement_requests")
+    return ing.ingest_engagement_requests(_read(spark, tables_dir, "request_bodies"), out)
+
+
+def direct_load_match_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = run_dir(spark, "direct_load_match_requests")
+    return ing.direct_load_match_requests(_read(spark, tables_dir, "request_bodies"), f"{out}/match_events")
+
+
+def direct_load_engagements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = run_dir(spark, "direct_load_engagements")
+    return ing.direct_load_engagements(_read(spark, tables_dir, "request_bodies"), f"{out}/engagement_events")
+
+
+def load_api_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = run_dir(spark, "load_api_events")
+    return ing.load_api_events(_read(spark, tables_dir, "request_log"), out)
+
+
+def ingest_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ing.ingest_quality_report(_read(spark, tables_dir, "request_bodies"), _read(spark, tables_dir, "topic_records"))
