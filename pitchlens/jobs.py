@@ -15,6 +15,7 @@ from pitchlens.operators import engagement as e
 from pitchlens.operators import match as m
 from pitchlens.operators import metrics as mx
 from pitchlens.operators import sessions as s
+from pitchlens.operators import retention as ret
 from pitchlens.operators import routing as rt
 from pitchlens.operators import traffic as t
 from pitchlens.operators import validate as v
@@ -23,7 +24,11 @@ from pitchlens.plans import reports
 from pitchlens.session import ensure_utc, run_dir
 from pitchlens.sources import records as rec
 from pitchlens.sources import requests as rq
-from pitchlens.sources.tables import read_table
+from pitchlens.sources.sinks import append_new_rows, read_current, read_if_exists
+from pitchlens.sources.tables import ACTIVE_SESSIONS, read_table, stream_table
+from pitchlens.streaming import loaders as ld
+from pitchlens.streaming import rollups as ru
+from pitchlens.streaming import state as st
 
 # Reference time of the evening reports (the hot match's second half).
 EVENING_AS_OF = "2026-03-14 21:30:00"
@@ -347,3 +352,121 @@ def load_api_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ing.ingest_quality_report(_read(spark, tables_dir, "request_bodies"), _read(spark, tables_dir, "topic_records"))
+
+
+# --- retention and sessions derived from engagements ------------------------
+
+RETENTION_AS_OF = "2026-04-05 00:00:00"
+
+
+def apply_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = run_dir(spark, "apply_retention")
+    tables = {name: _read(spark, tables_dir, name) for name in ret.TTL}
+    return ret.apply_retention(tables, RETENTION_AS_OF, out)
+
+
+def track_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = run_dir(spark, "track_sessions")
+    versions = s.track_sessions(_read(spark, tables_dir, "engagement_events"))
+    append_new_rows(versions, f"{out}/active_sessions", s.SESSION_KEY + ["last_heartbeat", "engagement_count"])
+    return spark.read.schema(ACTIVE_SESSIONS).parquet(f"{out}/active_sessions")
+
+
+# --- streaming jobs (run to the end of the input with an available-now trigger) ---
+
+def _stored(spark: SparkSession, path: str, columns: list[str], schema: str) -> DataFrame:
+    found = read_if_exists(spark, path)
+    if found is None:
+        return spark.createDataFrame([], schema).select(*columns)
+    return found.select(*columns)
+
+
+STREAM_MATCH_COLUMNS = ["partition", "offset", "event_id", "match_id", "event_type", "team_id", "player_id",
+                        "game_minute", "metadata", "timestamp", "ts_imputed", "event_date"]
+STREAM_MATCH_SCHEMA = ("partition int, offset bigint, event_id string, match_id string, event_type string, "
+                       "team_id int, player_id string, game_minute int, metadata string, timestamp timestamp, "
+                       "ts_imputed boolean, event_date date")
+STREAM_ENGAGEMENT_COLUMNS = ["partition", "offset", "event_id", "match_id", "user_id", "session_id",
+                             "engagement_type", "engagement_subtype", "related_game_event_id", "game_minute",
+                             "device_type", "platform", "country_code", "content", "metadata", "timestamp",
+                             "ts_imputed", "event_date"]
+STREAM_ENGAGEMENT_SCHEMA = (
+    "partition int, offset bigint, event_id string, match_id string, user_id string, session_id string, "
+    "engagement_type string, engagement_subtype string, related_game_event_id string, game_minute int, "
+    "device_type string, platform string, country_code string, content string, metadata string, "
+    "timestamp timestamp, ts_imputed boolean, event_date date")
+
+
+def stream_match_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    out = run_dir(spark, "stream_match_events")
+    q = ld.stream_match_events(stream_table(spark, tables_dir, "topic_records"), f"{out}/match_events",
+                               f"{out}/rejects", f"{out}/_checkpoints/match_events", failures_path=f"{out}/failures")
+    q.awaitTermination()
+    return _stored(spark, f"{out}/match_events", STREAM_MATCH_COLUMNS, STREAM_MATCH_SCHEMA)
+
+
+def stream_engagements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    out = run_dir(spark, "stream_engagements")
+    q = ld.stream_engagements(stream_table(spark, tables_dir, "topic_records"), f"{out}/engagement_events",
+                              f"{out}/rejects", f"{out}/_checkpoints/engagement_events")
+    q.awaitTermination()
+    return _stored(spark, f"{out}/engagement_events", STREAM_ENGAGEMENT_COLUMNS, STREAM_ENGAGEMENT_SCHEMA)
+
+
+def replay_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    out = run_dir(spark, "replay_retries")
+    q = ld.stream_match_events(stream_table(spark, tables_dir, "topic_records"), f"{out}/match_events",
+                               f"{out}/rejects", f"{out}/_checkpoints/retry", topic=rec.RETRY_TOPIC)
+    q.awaitTermination()
+    return _stored(spark, f"{out}/match_events", STREAM_MATCH_COLUMNS, STREAM_MATCH_SCHEMA)
+
+
+PER_MINUTE_SCHEMA = ("match_id string, game_minute int, engagement_type string, window_start timestamp, "
+                     "engagement_count bigint, unique_users bigint")
+PER_MINUTE_COLUMNS = ["match_id", "game_minute", "engagement_type", "window_start", "engagement_count", "unique_users"]
+
+
+def maintain_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    out = run_dir(spark, "maintain_rollups")
+    q1 = ru.maintain_engagement_rollups(stream_table(spark, tables_dir, "engagement_events"), out,
+                                        f"{out}/_checkpoints/engagements")
+    q2 = ru.maintain_api_rollup(stream_table(spark, tables_dir, "api_events"), out, f"{out}/_checkpoints/api")
+    q1.awaitTermination()
+    q2.awaitTermination()
+    merged = ru.read_rollup(spark, out, ru.PER_MINUTE)
+    return merged.select(*PER_MINUTE_COLUMNS) if merged is not None else spark.createDataFrame([], PER_MINUTE_SCHEMA)
+
+
+def compact_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    out = run_dir(spark, "compact_rollups")
+    q = ru.maintain_engagement_rollups(stream_table(spark, tables_dir, "engagement_events"), out,
+                                       f"{out}/_checkpoints/engagements")
+    q.awaitTermination()
+    ru.compact(spark, out, ru.PER_MINUTE)
+    merged = ru.read_rollup(spark, out, ru.PER_MINUTE)
+    return merged.select(*PER_MINUTE_COLUMNS) if merged is not None else spark.createDataFrame([], PER_MINUTE_SCHEMA)
+
+
+def merge_session_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    out = run_dir(spark, "merge_session_versions")
+    q = st.merge_session_versions(stream_table(spark, tables_dir, "active_sessions"), f"{out}/current",
+                                  f"{out}/_checkpoints/sessions")
+    q.awaitTermination()
+    cur = read_current(spark, f"{out}/current")
+    return cur if cur is not None else spark.createDataFrame([], ACTIVE_SESSIONS)
+
+
+def stream_sustained_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    out = run_dir(spark, "stream_sustained_alerts")
+    q = st.stream_sustained_alerts(stream_table(spark, tables_dir, "metric_samples"), out, f"{out}/_checkpoints/alerts")
+    q.awaitTermination()
+    alerts = st.read_alerts(spark, out)
+    schema = "alert string, started_at timestamp, fired_at timestamp, ended_at timestamp"
+    return alerts if alerts is not None else spark.createDataFrame([], schema)

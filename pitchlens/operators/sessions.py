@@ -132,23 +132,27 @@ FROM cur GROUP BY match_id
 """
 
 
-def track_sessions(ee: DataFrame) -> DataFrame:
-    """Derive session versions from engagements, one per (match, user, session).
+def session_partials(ee: DataFrame) -> DataFrame:
+    """Mergeable per-session state of a set of engagement rows.
 
-    Rows are ordered by time, then event id, then the other columns; the
-    first row gives ``joined_at``, the last gives ``last_heartbeat``, the
-    device fields and, when it is a ``session``/``leave`` action, ``left_at``.
-    Every piece is an aggregate that combines map-side, so one very active
-    session costs no more than its rows.
+    ``joined_at`` (earliest time), ``last`` (the greatest row under the
+    order time, event id, then the other columns) and ``engagement_count``
+    (rows that are not session actions). Partials of disjoint row sets merge
+    with min, max and sum, which is what a streaming run relies on.
     """
-    order = F.struct("timestamp", "event_id", "match_id", "user_id", "session_id", "engagement_type",
-                     "engagement_subtype", "related_game_event_id", "game_minute", "device_type", "platform",
-                     "country_code", "content", "metadata")
-    last = F.struct("timestamp", "engagement_type", "engagement_subtype", "device_type", "platform", "country_code")
-    agg = ee.groupBy(*SESSION_KEY).agg(
-        F.min("timestamp").alias("joined_at"),
-        F.max_by(last, order).alias("_last"),
+    last = F.struct("timestamp", "event_id", "match_id", "user_id", "session_id", "engagement_type",
+                    "engagement_subtype", "related_game_event_id", "game_minute", "device_type", "platform",
+                    "country_code", "content", "metadata")
+    return ee.groupBy(*SESSION_KEY).agg(
+        F.min("timestamp").alias("joined_at"), F.max(last).alias("last"),
         F.count_if(F.col("engagement_type") != "session").alias("engagement_count"))
+
+
+def sessions_from_partials(partials: DataFrame) -> DataFrame:
+    """Merge session partials into session versions in the ``active_sessions`` shape."""
+    agg = partials.groupBy(*SESSION_KEY).agg(
+        F.min("joined_at").alias("joined_at"), F.max("last").alias("_last"),
+        F.sum("engagement_count").alias("engagement_count"))
     left = (F.col("_last.engagement_type") == "session") & (F.col("_last.engagement_subtype") == "leave")
     return agg.select(
         *SESSION_KEY, F.col("_last.device_type").alias("device_type"), F.col("_last.platform").alias("platform"),
@@ -160,6 +164,18 @@ def track_sessions(ee: DataFrame) -> DataFrame:
         F.col("engagement_count").cast("bigint").alias("engagement_count"))
 
 
+def track_sessions(ee: DataFrame) -> DataFrame:
+    """Derive session versions from engagements, one per (match, user, session).
+
+    Rows are ordered by time, then event id, then the other columns; the
+    first row gives ``joined_at``, the last gives ``last_heartbeat``, the
+    device fields and, when it is a ``session``/``leave`` action, ``left_at``.
+    Every piece is an aggregate that combines map-side, so one very active
+    session costs no more than its rows.
+    """
+    return sessions_from_partials(session_partials(ee))
+
+
 TRACK_SESSIONS_SQL = """
 WITH o AS (
   SELECT *, row_number() OVER (PARTITION BY match_id, user_id, session_id

@@ -62,7 +62,9 @@ def _pointer_dir(root: str) -> str:
 def current_generation(spark: SparkSession, root: str) -> int | None:
     """Number of the latest published generation under ``root`` (None if none)."""
     try:
-        ptr = spark.read.schema("gen long").json(_pointer_dir(root))
+        ptr = spark.read.json(_pointer_dir(root))
+        if "gen" not in ptr.columns:
+            return None
         row = ptr.agg(F.max("gen").alias("g")).collect()[0]
         return None if row.g is None else int(row.g)
     except AnalysisException:
@@ -84,8 +86,8 @@ def publish_generation(df: DataFrame, root: str, gen: int, partition_by: list[st
         writer = writer.partitionBy(*partition_by)
     writer.parquet(generation_path(root, gen))
     spark = df.sparkSession
-    (spark.createDataFrame([(gen,)], "gen long").coalesce(1)
-     .write.mode("overwrite").json(f"{_pointer_dir(root)}/{gen:012d}"))
+    (spark.createDataFrame([(True,)], "published boolean").coalesce(1)
+     .write.mode("overwrite").json(f"{_pointer_dir(root)}/gen={gen}"))
 
 
 def read_current(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
