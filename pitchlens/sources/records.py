@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pitchlens.functions import jsontext as J
 from pitchlens.functions.ids import canonical_uuid, is_uuid
+from pitchlens.functions.parallel import spread_by_key
 from pitchlens.functions.times import format_rfc3339, parse_rfc3339, truncate_ms
 from pitchlens.operators.validate import first_failure
 from pitchlens.sources.requests import MATCH_FIELDS, match_document_columns
@@ -35,8 +36,13 @@ ENGAGEMENT_RECORD_FIELDS = {
 
 
 def distinct_records(records: DataFrame, topic: str) -> DataFrame:
-    """The records of one topic, one row per (topic, partition, offset)."""
-    return records.where(F.col("topic") == topic).dropDuplicates(RECORD_KEY)
+    """The records of one topic, one row per (topic, partition, offset).
+
+    The de-duplication shuffle is hash-partitioned on the record name into
+    enough partitions for every core, so the JSON decoding that follows
+    runs in parallel even when a batch is small.
+    """
+    return spread_by_key(records.where(F.col("topic") == topic), RECORD_KEY).dropDuplicates(RECORD_KEY)
 
 
 def _document(value: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlens.functions import jsontext as J
+from pitchlens.functions.parallel import spread
 
 MATCH_ROUTE = "/api/events"
 ENGAGEMENT_ROUTE = "/api/engagements"
@@ -51,7 +52,8 @@ def parse_match_requests(bodies: DataFrame) -> DataFrame:
     Absent or null fields become '' (strings) or 0 (team); metadata stays
     null. Unknown fields are ignored; strings are kept as sent.
     """
-    req = bodies.where(F.col("route") == MATCH_ROUTE).select("request_id", J.parse_object(F.col("body")).alias("_o"))
+    req = spread(bodies.where(F.col("route") == MATCH_ROUTE)).select(
+        "request_id", J.parse_object(F.col("body")).alias("_o"))
     ok = F.col("_o").isNotNull() & J.typed_fields_ok(F.col("_o"), MATCH_FIELDS)
     return (J.settle(req.select("request_id", ok.alias("_ok"), "_o"))
             .select("request_id", F.when(~F.col("_ok"), F.lit(INVALID_BODY)).alias("parse_error"),
@@ -80,7 +82,7 @@ def engagement_item_columns(item: Column) -> list[Column]:
 
 def explode_batches_with_time(bodies: DataFrame) -> DataFrame:
     """As ``explode_engagement_batches``, keeping each request's ``received_at``."""
-    req = bodies.where(F.col("route") == ENGAGEMENT_ROUTE).select(
+    req = spread(bodies.where(F.col("route") == ENGAGEMENT_ROUTE)).select(
         "request_id", "received_at", J.parse_object(F.col("body")).alias("_o"))
     events = J.field(F.col("_o"), "events")
     etype = J.json_type(events)
