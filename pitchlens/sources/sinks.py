@@ -32,7 +32,7 @@ def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) ->
 
 
 def append_new_rows(df: DataFrame, path: str, key: list[str], partition_by: list[str] | None = None,
-                    sort_by: list[str] | None = None) -> None:
+                    sort_by: list[str] | None = None, bloom_columns: list[str] | None = None) -> None:
     """Append the rows of ``df`` whose ``key`` is not stored at ``path`` yet.
 
     Rows repeated within ``df`` collapse to one per key first. With
@@ -50,6 +50,8 @@ def append_new_rows(df: DataFrame, path: str, key: list[str], partition_by: list
     if sort_by:
         rows = rows.sortWithinPartitions(*(partition_by + sort_by))
     writer = rows.write.mode("append")
+    for col in bloom_columns or []:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{col}", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -104,10 +106,16 @@ def write_match_events(df: DataFrame, path: str, key: list[str]) -> None:
     Sorting inside each file keeps row-group statistics tight on
     ``match_id``, so a lookup of one match skips most row groups.
     """
-    append_new_rows(df, path, key, partition_by=["event_date"], sort_by=["match_id", "timestamp"])
+    append_new_rows(df, path, key, partition_by=["event_date"], sort_by=["match_id", "timestamp"],
+                    bloom_columns=["event_id"])
 
 
 def write_engagements(df: DataFrame, path: str, key: list[str]) -> None:
-    """Append stored engagements, partitioned by UTC day and sorted by match, type and time."""
+    """Append stored engagements, partitioned by UTC day and sorted by match, type and time.
+
+    Bloom filters on the id columns let lookups by user, session or related
+    game event skip row groups that cannot hold the value.
+    """
     append_new_rows(df, path, key, partition_by=["event_date"],
-                    sort_by=["match_id", "engagement_type", "timestamp"])
+                    sort_by=["match_id", "engagement_type", "timestamp"],
+                    bloom_columns=["event_id", "user_id", "session_id", "related_game_event_id"])

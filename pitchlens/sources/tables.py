@@ -100,3 +100,64 @@ def stream_folder(spark: SparkSession, folder: str, name: str, max_files_per_tri
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
+
+
+def read_topic(spark: SparkSession, source: str, topics: list[str] | None = None,
+               kafka_options: dict[str, str] | None = None, max_per_trigger: int | None = None) -> DataFrame:
+    """A stream of keyed records ``topic, partition, offset, key, value, headers, timestamp``.
+
+    With ``kafka_options`` (at least ``kafka.bootstrap.servers``) ``source`` is
+    the topic pattern read from the earliest offset with headers included;
+    the checkpoint then resumes from the last committed offsets. Otherwise
+    ``source`` is a folder of Parquet files with the same columns (a bus
+    export), read file by file. ``topics`` keeps only those topics.
+    """
+    if kafka_options:
+        reader = (spark.readStream.format("kafka").options(**kafka_options)
+                  .option("subscribePattern", source).option("startingOffsets", "earliest")
+                  .option("includeHeaders", "true"))
+        if max_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)
+        stream = reader.load().select("topic", "partition", "offset", "key", "value", "headers", "timestamp")
+    else:
+        stream = stream_folder(spark, source, "topic_records", max_per_trigger)
+    if topics:
+        from pyspark.sql import functions as F
+        stream = stream.where(F.col("topic").isin(*topics))
+    return stream
+
+
+def scan_events(spark: SparkSession, path: str, match_id: str | None = None, user_id: str | None = None,
+                session_id: str | None = None, related_game_event_id: str | None = None,
+                minutes: tuple[int, int] | None = None, days: tuple[str, str] | None = None,
+                table: str = "engagement_events") -> DataFrame:
+    """Pruned lookup of stored events by match, user and session, related game event or match minutes.
+
+    Every given key becomes a predicate that Spark pushes into the Parquet
+    scan (row groups whose statistics or bloom filters exclude the value are
+    skipped); ``days`` filters the ``event_date`` partition column, so whole
+    day folders are pruned before any file is opened.
+    """
+    from pyspark.sql import functions as F
+    df = spark.read.parquet(path) if days else read_table_at(spark, path, table)
+    conds = []
+    if match_id is not None:
+        conds.append(F.col("match_id") == match_id)
+    if user_id is not None:
+        conds.append(F.col("user_id") == user_id)
+    if session_id is not None:
+        conds.append(F.col("session_id") == session_id)
+    if related_game_event_id is not None:
+        conds.append(F.col("related_game_event_id") == related_game_event_id)
+    if minutes is not None:
+        conds.append(F.col("game_minute").between(minutes[0], minutes[1]))
+    if days is not None:
+        conds.append(F.col("event_date").between(F.lit(days[0]).cast("date"), F.lit(days[1]).cast("date")))
+    for c in conds:
+        df = df.where(c)
+    return df
+
+
+def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Batch read of table ``name`` stored at ``path`` with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)

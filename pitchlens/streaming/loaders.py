@@ -36,20 +36,28 @@ def _rejects(decoded: DataFrame, conformed: DataFrame) -> DataFrame:
     return bad.unionByName(held)
 
 
-def match_event_batch(records: DataFrame, topic: str) -> tuple[DataFrame, DataFrame]:
-    """(rows to store, rejected or quarantined records) of one batch of match-event records."""
+def match_event_batch(records: DataFrame, topic: str, cache: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(rows to store, rejected or quarantined records, decoded) of one batch of match-event records.
+
+    With ``cache`` the decoded rows are persisted, so the two sinks that read
+    them decode the batch once; the caller unpersists ``decoded``.
+    """
     decoded = rec.decode_match_records(records, topic)
+    if cache:
+        decoded = decoded.persist()
     conformed = cf.conform_match_events(decoded, carry=("ts_imputed",))
     good = conformed.where(~F.col("quarantined")).select(*MATCH_STORED)
-    return good, _rejects(decoded, conformed)
+    return good, _rejects(decoded, conformed), decoded
 
 
-def engagement_batch(records: DataFrame, topic: str) -> tuple[DataFrame, DataFrame]:
-    """(rows to store, rejected or quarantined records) of one batch of engagement records."""
+def engagement_batch(records: DataFrame, topic: str, cache: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(rows to store, rejected or quarantined records, decoded) of one batch of engagement records."""
     decoded = rec.decode_engagement_records(records, topic)
+    if cache:
+        decoded = decoded.persist()
     conformed = cf.conform_engagements(decoded, carry=("ts_imputed",))
     good = conformed.where(~F.col("quarantined")).select(*ENGAGEMENT_STORED)
-    return good, _rejects(decoded, conformed)
+    return good, _rejects(decoded, conformed), decoded
 
 
 def _start(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
@@ -74,10 +82,11 @@ def stream_match_events(records: DataFrame, table_path: str, rejects_path: str,
     batch is replayed after a restart.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        good, rejects = match_event_batch(batch, topic)
+        good, rejects, decoded = match_event_batch(batch, topic, cache=True)
         try:
             writer(good, table_path, RECORD_ID)
         except Exception:
+            decoded.unpersist()
             if failures_path is None:
                 raise
             routed = rt.route_failures(batch, topic=topic)
@@ -88,6 +97,7 @@ def stream_match_events(records: DataFrame, table_path: str, rejects_path: str,
             append_new_rows(retry, f"{failures_path}/retry", ["partition", "offset"])
             append_new_rows(rt.dead_letters(routed), f"{failures_path}/dead", ["partition", "offset"])
         append_new_rows(rejects, rejects_path, RECORD_ID)
+        decoded.unpersist()
 
     return _start(records, handle, checkpoint, available_now, processing_time)
 
@@ -102,8 +112,11 @@ def stream_engagements(records: DataFrame, table_path: str, rejects_path: str, c
     the same batch after a restart instead of dropping it.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        good, rejects = engagement_batch(batch, topic)
-        writer(good, table_path, RECORD_ID)
-        append_new_rows(rejects, rejects_path, RECORD_ID)
+        good, rejects, decoded = engagement_batch(batch, topic, cache=True)
+        try:
+            writer(good, table_path, RECORD_ID)
+            append_new_rows(rejects, rejects_path, RECORD_ID)
+        finally:
+            decoded.unpersist()
 
     return _start(records, handle, checkpoint, available_now, processing_time)

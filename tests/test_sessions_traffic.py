@@ -106,3 +106,23 @@ def test_api_health_empty_window(spark):
     r = t.api_health(empty, "2026-03-14 21:30:00").collect()
     assert len(r) == 1
     assert (r[0].total_requests, r[0].server_error_5xx, r[0].error_rate_percent, r[0].p95_response_ms) == (0, 0, None, None)
+
+
+def test_views_register_and_answer_sql(spark, sf_dir):
+    from pitchlens.plans.views import VIEW_NAMES, register_views
+    names = register_views(spark, sf_dir, "2026-03-14 21:30:00")
+    assert tuple(names) == VIEW_NAMES
+    n = spark.sql("SELECT count(*) AS n FROM api_health").collect()[0].n
+    assert n == 1
+    top = spark.sql("SELECT * FROM api_slow_endpoints ORDER BY rank").collect()
+    assert [r["rank"] for r in top] == list(range(1, len(top) + 1))
+
+
+def test_scan_events_prunes_and_filters(spark, sf_dir):
+    from pitchlens.sources.tables import scan_events
+    path = f"{sf_dir}/engagement_events.parquet"
+    df = scan_events(spark, path, match_id="match-100000", minutes=(44, 46))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(match_id,match-100000)" in plan
+    assert df.count() == read_table(spark, sf_dir, "engagement_events").where(
+        "match_id = 'match-100000' AND game_minute BETWEEN 44 AND 46").count()
