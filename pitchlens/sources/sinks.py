@@ -45,7 +45,14 @@ def append_new_rows(df: DataFrame, path: str, key: list[str], partition_by: list
     rows = df.dropDuplicates(key)
     existing = read_if_exists(spark, path)
     if existing is not None:
-        stored = existing.select(*key, *[c for c in partition_by if c not in key]).distinct()
+        stored = existing.select(*key, *[c for c in partition_by if c not in key])
+        if partition_by:
+            # Only the partitions the new rows fall into: a semi-join on the
+            # partition columns lets dynamic partition pruning skip every other
+            # folder (an anti-join alone would read all stored keys). The
+            # distinct partition values of one batch are a handful of days.
+            touched = F.broadcast(rows.select(*partition_by).distinct())
+            stored = stored.join(touched, partition_by, "left_semi")
         rows = rows.join(stored, on=list(dict.fromkeys(key + partition_by)), how="left_anti")
     if sort_by:
         rows = rows.sortWithinPartitions(*(partition_by + sort_by))
