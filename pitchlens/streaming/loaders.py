@@ -61,7 +61,13 @@ def engagement_batch(records: DataFrame, topic: str, cache: bool = False) -> tup
 
 
 def _start(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
-           available_now: bool, processing_time: str | None) -> StreamingQuery:
+           available_now: bool, processing_time: str | None, topic: str | None = None) -> StreamingQuery:
+    # Per-batch input counts appear in each progress report (``observedMetrics``).
+    if topic is not None:
+        stream = stream.observe(
+            "loader_input", F.count(F.lit(1)).alias("records"),
+            F.count_if(F.col("topic") == topic).alias("topic_records"),
+            F.max("timestamp").alias("latest_record_time"))
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -99,7 +105,7 @@ def stream_match_events(records: DataFrame, table_path: str, rejects_path: str,
         append_new_rows(rejects, rejects_path, RECORD_ID)
         decoded.unpersist()
 
-    return _start(records, handle, checkpoint, available_now, processing_time)
+    return _start(records, handle, checkpoint, available_now, processing_time, topic)
 
 
 def stream_engagements(records: DataFrame, table_path: str, rejects_path: str, checkpoint: str,
@@ -119,4 +125,4 @@ def stream_engagements(records: DataFrame, table_path: str, rejects_path: str, c
         finally:
             decoded.unpersist()
 
-    return _start(records, handle, checkpoint, available_now, processing_time)
+    return _start(records, handle, checkpoint, available_now, processing_time, topic)

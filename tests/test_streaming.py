@@ -42,6 +42,9 @@ def test_match_loader_equals_batch_and_survives_restart_and_replay(spark, sf_dir
     table, rejects = f"{scratch_dir}/me", f"{scratch_dir}/rejects"
     q = _run(ld.stream_match_events(_stream(spark, src, "topic_records"), table, rejects, f"{scratch_dir}/ck"))
     assert len(q.recentProgress) >= PARTS
+    observed = [p["observedMetrics"]["loader_input"]["records"] for p in q.recentProgress
+                if "loader_input" in p.get("observedMetrics", {})]
+    assert sum(observed) == read_table(spark, sf_dir, "topic_records").count()
     # restart from the same checkpoint: nothing new
     _run(ld.stream_match_events(_stream(spark, src, "topic_records"), table, rejects, f"{scratch_dir}/ck"))
     # replay every batch into the same table from a fresh checkpoint: still one row per record
