@@ -46,6 +46,7 @@ def append_new_rows(df: DataFrame, path: str, key: list[str], partition_by: list
     existing = read_if_exists(spark, path)
     if existing is not None:
         stored = existing.select(*key, *[c for c in partition_by if c not in key])
+        match_on = list(dict.fromkeys(key + partition_by))
         if partition_by:
             # Only the partitions the new rows fall into: a semi-join on the
             # partition columns lets dynamic partition pruning skip every other
@@ -53,7 +54,12 @@ def append_new_rows(df: DataFrame, path: str, key: list[str], partition_by: list
             # distinct partition values of one batch are a handful of days.
             touched = F.broadcast(rows.select(*partition_by).distinct())
             stored = stored.join(touched, partition_by, "left_semi")
-        rows = rows.join(stored, on=list(dict.fromkeys(key + partition_by)), how="left_anti")
+        # Keep only stored keys that the new rows carry. The new rows are the
+        # build side here, so a small batch is broadcast and the stored keys
+        # are probed in place instead of being shuffled; the anti-join below
+        # then works on two small sets.
+        stored = stored.join(rows.select(*match_on), match_on, "left_semi")
+        rows = rows.join(stored, on=match_on, how="left_anti")
     if sort_by:
         rows = rows.sortWithinPartitions(*(partition_by + sort_by))
     writer = rows.write.mode("append")
