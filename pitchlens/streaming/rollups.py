@@ -36,12 +36,42 @@ KEYS = {
 COUNT_NAMES = {PER_MINUTE: "engagement_count", BY_TYPE: "total_count", BY_DEVICE: "engagement_count"}
 
 
-def engagement_partials(ee: DataFrame) -> dict[str, DataFrame]:
-    """Partial state of the three engagement rollups for a set of rows."""
-    df = ee.select("*", F.date_trunc("minute", "timestamp").alias("window_start"),
+ENGAGEMENT_ROLLUPS = (PER_MINUTE, BY_TYPE, BY_DEVICE)
+# Every bucket column of the three engagement rollups, in storage order.
+BUCKET_COLUMNS = ["match_id", "game_minute", "engagement_type", "window_start", "engagement_subtype", "hour",
+                  "device_type", "platform"]
+ENGAGEMENT_PARTIALS_SCHEMA = (
+    "match_id string, game_minute int, engagement_type string, window_start timestamp, engagement_subtype string, "
+    "hour timestamp, device_type string, platform string, user_id string, n bigint")
+
+
+def engagement_partials_frame(ee: DataFrame) -> DataFrame:
+    """Partial state of all three engagement rollups from one scan, tagged by ``rollup``.
+
+    One grouping-sets aggregate computes the (bucket, user) counts of every
+    rollup: the rows are expanded and combined map-side, then shuffled once.
+    Columns that are not part of a rollup's bucket are null in its rows.
+    """
+    df = ee.select(*[c for c in BUCKET_COLUMNS if c not in ("window_start", "hour")], "user_id",
+                   F.date_trunc("minute", "timestamp").alias("window_start"),
                    F.date_trunc("hour", "timestamp").alias("hour"))
-    return {name: df.groupBy(*KEYS[name], "user_id").agg(F.count(F.lit(1)).alias("n"))
-            for name in (PER_MINUTE, BY_TYPE, BY_DEVICE)}
+    cols = BUCKET_COLUMNS + ["user_id"]
+    sets = [KEYS[name] + ["user_id"] for name in ENGAGEMENT_ROLLUPS]
+    grouped = df.groupingSets(sets, *cols).agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_gid"))
+    rollup = None
+    for name, kept in zip(ENGAGEMENT_ROLLUPS, sets):
+        # grouping_id sets a bit for each column left out of the set, most significant first
+        gid = sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in kept)
+        cond = F.col("_gid") == gid
+        rollup = F.when(cond, F.lit(name)) if rollup is None else rollup.when(cond, F.lit(name))
+    return grouped.select(*cols, "n", rollup.alias("rollup"))
+
+
+def engagement_partials(ee: DataFrame) -> dict[str, DataFrame]:
+    """Partial state of each engagement rollup for a set of rows (one frame per rollup)."""
+    frame = engagement_partials_frame(ee)
+    return {name: frame.where(F.col("rollup") == name).select(*KEYS[name], "user_id", "n")
+            for name in ENGAGEMENT_ROLLUPS}
 
 
 def merge_engagement_partials(partials: DataFrame, name: str) -> DataFrame:
@@ -53,6 +83,8 @@ def merge_engagement_partials(partials: DataFrame, name: str) -> DataFrame:
 
 
 def _batches(root: str, name: str) -> str:
+    if name in ENGAGEMENT_ROLLUPS:
+        return f"{root}/engagement_partials"
     return f"{root}/{name}/batches"
 
 
@@ -60,8 +92,29 @@ def _compacted(root: str, name: str) -> str:
     return f"{root}/{name}/compacted"
 
 
+def write_engagement_batch(ee: DataFrame, root: str, batch_id: int) -> None:
+    """Write one batch's partials of all engagement rollups (a replay overwrites the same folder)."""
+    (engagement_partials_frame(ee).write.mode("overwrite").partitionBy("rollup")
+     .parquet(f"{_batches(root, PER_MINUTE)}/batch_id={batch_id}"))
+
+
 def write_batch_partials(partials: DataFrame, root: str, name: str, batch_id: int) -> None:
-    partials.write.mode("overwrite").parquet(f"{_batches(root, name)}/batch_id={batch_id}")
+    """Write one batch's partials of a single rollup (a replay overwrites the same folder)."""
+    if name in ENGAGEMENT_ROLLUPS:
+        partials.write.mode("overwrite").parquet(f"{_batches(root, name)}/batch_id={batch_id}/rollup={name}")
+    else:
+        partials.write.mode("overwrite").parquet(f"{_batches(root, name)}/batch_id={batch_id}")
+
+
+def _read_batches(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """Per-batch partials of one rollup, with their ``batch_id``."""
+    if name in ENGAGEMENT_ROLLUPS:
+        found = read_if_exists(spark, _batches(root, name),
+                               ENGAGEMENT_PARTIALS_SCHEMA + ", batch_id int, rollup string")
+        if found is None:
+            return None
+        return found.where(F.col("rollup") == name).select(*KEYS[name], "user_id", "n", "batch_id")
+    return read_if_exists(spark, _batches(root, name))
 
 
 def read_partials(spark: SparkSession, root: str, name: str) -> DataFrame | None:
@@ -70,7 +123,7 @@ def read_partials(spark: SparkSession, root: str, name: str) -> DataFrame | None
     parts = []
     if hwm is not None:
         parts.append(spark.read.parquet(generation_path(_compacted(root, name), hwm)))
-    batches = read_if_exists(spark, _batches(root, name))
+    batches = _read_batches(spark, root, name)
     if batches is not None:
         later = batches if hwm is None else batches.where(F.col("batch_id") > hwm)
         parts.append(later.drop("batch_id"))
@@ -113,7 +166,7 @@ def compact(spark: SparkSession, root: str, name: str) -> int | None:
     """
     compacted = _compacted(root, name)
     hwm = current_generation(spark, compacted)
-    batches = read_if_exists(spark, _batches(root, name))
+    batches = _read_batches(spark, root, name)
     if batches is None:
         return hwm
     newest = batches.agg(F.max("batch_id")).collect()[0][0]
@@ -131,8 +184,7 @@ def compact(spark: SparkSession, root: str, name: str) -> int | None:
 def maintain_engagement_rollups(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the per-minute, by-type and by-device rollups current from an engagement stream."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        for name, part in engagement_partials(batch).items():
-            write_batch_partials(part, root, name, batch_id)
+        write_engagement_batch(batch, root, batch_id)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="200 milliseconds")
