@@ -470,3 +470,26 @@ def stream_sustained_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     alerts = st.read_alerts(spark, out)
     schema = "alert string, started_at timestamp, fired_at timestamp, ended_at timestamp"
     return alerts if alerts is not None else spark.createDataFrame([], schema)
+
+
+# --- further audience reports -------------------------------------------------
+
+def audience_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return e.audience_by_country(_read(spark, tables_dir, "engagement_events"))
+
+
+def goal_reaction_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.goal_reaction_lag(_read(spark, tables_dir, "match_events"),
+                                     _read(spark, tables_dir, "engagement_events"))
+
+
+def concurrent_viewers_timeline_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    out = run_dir(spark, "concurrent_viewers_timeline_stream")
+    q = st.stream_concurrency_timeline(stream_table(spark, tables_dir, "active_sessions"), out,
+                                       f"{out}/_checkpoints/timeline", EVENING_START, EVENING_AS_OF)
+    q.awaitTermination()
+    found = st.read_timeline(spark, out)
+    schema = ("t timestamp, match_id string, concurrent_viewers bigint, mobile_viewers bigint, "
+              "desktop_viewers bigint, tablet_viewers bigint, tv_viewers bigint")
+    return found if found is not None else spark.createDataFrame([], schema)

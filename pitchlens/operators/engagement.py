@@ -193,6 +193,27 @@ SELECT match_id, engagement_type, count(*)::BIGINT AS engagement_count FROM enga
 """
 
 
+def audience_by_country(ee: DataFrame) -> DataFrame:
+    """Per match and country code: engagements, distinct users and the share of the match's engagements.
+
+    Country codes are kept as sent ('' when absent, lower-case variants as
+    their own groups); the share is computed after aggregation, over a few
+    rows per match.
+    """
+    per_country = ee.groupBy("match_id", "country_code").agg(
+        _n().alias("engagements"), F.count_distinct("user_id").alias("unique_users"))
+    total = F.sum("engagements").over(Window.partitionBy("match_id"))
+    return per_country.select("match_id", "country_code", "engagements", "unique_users",
+                              (F.col("engagements") * 100.0 / total).alias("share_pct"))
+
+
+AUDIENCE_BY_COUNTRY_SQL = """
+SELECT match_id, country_code, count(*)::BIGINT AS engagements, count(DISTINCT user_id)::BIGINT AS unique_users,
+       count(*) * 100.0::DOUBLE / sum(count(*)) OVER (PARTITION BY match_id) AS share_pct
+FROM engagement_events GROUP BY 1, 2
+"""
+
+
 # --- approximate, mergeable distinct users ------------------------------------
 
 def _user_key(col: str = "user_id") -> Column:

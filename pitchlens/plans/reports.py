@@ -138,3 +138,43 @@ FROM k LEFT JOIN engagement_events e
  AND e.timestamp > k.timestamp AND e.timestamp < k.timestamp + INTERVAL 2 MINUTE
 GROUP BY 1, 2, 3, 4, 5, 6
 """
+
+
+def goal_reaction_lag(me: DataFrame, ee: DataFrame, window_seconds: int = 120) -> DataFrame:
+    """Per goal: how fast the audience reacted.
+
+    Reactions (engagement type ``reaction``) in the same match, in the goal's
+    match minute or the next, strictly within two minutes after it. Reports
+    their number and the lag in seconds of the first, the median and the
+    95th-percentile reaction (exact percentiles, linear interpolation);
+    goals without reactions report 0 and nulls.
+    """
+    goals = (me.where(F.col("event_type") == "goal")
+             .groupBy("event_id").agg(F.min_by(F.struct("match_id", "game_minute", "timestamp"),
+                                               F.struct("timestamp", "match_id", "game_minute")).alias("_g"))
+             .select("event_id", "_g.*"))
+    reactions = ee.where(F.col("engagement_type") == "reaction")
+    pairs = mt.reaction_pairs(goals, reactions, window_seconds)
+    lag = (F.unix_micros("_ets") - F.unix_micros("timestamp")) / 1_000_000
+    per_goal = pairs.groupBy("event_id").agg(
+        F.count(F.lit(1)).alias("reactions"), F.min(lag).alias("first_reaction_s"),
+        F.percentile(lag, F.array(F.lit(0.5), F.lit(0.95))).alias("_p"))
+    return (goals.join(per_goal, "event_id", "left")
+            .select("event_id", "match_id", "game_minute", "timestamp",
+                    F.coalesce("reactions", F.lit(0)).cast("bigint").alias("reactions"),
+                    "first_reaction_s", F.col("_p")[0].alias("median_lag_s"), F.col("_p")[1].alias("p95_lag_s")))
+
+
+GOAL_REACTION_LAG_SQL = """
+WITH g AS (SELECT DISTINCT ON (event_id) event_id, match_id, game_minute, timestamp FROM match_events
+           WHERE event_type = 'goal' ORDER BY event_id, timestamp, match_id, game_minute),
+p AS (SELECT g.event_id, (epoch_us(e.timestamp) - epoch_us(g.timestamp)) / 1000000.0 AS lag
+      FROM g JOIN engagement_events e
+        ON e.match_id = g.match_id AND e.game_minute IN (g.game_minute, g.game_minute + 1)
+       AND e.timestamp > g.timestamp AND e.timestamp < g.timestamp + INTERVAL 2 MINUTE
+     WHERE e.engagement_type = 'reaction')
+SELECT g.event_id, g.match_id, g.game_minute, g.timestamp, count(p.lag)::BIGINT AS reactions,
+       min(p.lag)::DOUBLE AS first_reaction_s, quantile_cont(p.lag, 0.5)::DOUBLE AS median_lag_s,
+       quantile_cont(p.lag, 0.95)::DOUBLE AS p95_lag_s
+FROM g LEFT JOIN p ON g.event_id = p.event_id GROUP BY 1, 2, 3, 4
+"""

@@ -1,6 +1,7 @@
-"""Streaming jobs whose result is a current table: session upserts and alert episodes.
+"""Streaming jobs whose result is a current table: session upserts, session tracking,
+alert episodes and the concurrency timeline.
 
-Both publish a new generation per micro-batch (numbered by the batch id):
+The current-table jobs publish a new generation per micro-batch (numbered by the batch id):
 the data folder is complete before its pointer is written, readers follow
 the newest pointer, and a replayed batch whose generation is already
 published is skipped, so replays and restarts change nothing.
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchlens.operators import metrics as mx
-from pitchlens.operators.sessions import latest_sessions, session_partials, sessions_from_partials
+from pitchlens.operators.sessions import (concurrent_viewers_timeline, latest_sessions, session_partials,
+                                          sessions_from_partials)
 from pitchlens.sources.sinks import current_generation, publish_generation, read_current, read_if_exists
-from pitchlens.sources.tables import METRIC_SAMPLES
+from pitchlens.sources.tables import ACTIVE_SESSIONS, METRIC_SAMPLES
 
 
 def _start(stream: DataFrame, handle, checkpoint: str, available_now: bool, every: str) -> StreamingQuery:
@@ -97,3 +99,29 @@ def read_alerts(spark, root: str) -> DataFrame | None:
 def read_session_versions(spark, root: str) -> DataFrame | None:
     found = read_if_exists(spark, f"{root}/versions")
     return None if found is None else found.drop("batch_id")
+
+
+def stream_concurrency_timeline(stream: DataFrame, root: str, checkpoint: str, start: str, end: str,
+                                available_now: bool = True) -> StreamingQuery:
+    """Keep the per-minute concurrency timeline current as session snapshots arrive.
+
+    Snapshots are kept per batch; each batch republishes the timeline over
+    every snapshot so far. A minute only ever uses versions whose heartbeat
+    is at or before it, so the final generation equals the batch timeline.
+    """
+    spark = stream.sparkSession
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        done = current_generation(spark, f"{root}/timeline")
+        if done is not None and done >= batch_id:
+            return
+        batch.write.mode("overwrite").parquet(f"{root}/snapshots/batch_id={batch_id}")
+        snapshots = (spark.read.schema(ACTIVE_SESSIONS + ", batch_id long").parquet(f"{root}/snapshots")
+                     .where(F.col("batch_id") <= batch_id).drop("batch_id"))
+        publish_generation(concurrent_viewers_timeline(snapshots, start, end), f"{root}/timeline", batch_id)
+
+    return _start(stream, handle, checkpoint, available_now, "1 minute")
+
+
+def read_timeline(spark, root: str) -> DataFrame | None:
+    return read_current(spark, f"{root}/timeline")

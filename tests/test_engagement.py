@@ -27,6 +27,8 @@ CASES = [
     (jobs.match_slice, e.MATCH_SLICE_SQL),
     (jobs.flag_unknown_subtypes, e.FLAG_UNKNOWN_SUBTYPES_SQL),
     (jobs.key_moment_response, reports.KEY_MOMENT_RESPONSE_SQL),
+    (jobs.audience_by_country, e.AUDIENCE_BY_COUNTRY_SQL),
+    (jobs.goal_reaction_lag, reports.GOAL_REACTION_LAG_SQL),
 ]
 
 

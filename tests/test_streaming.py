@@ -168,3 +168,12 @@ def test_streamed_alerts_equal_batch(spark, sf_dir, scratch_dir):
     _run(st.stream_sustained_alerts(_stream(spark, src, "metric_samples"), root, f"{scratch_dir}/ck"))
     want = mx.sustained_alerts(read_table(spark, sf_dir, "metric_samples"))
     assert rows_of_spark(st.read_alerts(spark, root)) == rows_of_spark(want)
+
+
+def test_streamed_concurrency_timeline_equals_batch(spark, sf_dir, scratch_dir):
+    src = _split(spark, sf_dir, "active_sessions", f"{scratch_dir}/src")
+    root = f"{scratch_dir}/timeline"
+    start, end = "2026-03-14 19:30:00", "2026-03-14 21:30:00"
+    _run(st.stream_concurrency_timeline(_stream(spark, src, "active_sessions"), root, f"{scratch_dir}/ck", start, end))
+    want = ses.concurrent_viewers_timeline(read_table(spark, sf_dir, "active_sessions"), start, end)
+    assert rows_of_spark(st.read_timeline(spark, root)) == rows_of_spark(want)
