@@ -121,7 +121,7 @@ def parse_rfc3339(s):
     if off != "Z":
         sign = 1 if off[0] == "+" else -1
         oh, om = int(off[1:3]), int(off[4:6])
-        if oh > 17 or om > 59:
+        if oh > 23 or om > 59:
             return None
         base -= sign * dt.timedelta(hours=oh, minutes=om)
     ms = us // 1000 * 1000

@@ -120,6 +120,8 @@ MATCH_VECTORS = [
     (_match_body(timestamp="2024-06-15T10:30:00+05:30"), None),
     (_match_body(timestamp="2024-06-15T10:30:00-08:00"), None),
     (_match_body(timestamp="2024-06-15T10:30:00.123456789Z"), None),
+    (_match_body(timestamp="2024-06-15T23:30:00+23:00"), None),
+    (_match_body(timestamp="2024-06-15T10:30:00+24:00"), "timestamp"),
     (_match_body(timestamp="2024-06-15"), "timestamp"),
     (_match_body(timestamp="10:30:00"), "timestamp"),
     (_match_body(timestamp="1718444800"), "timestamp"),
@@ -147,6 +149,7 @@ def test_match_validation_vectors(spark):
     assert got[4].event_uuid == "550e8400-e29b-41d4-a716-446655440000"
     assert got[16].event_time == dt.datetime(2024, 6, 15, 5, 0)
     assert got[18].event_time == dt.datetime(2024, 6, 15, 10, 30, 0, 123000)
+    assert got[19].event_time == dt.datetime(2024, 6, 15, 0, 30)
 
 
 BAD_BODIES = ["", "null", "[]", "{}x", '{"eventId": 5}', '{"teamId": "1"}', '{"teamId": 1.0}',
