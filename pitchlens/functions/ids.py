@@ -20,13 +20,13 @@ def is_uuid(col: Column) -> Column:
 
 
 def canonical_uuid(col: Column) -> Column:
-    """Lower-case hyphenated form of a valid UUID; null for anything else."""
-    hexdigits = F.lower(F.regexp_replace(F.regexp_replace(col, r"(?i)\Aurn:uuid:", ""), "[^0-9a-fA-F]", ""))
-    formatted = F.concat_ws(
-        "-",
-        F.substring(hexdigits, 1, 8), F.substring(hexdigits, 9, 4), F.substring(hexdigits, 13, 4),
-        F.substring(hexdigits, 17, 4), F.substring(hexdigits, 21, 12),
-    )
+    """Lower-case hyphenated form of a valid UUID; null for anything else.
+
+    Two regex passes: one strips the prefix, braces and hyphens (leaving the
+    32 hex digits), one re-inserts the hyphens.
+    """
+    hexdigits = F.lower(F.regexp_replace(col, r"(?i)\Aurn:uuid:|[{}-]", ""))
+    formatted = F.regexp_replace(hexdigits, r"\A(.{8})(.{4})(.{4})(.{4})(.{12})\z", "$1-$2-$3-$4-$5")
     return F.when(is_uuid(col), formatted)
 
 

@@ -22,12 +22,13 @@ def parse_object(text: Column) -> Column:
     after the object (the parser stops at the end of the first value, so the
     text is also parsed wrapped in brackets, which must yield one element).
     """
-    stripped = F.regexp_replace(text, r"\A[ \t\r\n]+|[ \t\r\n]+\z", "")
+    opens = text.rlike(r"\A[ \t\r\n]*\{")
+    closes = text.rlike(r"\}[ \t\r\n]*\z")
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     first = F.try_variant_get(wrapped, "$[0]", "variant")
     single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    ok = (stripped.startswith("{") & stripped.endswith("}") & single
-          & F.schema_of_variant(first).startswith("OBJECT"))
+    # A single JSON value whose text starts with '{' is an object.
+    ok = opens & closes & single & first.isNotNull()
     return F.when(F.coalesce(ok, F.lit(False)), first)
 
 

@@ -14,28 +14,26 @@ from pyspark.sql import functions as F
 RFC3339_PATTERN = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})\z"
 
 
-_RFC3339_PARTS = r"\A(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d+)?)(Z|([+-])(\d{2}):(\d{2}))\z"
-
-
 def parse_rfc3339(col: Column) -> Column:
     """Instant of an RFC 3339 text, or null when the text is not a real RFC 3339 time.
 
-    The shape is checked first because a plain cast also accepts forms such as
-    ``2024-06-15`` or a space instead of ``T``. The local date-time is cast as
-    UTC, which rejects impossible dates and times, and the offset (hours
-    00-23, minutes 00-59) is then subtracted arithmetically, since Spark's
-    own zone offsets stop at 18 hours.
+    The shape is checked first (one anchored match) because a plain cast also
+    accepts forms such as ``2024-06-15`` or a space instead of ``T``. The
+    local date-time is cast as UTC, which rejects impossible dates and times,
+    and a numeric offset (the last six characters, hours 00-23, minutes
+    00-59) is then subtracted arithmetically, since Spark's own zone offsets
+    stop at 18 hours.
     """
-    local = F.concat(F.regexp_extract(col, _RFC3339_PARTS, 1), F.lit("Z")).try_cast("timestamp")
-    zone = F.regexp_extract(col, _RFC3339_PARTS, 2)
-    sign = F.when(F.regexp_extract(col, _RFC3339_PARTS, 3) == "-", F.lit(-1)).otherwise(F.lit(1))
-    hours = F.regexp_extract(col, _RFC3339_PARTS, 4)
-    minutes = F.regexp_extract(col, _RFC3339_PARTS, 5)
-    offset_s = sign * (hours.try_cast("int") * 3600 + minutes.try_cast("int") * 60)
-    shifted = local - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), offset_s)
-    valid_zone = (zone == "Z") | ((hours.try_cast("int") <= 23) & (minutes.try_cast("int") <= 59))
-    return F.when(col.rlike(RFC3339_PATTERN) & valid_zone,
-                  F.when(zone == "Z", local).otherwise(shifted))
+    zulu = col.endswith("Z")
+    n = F.length(col)
+    local = F.when(zulu, col).otherwise(F.concat(col.substr(F.lit(1), n - 6), F.lit("Z"))).try_cast("timestamp")
+    offset = col.substr(n - 5, F.lit(6))
+    hours = offset.substr(2, 2).try_cast("int")
+    minutes = offset.substr(5, 2).try_cast("int")
+    sign = F.when(offset.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
+    shifted = local - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), sign * (hours * 3600 + minutes * 60))
+    parsed = F.when(zulu, local).when((hours <= 23) & (minutes <= 59), shifted)
+    return F.when(col.rlike(RFC3339_PATTERN), parsed)
 
 
 def truncate_ms(col: Column) -> Column:
