@@ -24,7 +24,7 @@ from pitchlens.plans import reports
 from pitchlens.session import ensure_utc, run_dir
 from pitchlens.sources import records as rec
 from pitchlens.sources import requests as rq
-from pitchlens.sources.sinks import append_new_rows, read_current, read_if_exists
+from pitchlens.sources.sinks import append_new_rows, read_if_exists
 from pitchlens.sources.tables import ACTIVE_SESSIONS, read_table, stream_table
 from pitchlens.streaming import loaders as ld
 from pitchlens.streaming import rollups as ru
@@ -458,7 +458,7 @@ def merge_session_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = st.merge_session_versions(stream_table(spark, tables_dir, "active_sessions"), f"{out}/current",
                                   f"{out}/_checkpoints/sessions")
     q.awaitTermination()
-    cur = read_current(spark, f"{out}/current")
+    cur = st.read_current_sessions(spark, f"{out}/current")
     return cur if cur is not None else spark.createDataFrame([], ACTIVE_SESSIONS)
 
 

@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pitchlens.operators import metrics as mx
 from pitchlens.operators.sessions import (concurrent_viewers_timeline, latest_sessions, session_partials,
                                           sessions_from_partials)
-from pitchlens.sources.sinks import current_generation, publish_generation, read_current, read_if_exists
+from pitchlens.sources.sinks import (current_generation, generation_path, publish_generation, read_current,
+                                     read_if_exists)
 from pitchlens.sources.tables import ACTIVE_SESSIONS, METRIC_SAMPLES
 
 
@@ -27,28 +28,72 @@ def _start(stream: DataFrame, handle, checkpoint: str, available_now: bool, ever
 
 
 def merge_session_versions(stream: DataFrame, current_root: str, checkpoint: str,
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True, compact_every: int = 20) -> StreamingQuery:
     """Upsert arriving session snapshots into the current-sessions table.
 
-    A key is inserted when new and replaced only when the arriving version
-    wins under the latest-version order; since that choice is associative,
-    commutative and idempotent, the table does not depend on arrival order
-    or batch boundaries.
+    Each batch writes only its own winning versions under
+    ``batches/batch_id=N`` (a replay overwrites the same folder), so a batch
+    costs its own rows, not the table. Readers (``read_current_sessions``)
+    take the latest compacted generation plus later batches and keep the
+    winning version per key; every ``compact_every`` batches the logs are
+    folded into a new generation. Because the winning-version choice is
+    associative, commutative and idempotent, the table does not depend on
+    arrival order, batch boundaries or replays.
     """
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        done = current_generation(spark, current_root)
-        if done is not None and done >= batch_id:
-            return
-        current = read_current(spark, current_root)
-        arriving = latest_sessions(batch)
-        merged = arriving if current is None else latest_sessions(current.unionByName(arriving))
-        publish_generation(merged, current_root, batch_id)
+        latest_sessions(batch).write.mode("overwrite").parquet(f"{current_root}/batches/batch_id={batch_id}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_sessions(spark, current_root)
 
     return _start(stream, handle, checkpoint, available_now, "5 seconds")
 
 
+def _session_logs(spark, root: str) -> DataFrame | None:
+    return read_if_exists(spark, f"{root}/batches", ACTIVE_SESSIONS + ", batch_id long")
+
+
+def _sessions_upto(spark, root: str, newest: int | None) -> DataFrame | None:
+    """Generation rows plus logged versions after it (up to ``newest`` when given)."""
+    gen = current_generation(spark, f"{root}/compacted")
+    parts = []
+    if gen is not None:
+        parts.append(spark.read.schema(ACTIVE_SESSIONS).parquet(generation_path(f"{root}/compacted", gen)))
+    logs = _session_logs(spark, root)
+    if logs is not None:
+        if gen is not None:
+            logs = logs.where(F.col("batch_id") > gen)
+        if newest is not None:
+            logs = logs.where(F.col("batch_id") <= newest)
+        parts.append(logs.drop("batch_id"))
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def read_current_sessions(spark, root: str) -> DataFrame | None:
+    """The current-sessions table: the winning version of every session seen so far."""
+    rows = _sessions_upto(spark, root, None)
+    return None if rows is None else latest_sessions(rows)
+
+
+def compact_sessions(spark, root: str) -> int | None:
+    """Fold the logged versions into a new generation (numbered by the last batch it covers)."""
+    logs = _session_logs(spark, root)
+    gen = current_generation(spark, f"{root}/compacted")
+    if logs is None:
+        return gen
+    newest = logs.agg(F.max("batch_id")).collect()[0][0]
+    if newest is None or (gen is not None and newest <= gen):
+        return gen
+    publish_generation(latest_sessions(_sessions_upto(spark, root, int(newest))), f"{root}/compacted", int(newest))
+    return int(newest)
+
+
 def track_sessions_stream(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Derive session versions from an engagement stream.
 

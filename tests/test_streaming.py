@@ -12,7 +12,7 @@ from pitchlens.operators import metrics as mx
 from pitchlens.operators import sessions as ses
 from pitchlens.operators import traffic as tr
 from pitchlens.sources import records as rec
-from pitchlens.sources.sinks import read_current, write_engagements
+from pitchlens.sources.sinks import write_engagements
 from pitchlens.sources.tables import read_table, stream_folder
 from pitchlens.streaming import loaders as ld
 from pitchlens.streaming import rollups as ru
@@ -147,10 +147,14 @@ def test_session_upserts_equal_latest_versions(spark, data_dir, folder, scratch_
     tables = f"{data_dir}/{folder}"
     src = _split(spark, tables, "active_sessions", f"{scratch_dir}/src")
     cur = f"{scratch_dir}/current"
-    _run(st.merge_session_versions(_stream(spark, src, "active_sessions"), cur, f"{scratch_dir}/ck"))
-    _run(st.merge_session_versions(_stream(spark, src, "active_sessions"), cur, f"{scratch_dir}/ck2"))
+    _run(st.merge_session_versions(_stream(spark, src, "active_sessions"), cur, f"{scratch_dir}/ck", compact_every=2))
     want = ses.latest_sessions(read_table(spark, tables, "active_sessions"))
-    assert rows_of_spark(read_current(spark, cur).select(*want.columns)) == rows_of_spark(want)
+    assert rows_of_spark(st.read_current_sessions(spark, cur).select(*want.columns)) == rows_of_spark(want)
+    st.compact_sessions(spark, cur)
+    assert rows_of_spark(st.read_current_sessions(spark, cur).select(*want.columns)) == rows_of_spark(want)
+    # a second pass over every file from a fresh checkpoint replays batch ids 0.. with the same rows
+    _run(st.merge_session_versions(_stream(spark, src, "active_sessions"), cur, f"{scratch_dir}/ck2", compact_every=0))
+    assert rows_of_spark(st.read_current_sessions(spark, cur).select(*want.columns)) == rows_of_spark(want)
 
 
 def test_streamed_session_tracking_equals_batch(spark, sf_dir, scratch_dir):
