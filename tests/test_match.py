@@ -35,6 +35,7 @@ def _ts(s):
 
 
 def test_interval_join_worked_case(spark):
+    # A made-up match: two goals and a foul, five engagements around them.
     me = spark.createDataFrame(
         [("e1", "m1", "goal", 1, "", 10, "{}", _ts("2026-03-14 20:00:00")),
          ("e2", "m1", "goal", 1, "", 10, "{}", _ts("2026-03-14 20:00:30")),

@@ -123,6 +123,7 @@ def test_publish_then_decode_round_trip_engagements(spark, data_dir, folder):
     assert got == want
 
 
+# Bus records made up for the tests.
 def _retry_record(offset, headers, value=None):
     value = value or json.dumps({"eventId": "550e8400-e29b-41d4-a716-446655440000", "matchId": "match-1",
                                  "eventType": "goal", "timestamp": "2026-03-14T20:00:00.120Z", "teamId": 1,
