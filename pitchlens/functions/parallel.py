@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame
 
 
 def decode_partitions(df: DataFrame) -> int:
-    """Partitions for CPU-bound decoding: at least one per core of the cluster and
-    no fewer than the session's shuffle partitions."""
+    """Partitions for CPU-bound decoding of ``df``.
+
+    At least one per core of the cluster, and at least as many as the input
+    has splits: file splits are bounded in size (``maxPartitionBytes``), so a
+    large input keeps partitions of about one split each, while a small one
+    still uses every core.
+    """
     spark = df.sparkSession
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(spark.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
 
 
 def spread_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash-partition ``df`` on ``keys`` into a fixed number of partitions.
+    """Hash-partition ``df`` on ``keys`` into ``decode_partitions(df)`` partitions.
 
     A following aggregation or de-duplication on the same keys reuses this
     partitioning (no second shuffle). The explicit count keeps adaptive
@@ -29,7 +34,7 @@ def spread(df: DataFrame) -> DataFrame:
     Inputs that already come in many splits (the usual case for large tables)
     are left as they are, so no shuffle is added where none is needed.
     """
-    n = decode_partitions(df)
+    n = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= n:
         return df
     return df.repartition(n)
