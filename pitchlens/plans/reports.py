@@ -7,57 +7,64 @@ nothing is collected to the driver and no match is handled on its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlens.functions.stats import ratio
-from pitchlens.operators import engagement as eng
 from pitchlens.operators import match as mt
 
 
+def _grouping_id(columns: list[str], kept: list[str]) -> int:
+    """The ``grouping_id`` Spark assigns to a grouping set: one bit per column left out, first column highest."""
+    return sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in kept)
+
+
+def _entries(gid: int, key: str, value: str = "c"):
+    return F.map_from_entries(F.collect_list(F.when(F.col("gid") == gid, F.struct(F.col(key), F.col(value)))))
+
+
 def engagement_metrics(ee: DataFrame) -> DataFrame:
     """Per match: totals, count maps by type, type/subtype, device, platform and
     country, the peak minute and the minute-by-minute timeline.
 
-    The five count maps come from one scan with grouping sets; the map
-    entries per match are bounded by the vocabularies (types, subtypes,
-    devices, platforms, countries) and the timeline by the 0-255 match
-    minutes, so the per-match collections stay small however large a match is.
+    The pieces are grouping sets of one aggregate: the count maps, the
+    per-(minute, user) and per-user counts behind the timeline and the
+    distinct-user totals. Spark pushes each consumer's grouping-id filter
+    into its own aggregate, so each piece is a map-side-combined aggregation
+    over a column-pruned scan. The map entries per match are bounded by the
+    vocabularies (types, subtypes, devices, platforms, countries) and the
+    timeline by the 0-255 match minutes, so the per-match collections stay
+    small however large a match is.
     """
-    sets = ee.groupingSets(
-        [["match_id", "engagement_type", "engagement_subtype"], ["match_id", "device_type"],
-         ["match_id", "platform"], ["match_id", "country_code"]],
-        "match_id", "engagement_type", "engagement_subtype", "device_type", "platform", "country_code",
-    ).agg(F.count(F.lit(1)).alias("c"), F.grouping_id().alias("gid"))
-    # grouping_id sets a bit for each column left out of the set, in column order
-    # (match, type, subtype, device, platform, country), most significant first.
-    gid_subtype = 0b000111
-    gid_device = 0b011011
-    gid_platform = 0b011101
-    gid_country = 0b011110
-
-    subtypes = sets.where(F.col("gid") == gid_subtype)
-    per_type = (subtypes.groupBy("match_id", "engagement_type")
+    cols = ["match_id", "engagement_type", "engagement_subtype", "device_type", "platform", "country_code",
+            "game_minute", "user_id"]
+    sets = [["match_id", "engagement_type", "engagement_subtype"], ["match_id", "device_type"],
+            ["match_id", "platform"], ["match_id", "country_code"], ["match_id", "game_minute", "user_id"],
+            ["match_id", "user_id"]]
+    gid_subtype, gid_device, gid_platform, gid_country, gid_minute_user, gid_user = (
+        _grouping_id(cols, kept) for kept in sets)
+    grouped = ee.groupingSets(sets, *cols).agg(F.count(F.lit(1)).alias("c"), F.grouping_id().alias("gid"))
+
+    per_type = (grouped.where(F.col("gid") == gid_subtype).groupBy("match_id", "engagement_type")
                 .agg(F.sum("c").alias("c"),
                      F.map_from_entries(F.collect_list(F.struct("engagement_subtype", "c"))).alias("sub")))
     type_maps = per_type.groupBy("match_id").agg(
         F.map_from_entries(F.collect_list(F.struct("engagement_type", "c"))).alias("by_type"),
         F.map_from_entries(F.collect_list(F.struct("engagement_type", "sub"))).alias("by_subtype"))
-
-    def entries(gid: int, key: str):
-        return F.map_from_entries(F.collect_list(F.when(F.col("gid") == gid, F.struct(F.col(key), F.col("c")))))
-
-    other_maps = (sets.where(F.col("gid") != gid_subtype).groupBy("match_id")
-                  .agg(entries(gid_device, "device_type").alias("by_device"),
-                       entries(gid_platform, "platform").alias("by_platform"),
-                       entries(gid_country, "country_code").alias("by_country")))
-
-    totals = ee.groupBy("match_id").agg(F.count(F.lit(1)).alias("total_engagements"),
-                                        F.count_distinct("user_id").alias("unique_users"))
-    tl = eng.engagement_timeline(ee)
-    timeline = tl.groupBy("match_id").agg(
-        F.max(F.when(F.col("is_peak"), F.col("game_minute"))).alias("peak_minute"),
-        F.max(F.when(F.col("is_peak"), F.col("engagements"))).alias("peak_engagements"),
+    other_maps = (grouped.where(F.col("gid").isin(gid_device, gid_platform, gid_country)).groupBy("match_id")
+                  .agg(_entries(gid_device, "device_type").alias("by_device"),
+                       _entries(gid_platform, "platform").alias("by_platform"),
+                       _entries(gid_country, "country_code").alias("by_country")))
+    totals = (grouped.where(F.col("gid") == gid_user).groupBy("match_id")
+              .agg(F.sum("c").cast("bigint").alias("total_engagements"),
+                   F.count("user_id").alias("unique_users")))
+    per_minute = (grouped.where(F.col("gid") == gid_minute_user).groupBy("match_id", "game_minute")
+                  .agg(F.sum("c").cast("bigint").alias("engagements"), F.count("user_id").alias("unique_users")))
+    rank = F.row_number().over(Window.partitionBy("match_id").orderBy(F.desc("engagements"), "game_minute"))
+    ranked = per_minute.withColumn("_rank", rank)
+    timeline = ranked.groupBy("match_id").agg(
+        F.max(F.when(F.col("_rank") == 1, F.col("game_minute"))).alias("peak_minute"),
+        F.max(F.when(F.col("_rank") == 1, F.col("engagements"))).alias("peak_engagements"),
         F.sort_array(F.collect_list(F.struct("game_minute", "engagements", "unique_users"))).alias("timeline"))
     return (totals.join(type_maps, "match_id").join(other_maps, "match_id").join(timeline, "match_id")
             .select("match_id", "total_engagements", "unique_users", "by_type", "by_subtype", "by_device",
@@ -70,29 +77,44 @@ def match_report(me: DataFrame, ee: DataFrame, top: int = 10) -> DataFrame:
     Final score (goals of team 1 and 2; own goals never count), event total,
     the ``top`` event types, engagement total, distinct engaged viewers,
     engagements per viewer, each engagement type's share and the peak match
-    minute of engagement.
+    minute of engagement. Match events are counted once per (match, type,
+    team) and everything else derives from those counts; engagements are
+    counted per (match, type), (match, minute) and (match, user) as grouping
+    sets, each combined map-side before its shuffle.
     """
-    totals = me.groupBy("match_id").agg(
-        F.count_if((F.col("event_type") == "goal") & (F.col("team_id") == 1)).alias("score_home"),
-        F.count_if((F.col("event_type") == "goal") & (F.col("team_id") == 2)).alias("score_away"),
-        F.count(F.lit(1)).alias("total_events"))
-    by_type = mt.events_by_type(me)
+    per_type_team = me.groupBy("match_id", "event_type", "team_id").agg(F.count(F.lit(1)).alias("n"))
+    goal = F.col("event_type") == "goal"
+    by_type = per_type_team.groupBy("match_id", "event_type").agg(F.sum("n").alias("event_count"))
     ranked = F.sort_array(F.collect_list(F.struct((-F.col("event_count")).alias("k"), "event_type", "event_count")))
-    top_types = (by_type.groupBy("match_id").agg(ranked.alias("_r"))
-                 .select("match_id", F.transform(F.slice("_r", 1, top),
-                                                 lambda x: F.struct(x["event_type"].alias("event_type"),
-                                                                    x["event_count"].alias("event_count")))
+    top_types = (by_type.groupBy("match_id").agg(ranked.alias("_r"), F.sum("event_count").alias("total_events"))
+                 .select("match_id", "total_events",
+                         F.transform(F.slice("_r", 1, top),
+                                     lambda x: F.struct(x["event_type"].alias("event_type"),
+                                                        x["event_count"].alias("event_count")))
                          .alias("top_event_types")))
-    audience = ee.groupBy("match_id").agg(F.count(F.lit(1)).alias("total_engagements"),
-                                          F.count_distinct("user_id").alias("viewers"))
-    shares = (eng.engagement_distribution(ee).groupBy("match_id")
-              .agg(F.map_from_entries(F.collect_list(F.struct("engagement_type", "percentage"))).alias("share_by_type")))
-    peak = (eng.engagement_timeline(ee).where("is_peak")
-            .select("match_id", F.col("game_minute").alias("peak_minute"),
-                    F.col("engagements").alias("peak_engagements")))
-    return (totals.join(top_types, "match_id", "left").join(audience, "match_id", "left")
+    score = per_type_team.groupBy("match_id").agg(
+        F.sum(F.when(goal & (F.col("team_id") == 1), F.col("n")).otherwise(0)).cast("bigint").alias("score_home"),
+        F.sum(F.when(goal & (F.col("team_id") == 2), F.col("n")).otherwise(0)).cast("bigint").alias("score_away"))
+
+    cols = ["match_id", "engagement_type", "game_minute", "user_id"]
+    sets = [["match_id", "engagement_type"], ["match_id", "game_minute"], ["match_id", "user_id"]]
+    gid_type, gid_minute, gid_user = (_grouping_id(cols, kept) for kept in sets)
+    grouped = ee.groupingSets(sets, *cols).agg(F.count(F.lit(1)).alias("c"), F.grouping_id().alias("gid"))
+    audience = (grouped.where(F.col("gid") == gid_user).groupBy("match_id")
+                .agg(F.sum("c").cast("bigint").alias("total_engagements"), F.count("user_id").alias("viewers")))
+    per_type = grouped.where(F.col("gid") == gid_type)
+    share = F.col("c") * 100.0 / F.sum("c").over(Window.partitionBy("match_id"))
+    shares = (per_type.select("match_id", "engagement_type", share.alias("pct")).groupBy("match_id")
+              .agg(F.map_from_entries(F.collect_list(F.struct("engagement_type", "pct"))).alias("share_by_type")))
+    per_minute = grouped.where(F.col("gid") == gid_minute).select("match_id", "game_minute", F.col("c").alias("n"))
+    best = F.min_by(F.struct("game_minute", "n"), F.struct(-F.col("n"), F.col("game_minute")))
+    peak = (per_minute.groupBy("match_id").agg(best.alias("_b"))
+            .select("match_id", F.col("_b.game_minute").alias("peak_minute"),
+                    F.col("_b.n").cast("bigint").alias("peak_engagements")))
+    return (score.join(top_types, "match_id").join(audience, "match_id", "left")
             .join(shares, "match_id", "left").join(peak, "match_id", "left")
-            .select("match_id", "score_home", "score_away", "total_events", "top_event_types",
+            .select("match_id", "score_home", "score_away", F.col("total_events").cast("bigint").alias("total_events"),
+                    "top_event_types",
                     F.coalesce("total_engagements", F.lit(0)).cast("bigint").alias("total_engagements"),
                     F.coalesce("viewers", F.lit(0)).cast("bigint").alias("viewers"),
                     ratio(F.col("total_engagements"), F.col("viewers")).alias("engagements_per_viewer"),
