@@ -116,14 +116,23 @@ def track_sessions_stream(stream: DataFrame, root: str, checkpoint: str, availab
     return _start(stream, handle, checkpoint, available_now, "5 seconds")
 
 
-def stream_sustained_alerts(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Recompute alert episodes as monitoring samples arrive, in any order.
+CONDITIONS = "alert string, t timestamp, hold int"
+
 
-    Samples are kept per batch; each batch republishes the episodes over all
-    samples so far, so a late sample still changes the minutes it belongs
-    to and every episode appears once in the current generation.
+def stream_sustained_alerts(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Maintain alert episodes as monitoring samples arrive, in any order.
+
+    Samples are kept per batch. A sample can only change the conditions of
+    grid minutes from its own minute to five minutes (the longest trailing
+    window) after it, so each batch recomputes the per-minute conditions of
+    just that span (reading the samples of the span and the five minutes
+    before it), replaces those minutes in the stored condition table, and
+    republishes the episodes from the condition table, a few rows per minute.
+    A late sample therefore still changes the minutes it belongs to, and
+    every episode appears once in the current generation.
     """
     spark = stream.sparkSession
+    back = mx.ALERT_LOOKBACK_SECONDS
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         done = current_generation(spark, f"{root}/alerts")
@@ -132,7 +141,19 @@ def stream_sustained_alerts(stream: DataFrame, root: str, checkpoint: str, avail
         batch.write.mode("overwrite").parquet(f"{root}/samples/batch_id={batch_id}")
         samples = (spark.read.schema(METRIC_SAMPLES + ", batch_id long").parquet(f"{root}/samples")
                    .where(F.col("batch_id") <= batch_id).drop("batch_id"))
-        publish_generation(mx.sustained_alerts(samples), f"{root}/alerts", batch_id)
+        arrived = spark.read.schema(METRIC_SAMPLES).parquet(f"{root}/samples/batch_id={batch_id}")
+        lo = F.date_trunc("minute", arrived.select(F.min("ts")).scalar())
+        hi = arrived.select(F.max("ts")).scalar() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(back))
+        nearby = samples.where((F.col("ts") > lo - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(2 * back)))
+                               & (F.col("ts") <= hi))
+        fresh = (mx.alert_conditions(nearby, end=samples.select(F.max("ts")).scalar())
+                 .where((F.col("t") >= lo) & (F.col("t") <= hi)))
+        previous = read_current(spark, f"{root}/conditions", CONDITIONS)
+        if previous is not None:
+            fresh = fresh.unionByName(previous.where((F.col("t") < lo) | (F.col("t") > hi)))
+        publish_generation(fresh, f"{root}/conditions", batch_id)
+        conditions = read_current(spark, f"{root}/conditions", CONDITIONS)
+        publish_generation(mx.alert_episodes(conditions), f"{root}/alerts", batch_id)
 
     return _start(stream, handle, checkpoint, available_now, "15 seconds")
 

@@ -181,3 +181,17 @@ def test_streamed_concurrency_timeline_equals_batch(spark, sf_dir, scratch_dir):
     _run(st.stream_concurrency_timeline(_stream(spark, src, "active_sessions"), root, f"{scratch_dir}/ck", start, end))
     want = ses.concurrent_viewers_timeline(read_table(spark, sf_dir, "active_sessions"), start, end)
     assert rows_of_spark(st.read_timeline(spark, root)) == rows_of_spark(want)
+
+
+def test_streamed_alerts_with_late_history(spark, sf_dir, scratch_dir):
+    samples = read_table(spark, sf_dir, "metric_samples")
+    cut = samples.selectExpr("percentile_approx(unix_micros(ts), 0.5) AS m").collect()[0].m
+    late = samples.where(F.unix_micros("ts") > cut)
+    early = samples.where(F.unix_micros("ts") <= cut)
+    src, root, ck = f"{scratch_dir}/src", f"{scratch_dir}/alerts", f"{scratch_dir}/ck"
+    late.repartitionByRange(2, "ts").write.parquet(src)  # the evening's second half arrives first
+    _run(st.stream_sustained_alerts(_stream(spark, src, "metric_samples"), root, ck))
+    early.repartitionByRange(2, "ts").write.mode("append").parquet(src)  # then the earlier samples
+    _run(st.stream_sustained_alerts(_stream(spark, src, "metric_samples"), root, ck))
+    want = mx.sustained_alerts(samples)
+    assert rows_of_spark(st.read_alerts(spark, root)) == rows_of_spark(want)
