@@ -167,15 +167,28 @@ def read_session_versions(spark, root: str) -> DataFrame | None:
     return None if found is None else found.drop("batch_id")
 
 
+TIMELINE = ("t timestamp, match_id string, concurrent_viewers bigint, mobile_viewers bigint, "
+            "desktop_viewers bigint, tablet_viewers bigint, tv_viewers bigint")
+
+
 def stream_concurrency_timeline(stream: DataFrame, root: str, checkpoint: str, start: str, end: str,
                                 available_now: bool = True) -> StreamingQuery:
     """Keep the per-minute concurrency timeline current as session snapshots arrive.
 
-    Snapshots are kept per batch; each batch republishes the timeline over
-    every snapshot so far. A minute only ever uses versions whose heartbeat
-    is at or before it, so the final generation equals the batch timeline.
+    A snapshot with heartbeat ``h`` can only change the minutes in
+    ``[h, h + 5 min)`` (before ``h`` it is not yet known, and it is live at
+    most five minutes), and those minutes depend only on snapshots with a
+    heartbeat in the five minutes before them. Each batch therefore
+    recomputes just the span its snapshots cover, from the stored snapshots
+    of that span, and replaces those minutes in the current timeline. A
+    minute only ever uses versions whose heartbeat is at or before it, so
+    the final generation equals the batch timeline.
     """
     spark = stream.sparkSession
+    live = 300
+
+    def interval(seconds: int):
+        return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(seconds))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         done = current_generation(spark, f"{root}/timeline")
@@ -184,7 +197,17 @@ def stream_concurrency_timeline(stream: DataFrame, root: str, checkpoint: str, s
         batch.write.mode("overwrite").parquet(f"{root}/snapshots/batch_id={batch_id}")
         snapshots = (spark.read.schema(ACTIVE_SESSIONS + ", batch_id long").parquet(f"{root}/snapshots")
                      .where(F.col("batch_id") <= batch_id).drop("batch_id"))
-        publish_generation(concurrent_viewers_timeline(snapshots, start, end), f"{root}/timeline", batch_id)
+        arrived = spark.read.schema(ACTIVE_SESSIONS).parquet(f"{root}/snapshots/batch_id={batch_id}")
+        lo = F.date_trunc("minute", arrived.select(F.min("last_heartbeat")).scalar())
+        hi = arrived.select(F.max("last_heartbeat")).scalar() + interval(live)
+        nearby = snapshots.where((F.col("last_heartbeat") > lo - interval(live))
+                                 & (F.col("last_heartbeat") <= hi))
+        fresh = (concurrent_viewers_timeline(nearby, start, end)
+                 .where((F.col("t") >= lo) & (F.col("t") <= hi)))
+        previous = read_current(spark, f"{root}/timeline", TIMELINE)
+        if previous is not None:
+            fresh = fresh.unionByName(previous.where((F.col("t") < lo) | (F.col("t") > hi)))
+        publish_generation(fresh, f"{root}/timeline", batch_id)
 
     return _start(stream, handle, checkpoint, available_now, "1 minute")
 

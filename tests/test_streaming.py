@@ -195,3 +195,17 @@ def test_streamed_alerts_with_late_history(spark, sf_dir, scratch_dir):
     _run(st.stream_sustained_alerts(_stream(spark, src, "metric_samples"), root, ck))
     want = mx.sustained_alerts(samples)
     assert rows_of_spark(st.read_alerts(spark, root)) == rows_of_spark(want)
+
+
+def test_streamed_concurrency_timeline_with_late_snapshots(spark, sf_dir, scratch_dir):
+    sessions = read_table(spark, sf_dir, "active_sessions")
+    cut = sessions.selectExpr("percentile_approx(unix_micros(last_heartbeat), 0.5) AS m").collect()[0].m
+    src, root, ck = f"{scratch_dir}/src", f"{scratch_dir}/timeline", f"{scratch_dir}/ck"
+    start, end = "2026-03-14 19:30:00", "2026-03-14 21:30:00"
+    sessions.where(F.unix_micros("last_heartbeat") > cut).repartitionByRange(2, "last_heartbeat").write.parquet(src)
+    _run(st.stream_concurrency_timeline(_stream(spark, src, "active_sessions"), root, ck, start, end))
+    sessions.where(F.unix_micros("last_heartbeat") <= cut).repartitionByRange(2, "last_heartbeat") \
+        .write.mode("append").parquet(src)  # earlier snapshots arrive last
+    _run(st.stream_concurrency_timeline(_stream(spark, src, "active_sessions"), root, ck, start, end))
+    want = ses.concurrent_viewers_timeline(sessions, start, end)
+    assert rows_of_spark(st.read_timeline(spark, root)) == rows_of_spark(want)
