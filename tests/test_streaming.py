@@ -209,3 +209,32 @@ def test_streamed_concurrency_timeline_with_late_snapshots(spark, sf_dir, scratc
     _run(st.stream_concurrency_timeline(_stream(spark, src, "active_sessions"), root, ck, start, end))
     want = ses.concurrent_viewers_timeline(sessions, start, end)
     assert rows_of_spark(st.read_timeline(spark, root)) == rows_of_spark(want)
+
+
+def test_read_topic_from_exported_files(spark, sf_dir, scratch_dir):
+    from pitchlens.sources.tables import read_topic
+    src = _split(spark, sf_dir, "topic_records", f"{scratch_dir}/bus")
+    stream = read_topic(spark, src, topics=[rec.ENGAGEMENT_TOPIC], max_per_trigger=1)
+    assert stream.isStreaming
+    q = stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch_dir}/ck") \
+        .trigger(availableNow=True).start(f"{scratch_dir}/out")
+    q.awaitTermination()
+    got = spark.read.parquet(f"{scratch_dir}/out")
+    want = read_table(spark, sf_dir, "topic_records").where(F.col("topic") == rec.ENGAGEMENT_TOPIC)
+    assert got.count() == want.count()
+
+
+def test_scan_events_prunes_day_partitions(spark, sf_dir, scratch_dir):
+    from pitchlens.sources.sinks import write_engagements
+    from pitchlens.sources.tables import scan_events
+    ee = read_table(spark, sf_dir, "engagement_events").withColumn("event_date", F.to_date("timestamp"))
+    write_engagements(ee, f"{scratch_dir}/ee", ["event_id", "user_id", "timestamp", "content"])
+    df = scan_events(spark, f"{scratch_dir}/ee", match_id="match-100000", days=("2026-03-14", "2026-03-14"))
+    old = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")  # show scan metadata whole
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.maxMetadataStringLength", old)
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "EqualTo(match_id,match-100000)" in plan
+    want = ee.where("match_id = 'match-100000' AND event_date = DATE'2026-03-14'").dropDuplicates(
+        ["event_id", "user_id", "timestamp", "content"])
+    assert df.count() == want.count()
