@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlens.llm.tables import join_frequent, working_table
+from pitchlens.llm.tables import join_frequent, small_side, working_table
 from pitchlens.llm.words import WordHashes, shingle_set, split_words
 
 SETS = "doc_id long, n_shingles long, set_id binary, group_id long, prefix array<long>"
@@ -193,8 +193,13 @@ def next_pairs(lists: DataFrame, width: int, percent: int) -> DataFrame:
             .distinct())
 
 
-def verify(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets are similar enough."""
+def verify(pairs: DataFrame, distinct: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs whose sets are similar enough. Only the texts that occur in pairs are read into sets again."""
+    members = working_table(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+                            .join(distinct, "set_id").select("set_id", F.col("smallest").alias("id")), "ngram-members")
+    known = working_table(texts.join(small_side(members), F.col("doc_id").eqNullSafe(F.col("id")))
+                          .select("text", "set_id").mapInArrow(load_sets(n), "set_id binary, shingles array<long>"),
+                          "ngram-known")
     both = F.size(F.array_intersect("of_a", "of_b"))
     either = F.size("of_a") + F.size("of_b") - both
     return (pairs.join(known.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a")), "a")
@@ -229,22 +234,19 @@ def link_similar(documents: DataFrame, n: int = 5, percent: int = 75, common_shi
         F.min("doc_id").alias("smallest"), F.count("*").alias("copies"),
         F.first("group_id").alias("group_id"), F.first("n_shingles").alias("size")), "ngram-sets")
     lists = working_table(shared_prefixes(sets, distinct), "ngram-lists")
-    members = lists.select("set_id").distinct().join(distinct, "set_id").select("set_id", F.col("smallest").alias("id"))
-    known = working_table(texts.join(members, F.col("doc_id").eqNullSafe(F.col("id")))
-                          .select("text", "set_id").mapInArrow(load_sets(n), "set_id binary, shingles array<long>")
-                          .dropDuplicates(["set_id"]), "ngram-sets")
-
     components, width = None, 2
     while True:
         lists = working_table(unfinished(lists, components), "ngram-lists")
         if not lists.limit(1).count():
             break
-        links = verify(working_table(next_pairs(lists, width, percent), "ngram-pairs"), known, percent)
-        if components is not None:
-            links = links.unionByName(components.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        components = connect(links)
+        pairs = working_table(next_pairs(lists, width, percent), "ngram-pairs")
+        links = working_table(verify(pairs, distinct, texts, n, percent), "ngram-links")
+        if links.limit(1).count():
+            if components is not None:
+                links = links.unionByName(components.select(F.col("node").alias("a"), F.col("component").alias("b")))
+            components = connect(links)
         lists = lists.where(F.col("place") > width).select("key", "set_id", "size", "at")
-        width *= 4
+        width *= 16
     if components is None:
         components = distinct.select(F.col("set_id").alias("node"), F.col("set_id").alias("component")).limit(0)
     named = (distinct.join(components, F.col("set_id") == F.col("node"), "left")
