@@ -20,11 +20,11 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlens.llm.tables import join_frequent, small_side, working_table
-from pitchlens.llm.words import WordHashes, shingle_set, split_words
+from pitchlens.llm.words import WordHashes, all_ngrams, shingle_set, split_words
 
 SETS = "doc_id long, n_shingles long, set_id binary, group_id long, prefix array<long>"
 
@@ -40,25 +40,23 @@ def prefix_size(size: int, percent: int) -> int:
 
 
 def repeated_shingles(n: int, chunk: int = 1 << 22) -> Callable:
-    """A task that counts shingles over its distinct sets, ``chunk`` shingles at a time, and returns the repeated ones."""
+    """A task that counts shingles over its different texts, ``chunk`` words at a time, and returns the repeated ones."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, sets, held = WordHashes(), {}, 0
+        hashes, texts, held = WordHashes(), {}, 0
         for batch in batches:
             for text in batch.column("text").to_pylist():
-                shingles = shingle_set(hashes.of(split_words(text)), n)
-                digest = set_digest(shingles)
-                if digest not in sets:
-                    sets[digest] = shingles
-                    held += len(shingles)
+                digest = blake2b(text or b"", digest_size=16).digest()
+                if digest not in texts:
+                    texts[digest] = hashes.of(split_words(text))
+                    held += len(texts[digest])
                 if held >= chunk:
-                    yield count(sets)
-                    sets, held = {}, 0
-        yield count(sets)
+                    yield count(texts)
+                    texts, held = {}, 0
+        yield count(texts)
 
-    def count(sets: dict[bytes, np.ndarray]) -> pa.RecordBatch:
-        together = np.concatenate([np.empty(0, np.uint64), *sets.values()])
-        shingles, seen = np.unique(together, return_counts=True)
+    def count(texts: dict[bytes, np.ndarray]) -> pa.RecordBatch:
+        shingles, seen = np.unique(all_ngrams(list(texts.values()), n), return_counts=True)
         often = seen > 1
         return pa.RecordBatch.from_arrays([pa.array(shingles[often].view(np.int64)), pa.array(seen[often])],
                                           ["shingle", "seen"])
@@ -142,21 +140,68 @@ def connect(links: DataFrame, name: str = "components") -> DataFrame:
             return labels
 
 
-def shared_prefixes(sets: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Lists of sets to compare: ``key``, ``set_id``, ``size`` and the key's place ``at`` in the set's order.
+def match_groups(sets: DataFrame, percent: int) -> DataFrame:
+    """The prefix elements that two or more groups hold, with the group that comes first for each element.
 
-    A key is a prefix element that two or more groups hold, or a group with two or more sets.
+    ``spot`` packs an element's place in the group's order and the group's set
+    size. ``fits`` tells whether row and first group can overlap enough, ``more``
+    whether the element has a third group, so that pairs remain to be compared.
     """
     holders = Window.partitionBy("key")
-    elements = sets.where("prefix is not null").select("group_id", F.posexplode("prefix").alias("at", "key"))
-    shared = (elements.withColumn("low", F.min("group_id").over(holders))
-              .withColumn("high", F.max("group_id").over(holders))
-              .where("low < high").select("key", "group_id", "at").distinct())
-    crowded = distinct.groupBy("group_id").agg(F.count("*").alias("sets")).where("sets > 1").select("group_id")
+    rows = (sets.where("prefix is not null").select("group_id", "n_shingles", F.posexplode("prefix").alias("at", "key"))
+            .select("key", "group_id", F.shiftleft(F.col("at").cast("long"), 32).bitwiseOR(F.col("n_shingles")).alias("spot"))
+            .withColumn("first", F.min(F.struct("spot", "group_id")).over(holders))
+            .withColumn("last", F.max(F.struct("spot", "group_id")).over(holders))
+            .where("first.group_id <> last.group_id or first.spot <> last.spot"))
+    other = F.when(F.col("group_id") != F.col("first.group_id"), F.col("group_id"))
+    fits = can_overlap(at_of("spot"), size_of("spot"), at_of("first.spot"), size_of("first.spot"), percent)
+    return (rows.withColumn("more", F.min(other).over(holders) < F.max(other).over(holders))
+            .where(other.isNotNull())
+            .select("key", "group_id", "spot", F.col("first.group_id").alias("first"), fits.alias("fits"), "more"))
+
+
+def at_of(spot: str) -> Column:
+    return F.shiftright(F.col(spot), 32)
+
+
+def size_of(spot: str) -> Column:
+    return F.col(spot).bitwiseAND(F.lit(0xFFFFFFFF))
+
+
+def can_overlap(at: Column, size: Column, other_at: Column, other_size: Column, percent: int) -> Column:
+    """Whether the elements from a common one on suffice for the needed overlap.
+
+    A similar pair passes at its first common element.
+    """
+    return F.least(size - at, other_size - other_at) * (100 + percent) >= percent * (size + other_size)
+
+
+def expand_groups(matches: DataFrame, distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs of sets to verify, and lists of sets that are yet to be compared.
+
+    Groups of one set give pairs. Groups of several sets become lists, by
+    themselves and with each group that they match, and so do elements of three
+    and more groups. A list has ``key``, ``set_id``, ``size`` and ``at``.
+    """
     columns = ["key", "set_id", "size", "at"]
-    return (shared.join(distinct, "group_id").select(columns)
-            .unionByName(distinct.join(crowded, "group_id")
-                         .select(F.col("group_id").alias("key"), "set_id", "size", F.lit(0).alias("at"))))
+    members = distinct.withColumn("sets", F.count("*").over(Window.partitionBy("group_id")))
+    members = working_table(members.select("group_id", "set_id", "size", "sets"), "ngram-members")
+    pairs = working_table(matches.where("fits").select(F.least("group_id", "first").alias("a"),
+                                                       F.greatest("group_id", "first").alias("b")).distinct(), "ngram-pairs")
+    single = members.where("sets = 1")
+    alone = (pairs.join(single.select(F.col("group_id").alias("a"), F.col("set_id").alias("of_a")), "a")
+             .join(single.select(F.col("group_id").alias("b"), F.col("set_id").alias("of_b")), "b")
+             .select(F.col("of_a").alias("a"), F.col("of_b").alias("b")))
+    crowded = members.where("sets > 1")
+    names = crowded.select("group_id").distinct()
+    mixed = (pairs.join(names.withColumnRenamed("group_id", "a"), "a", "left_semi")
+             .unionByName(pairs.join(names.withColumnRenamed("group_id", "b"), "b", "left_semi")).distinct())
+    lists = (matches.where("more").select("key", "group_id", at_of("spot").cast("int").alias("at")).distinct()
+             .unionByName(mixed.select(F.xxhash64("a", "b").alias("key"), F.explode(F.array("a", "b")).alias("group_id"),
+                                       F.lit(0).alias("at")))
+             .join(members, "group_id").select(columns)
+             .unionByName(crowded.select(F.col("group_id").alias("key"), "set_id", "size", F.lit(0).alias("at"))))
+    return alone, lists
 
 
 def unfinished(lists: DataFrame, components: DataFrame | None) -> DataFrame:
@@ -180,15 +225,14 @@ def unfinished(lists: DataFrame, components: DataFrame | None) -> DataFrame:
 def next_pairs(lists: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs of each list's first ``width`` members with all later ones of other components.
 
-    A pair is left out when the elements from the key on are too few for the
-    needed overlap; a similar pair passes at its first common element.
+    Pairs that can't overlap enough from the key on are left out.
     """
     first = lists.where(F.col("place") <= width).select(
         "key", *[F.col(c).alias(f"first_{c}") for c in ("set_id", "size", "at", "component", "place")])
-    possible = F.least(F.col("size") - F.col("at"), F.col("first_size") - F.col("first_at"))
+    fits = can_overlap(F.col("at"), F.col("size"), F.col("first_at"), F.col("first_size"), percent)
     return (lists.join(first, "key")
             .where(F.col("first_place") < F.col("place")).where(F.col("first_component") != F.col("component"))
-            .where(possible * (100 + percent) >= percent * (F.col("size") + F.col("first_size")))
+            .where(fits)
             .select(F.least("set_id", "first_set_id").alias("a"), F.greatest("set_id", "first_set_id").alias("b"))
             .distinct())
 
@@ -202,7 +246,7 @@ def verify(pairs: DataFrame, distinct: DataFrame, texts: DataFrame, n: int, perc
                           "ngram-known")
     both = F.size(F.array_intersect("of_a", "of_b"))
     either = F.size("of_a") + F.size("of_b") - both
-    return (pairs.join(known.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a")), "a")
+    return (small_side(pairs).join(known.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a")), "a")
             .join(known.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b")), "b")
             .where(100 * both >= percent * either).select("a", "b"))
 
@@ -233,18 +277,18 @@ def link_similar(documents: DataFrame, n: int = 5, percent: int = 75, common_shi
     distinct = working_table(sets.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("smallest"), F.count("*").alias("copies"),
         F.first("group_id").alias("group_id"), F.first("n_shingles").alias("size")), "ngram-sets")
-    lists = working_table(shared_prefixes(sets, distinct), "ngram-lists")
+    pairs, lists = expand_groups(working_table(match_groups(sets, percent), "ngram-matches"), distinct)
     components, width = None, 2
     while True:
-        lists = working_table(unfinished(lists, components), "ngram-lists")
-        if not lists.limit(1).count():
-            break
-        pairs = working_table(next_pairs(lists, width, percent), "ngram-pairs")
-        links = working_table(verify(pairs, distinct, texts, n, percent), "ngram-links")
+        links = working_table(verify(working_table(pairs, "ngram-pairs"), distinct, texts, n, percent), "ngram-links")
         if links.limit(1).count():
             if components is not None:
                 links = links.unionByName(components.select(F.col("node").alias("a"), F.col("component").alias("b")))
             components = connect(links)
+        lists = working_table(unfinished(lists, components), "ngram-lists")
+        if not lists.limit(1).count():
+            break
+        pairs = next_pairs(lists, width, percent)
         lists = lists.where(F.col("place") > width).select("key", "set_id", "size", "at")
         width *= 16
     if components is None:

@@ -47,6 +47,14 @@ def ngrams(words: np.ndarray, n: int) -> np.ndarray:
     return out ^ (out >> np.uint64(32))
 
 
+def all_ngrams(texts: list[np.ndarray], n: int) -> np.ndarray:
+    """The runs of ``n`` words of several texts, none across two texts, repeats included."""
+    if not texts:
+        return np.empty(0, np.uint64)
+    text_of = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    return ngrams(np.concatenate(texts), n)[text_of[:len(text_of) - n + 1] == text_of[n - 1:]]
+
+
 def shingle_set(words: np.ndarray, n: int) -> np.ndarray:
     """The distinct n-grams in ascending order; a shorter text counts as one n-gram, an empty one as none."""
     return np.unique(ngrams(words, min(n, len(words)))) if len(words) else words
