@@ -26,6 +26,10 @@ from pyspark.sql import functions as F
 from pitchlens.llm.tables import join_frequent, small_side, working_table
 from pitchlens.llm.words import WordHashes, all_ngrams, shingle_set, split_words
 
+#: A group's id is a hash of its prefix with the size of its sets, up to ``MOST``, in the lowest bits.
+SIZE_BITS = 24
+MOST = (1 << SIZE_BITS) - 1
+
 SETS = "doc_id long, n_shingles long, set_id binary, group_id long, prefix array<long>"
 
 
@@ -39,7 +43,7 @@ def prefix_size(size: int, percent: int) -> int:
     return size - -(-percent * size // 100) + 1
 
 
-def repeated_shingles(n: int, chunk: int = 1 << 22) -> Callable:
+def repeated_shingles(n: int, chunk: int = 1 << 21) -> Callable:
     """A task that counts shingles over its different texts, ``chunk`` words at a time, and returns the repeated ones."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,8 +86,8 @@ def describe_sets(n: int, percent: int, common: np.ndarray, rank: np.ndarray) ->
                     at = np.minimum(np.searchsorted(common, shingles), max(len(common) - 1, 0))
                     place = np.where(common[at] == shingles, rank[at], 0) if len(common) else np.zeros(len(shingles))
                     prefix = shingles[np.argsort(place, kind="stable")][:prefix_size(len(shingles), percent)]
-                digest = blake2b(prefix.tobytes() + len(shingles).to_bytes(8, "little"), digest_size=8).digest()
-                group = int.from_bytes(digest, "little", signed=True)
+                digest = int.from_bytes(blake2b(prefix.tobytes(), digest_size=5).digest(), "little") - (1 << 39)
+                group = (digest << SIZE_BITS) | min(len(shingles), MOST)
                 sizes.append(len(shingles))
                 names.append(set_digest(shingles))
                 groups.append(group)
@@ -100,19 +104,21 @@ def describe_sets(n: int, percent: int, common: np.ndarray, rank: np.ndarray) ->
 
 
 def load_sets(n: int) -> Callable:
-    """A task that returns the shingles of its texts whose set has the expected name."""
+    """A task that returns the shingles of its texts whose set has the expected name, and their last 16 bits."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            names, sets = [], []
+            names, sets, sketches = [], [], []
             for text, wanted in zip(batch.column("text").to_pylist(), batch.column("set_id").to_pylist()):
                 shingles = shingle_set(hashes.of(split_words(text)), n)
                 if set_digest(shingles) == wanted:
                     names.append(wanted)
                     sets.append(shingles.view(np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.binary()), pa.array(sets, pa.list_(pa.int64()))],
-                                             ["set_id", "shingles"])
+                    sketches.append(np.unique(shingles.astype(np.uint16)).view(np.int16))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(names, pa.binary()), pa.array(sets, pa.list_(pa.int64())),
+                 pa.array(sketches, pa.list_(pa.int16()))], ["set_id", "shingles", "sketch"])
 
     return task
 
@@ -143,37 +149,31 @@ def connect(links: DataFrame, name: str = "components") -> DataFrame:
 def match_groups(sets: DataFrame, percent: int) -> DataFrame:
     """The prefix elements that two or more groups hold, with the group that comes first for each element.
 
-    ``spot`` packs an element's place in the group's order and the group's set
-    size. ``fits`` tells whether row and first group can overlap enough, ``more``
+    ``at`` is an element's place in the group's order. ``fits`` tells whether row and first group can overlap enough, ``more``
     whether the element has a third group, so that pairs remain to be compared.
     """
     holders = Window.partitionBy("key")
-    rows = (sets.where("prefix is not null").select("group_id", "n_shingles", F.posexplode("prefix").alias("at", "key"))
-            .select("key", "group_id", F.shiftleft(F.col("at").cast("long"), 32).bitwiseOR(F.col("n_shingles")).alias("spot"))
-            .withColumn("first", F.min(F.struct("spot", "group_id")).over(holders))
-            .withColumn("last", F.max(F.struct("spot", "group_id")).over(holders))
-            .where("first.group_id <> last.group_id or first.spot <> last.spot"))
+    rows = (sets.where("prefix is not null").select("group_id", F.posexplode("prefix").alias("at", "key"))
+            .select("key", "group_id", "at").withColumn("first", F.min(F.struct("at", "group_id")).over(holders))
+            .withColumn("last", F.max(F.struct("at", "group_id")).over(holders)).where("first <> last"))
     other = F.when(F.col("group_id") != F.col("first.group_id"), F.col("group_id"))
-    fits = can_overlap(at_of("spot"), size_of("spot"), at_of("first.spot"), size_of("first.spot"), percent)
+    fits = can_overlap(F.col("at"), size_of("group_id"), F.col("first.at"), size_of("first.group_id"), percent)
     return (rows.withColumn("more", F.min(other).over(holders) < F.max(other).over(holders))
             .where(other.isNotNull())
-            .select("key", "group_id", "spot", F.col("first.group_id").alias("first"), fits.alias("fits"), "more"))
-
+            .select("key", "group_id", "at", F.col("first.group_id").alias("first"), fits.alias("fits"), "more"))
 
-def at_of(spot: str) -> Column:
-    return F.shiftright(F.col(spot), 32)
 
-
-def size_of(spot: str) -> Column:
-    return F.col(spot).bitwiseAND(F.lit(0xFFFFFFFF))
+def size_of(group_id: str) -> Column:
+    return F.col(group_id).bitwiseAND(F.lit(MOST))
 
 
 def can_overlap(at: Column, size: Column, other_at: Column, other_size: Column, percent: int) -> Column:
     """Whether the elements from a common one on suffice for the needed overlap.
 
-    A similar pair passes at its first common element.
+    A similar pair passes at its first common element. Sizes that a group id can't hold always pass.
     """
-    return F.least(size - at, other_size - other_at) * (100 + percent) >= percent * (size + other_size)
+    enough = F.least(size - at, other_size - other_at) * (100 + percent) >= percent * (size + other_size)
+    return enough | (F.greatest(size, other_size) >= MOST)
 
 
 def expand_groups(matches: DataFrame, distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -196,7 +196,7 @@ def expand_groups(matches: DataFrame, distinct: DataFrame) -> tuple[DataFrame, D
     names = crowded.select("group_id").distinct()
     mixed = (pairs.join(names.withColumnRenamed("group_id", "a"), "a", "left_semi")
              .unionByName(pairs.join(names.withColumnRenamed("group_id", "b"), "b", "left_semi")).distinct())
-    lists = (matches.where("more").select("key", "group_id", at_of("spot").cast("int").alias("at")).distinct()
+    lists = (matches.where("more").select("key", "group_id", "at").distinct()
              .unionByName(mixed.select(F.xxhash64("a", "b").alias("key"), F.explode(F.array("a", "b")).alias("group_id"),
                                        F.lit(0).alias("at")))
              .join(members, "group_id").select(columns)
@@ -238,17 +238,34 @@ def next_pairs(lists: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def verify(pairs: DataFrame, distinct: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """The pairs whose sets are similar enough. Only the texts that occur in pairs are read into sets again."""
+    """The pairs whose sets are similar enough. Only the texts that occur in pairs are read into sets again.
+
+    Sketches, a quarter of the sets' size, rule out most pairs first: common
+    shingles have common sketch values, so two sets can share no more than those
+    and the shingles that lost their own value.
+    """
     members = working_table(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
                             .join(distinct, "set_id").select("set_id", F.col("smallest").alias("id")), "ngram-members")
     known = working_table(texts.join(small_side(members), F.col("doc_id").eqNullSafe(F.col("id")))
-                          .select("text", "set_id").mapInArrow(load_sets(n), "set_id binary, shingles array<long>"),
-                          "ngram-known")
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    either = F.size("of_a") + F.size("of_b") - both
-    return (small_side(pairs).join(known.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a")), "a")
-            .join(known.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b")), "b")
-            .where(100 * both >= percent * either).select("a", "b"))
+                          .select("text", "set_id")
+                          .mapInArrow(load_sets(n), "set_id binary, shingles array<long>, sketch array<short>"), "ngram-known")
+
+    def with_both(some: DataFrame, *columns: Column) -> DataFrame:
+        for side in ("a", "b"):
+            some = some.join(known.select(F.col("set_id").alias(side), F.struct(*columns).alias(f"of_{side}")), side)
+        return some
+
+    def similar(both: Column, size_a: Column, size_b: Column) -> Column:
+        return both * (100 + percent) >= percent * (size_a + size_b)
+
+    sketched = with_both(pairs, F.col("sketch"), F.size("shingles").alias("size"))
+    lost = F.least(*[F.col(f"of_{side}.size") - F.size(f"of_{side}.sketch") for side in ("a", "b")])
+    possible = working_table(sketched.where(similar(
+        F.size(F.array_intersect("of_a.sketch", "of_b.sketch")) + lost, F.col("of_a.size"), F.col("of_b.size")))
+        .select("a", "b"), "ngram-pairs")
+    return with_both(possible, F.col("shingles")).where(similar(
+        F.size(F.array_intersect("of_a.shingles", "of_b.shingles")),
+        F.size("of_a.shingles"), F.size("of_b.shingles"))).select("a", "b")
 
 
 def link_similar(documents: DataFrame, n: int = 5, percent: int = 75, common_shingles: int = 1 << 18) -> DataFrame:

@@ -17,7 +17,7 @@ SPREAD = np.uint64(0x9E3779B97F4A7C15)
 class WordHashes(dict):
     """Hashes of the words met so far; forgets them when a task has met very many."""
 
-    limit = 1 << 20
+    limit = 1 << 18
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.limit:
@@ -51,7 +51,7 @@ def all_ngrams(texts: list[np.ndarray], n: int) -> np.ndarray:
     """The runs of ``n`` words of several texts, none across two texts, repeats included."""
     if not texts:
         return np.empty(0, np.uint64)
-    text_of = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    text_of = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) for t in texts])
     return ngrams(np.concatenate(texts), n)[text_of[:len(text_of) - n + 1] == text_of[n - 1:]]
 
 
