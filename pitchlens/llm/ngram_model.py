@@ -144,17 +144,23 @@ def score_texts(bits, low: dict[int, int], means: np.ndarray, total: float, dist
                 tokens, before, pairs = tokens_and_pairs(some)
                 ends = np.cumsum([len(s) - 1 for s in some])
                 starts = ends - [len(s) - 1 for s in some]
-                seen = means[1, read_levels(filter_bits, tokens, low[1])]
-                pair_seen = means[2, read_levels(filter_bits, pairs, low[2])]
+                # frequent words have the most levels to probe, so each different word is looked up once
+                words, word_at = np.unique(tokens, return_inverse=True)
+                different, pair_at = np.unique(pairs, return_inverse=True)
+                seen = means[1, read_levels(filter_bits, words, low[1])][word_at]
+                pair_seen = means[2, read_levels(filter_bits, different, low[2])][pair_at]
                 context = np.empty_like(seen)
                 context[1:] = seen[:-1]
                 context[starts] = seen[ends - 1]  # as many texts start as end
                 alone = (seen + 0.5) / (total + 0.5 * (distinct + 1))
                 after = np.minimum(pair_seen / np.maximum(context, 1), 1)
                 score = np.add.reduceat(np.log10(share * after + (1 - share) * alone), starts)
-                place = np.minimum(np.searchsorted(common, tokens), max(len(common) - 1, 0))
-                known = common[place] == tokens if len(common) else np.zeros(len(tokens), bool)
-                logs = np.where(known, np.log10(common_seen[place] + 0.5), 0) if len(common) else np.zeros(len(tokens))
+                known, logs = np.zeros(len(tokens), bool), np.zeros(len(tokens))
+                if len(common):
+                    place = np.minimum(np.searchsorted(common, words), len(common) - 1)
+                    found = common[place] == words
+                    known = found[word_at]
+                    logs = np.where(found, np.log10(common_seen[place] + 0.5), 0)[word_at]
                 rest = np.concatenate([[0], np.cumsum(~known)])[np.append(starts, len(tokens))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(row + np.arange(len(some))), batch.column("doc_id")[at:at + 1000],
