@@ -21,6 +21,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from pitchlens.llm.tables import without, working_table
 from pitchlens.llm.url_filter import host_of
@@ -164,7 +165,7 @@ def main_text(html: str | None, template: set[int]) -> str:
     return "\n".join(b.text for b in article or content if not template or slot(b) not in template)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def fill_wrapper(html: pd.Series, template: pd.Series) -> pd.Series:
     return pd.Series([main_text(h, set() if t is None else set(t)) for h, t in zip(html, template)], dtype=object)
 
