@@ -19,14 +19,15 @@ def parse_object(text: Column) -> Column:
     """VARIANT of a text holding exactly one JSON object, else null.
 
     Rejected: invalid JSON, repeated keys, non-objects, and trailing content
-    after the object (the parser stops at the end of the first value, so the
-    text is also parsed wrapped in brackets, which must yield one element).
+    after the object. The parser stops at the end of the first value, so the
+    text is parsed as the first element of an array whose second is the text's
+    own digest; anything that ends the object or the array early displaces it.
     """
     opens = text.rlike(r"\A[ \t\r\n]*\{")
     closes = text.rlike(r"\}[ \t\r\n]*\z")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]')))
     first = F.try_variant_get(wrapped, "$[0]", "variant")
-    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    single = F.try_variant_get(wrapped, "$[1]", "string") == F.md5(text)
     # A single JSON value whose text starts with '{' is an object.
     ok = opens & closes & single & first.isNotNull()
     return F.when(F.coalesce(ok, F.lit(False)), first)

@@ -16,7 +16,7 @@ from pitchlens.functions.stats import ratio
 from pitchlens.functions.times import trailing_window
 from pitchlens.functions.vocab import ENGAGEMENT_SUBTYPES
 
-HLL_LG_K = 14
+HLL_LG_K = 16
 # Nominal match length used by the engagement-rate view.
 MATCH_MINUTES = 90
 

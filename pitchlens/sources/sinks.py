@@ -15,6 +15,8 @@ Plain Parquet has no transactions, so two idioms are used:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,12 +76,14 @@ def _pointer_dir(root: str) -> str:
     return f"{root}/_generations"
 
 
-def current_generation(spark: SparkSession, root: str) -> int | None:
-    """Number of the latest published generation under ``root`` (None if none)."""
+def current_generation(spark: SparkSession, root: str, below: int | None = None) -> int | None:
+    """Number of the latest published generation under ``root``, of those ``below`` a number if given (None if none)."""
     try:
         ptr = spark.read.json(_pointer_dir(root))
         if "gen" not in ptr.columns:
             return None
+        if below is not None:
+            ptr = ptr.where(F.col("gen") < below)
         row = ptr.agg(F.max("gen").alias("g")).collect()[0]
         return None if row.g is None else int(row.g)
     except AnalysisException:
@@ -105,9 +109,36 @@ def publish_generation(df: DataFrame, root: str, gen: int, partition_by: list[st
      .write.mode("overwrite").json(f"{_pointer_dir(root)}/gen={gen}"))
 
 
-def read_current(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
-    """The latest published generation under ``root`` (None before the first)."""
-    gen = current_generation(spark, root)
+def single_writer(root: str, handle: Callable[[DataFrame, int], None],
+                  state: str = "state") -> Callable[[DataFrame, int], None]:
+    """A batch handler that refuses state under ``root`` that another streaming query has built.
+
+    Batch numbers start again with a new checkpoint, so its batches would be
+    taken for replays of old ones, or counted twice. The id of the query that
+    owns the state lies beside it; it stays the same as long as the checkpoint does.
+    ``state`` tells apart several states under one root.
+    """
+    checked = []
+
+    def guarded(batch: DataFrame, batch_id: int) -> None:
+        if not checked:
+            spark = batch.sparkSession
+            query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            owner = read_if_exists(spark, f"{root}/_owner-{state}", "query string")
+            owners = [] if owner is None else [r.query for r in owner.collect()]
+            if not owners:
+                spark.createDataFrame([(query,)], "query string").coalesce(1).write.mode("overwrite").parquet(f"{root}/_owner-{state}")
+            elif query not in owners:
+                raise ValueError(f"{root} holds the state of another checkpoint; use that checkpoint or a new state folder")
+            checked.append(query)
+        handle(batch, batch_id)
+
+    return guarded
+
+
+def read_current(spark: SparkSession, root: str, schema: str | None = None, below: int | None = None) -> DataFrame | None:
+    """The latest published generation under ``root``, or the latest ``below`` a number (None before the first)."""
+    gen = current_generation(spark, root, below)
     if gen is None:
         return None
     return read_if_exists(spark, generation_path(root, gen), schema)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchlens.operators import traffic as tr
-from pitchlens.sources.sinks import current_generation, generation_path, publish_generation, read_if_exists
+from pitchlens.sources.sinks import current_generation, generation_path, publish_generation, single_writer, read_if_exists
 
 PER_MINUTE = "engagement_per_minute"
 BY_TYPE = "engagement_by_type"
@@ -186,7 +186,7 @@ def maintain_engagement_rollups(stream: DataFrame, root: str, checkpoint: str, a
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_engagement_batch(batch, root, batch_id)
 
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(single_writer(root, handle, "engagement")).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="200 milliseconds")
     return writer.start()
 
@@ -196,6 +196,6 @@ def maintain_api_rollup(stream: DataFrame, root: str, checkpoint: str, available
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch_partials(tr.api_hourly_partials(batch), root, API_HOURLY, batch_id)
 
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(single_writer(root, handle, "api")).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pitchlens.operators import metrics as mx
 from pitchlens.operators.sessions import (concurrent_viewers_timeline, latest_sessions, session_partials,
                                           sessions_from_partials)
-from pitchlens.sources.sinks import (current_generation, generation_path, publish_generation, read_current,
+from pitchlens.sources.sinks import (current_generation, generation_path, publish_generation, read_current, single_writer,
                                      read_if_exists)
 from pitchlens.sources.tables import ACTIVE_SESSIONS, METRIC_SAMPLES
 
@@ -47,7 +47,7 @@ def merge_session_versions(stream: DataFrame, current_root: str, checkpoint: str
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact_sessions(spark, current_root)
 
-    return _start(stream, handle, checkpoint, available_now, "5 seconds")
+    return _start(stream, single_writer(current_root, handle), checkpoint, available_now, "5 seconds")
 
 
 def _session_logs(spark, root: str) -> DataFrame | None:
@@ -113,7 +113,7 @@ def track_sessions_stream(stream: DataFrame, root: str, checkpoint: str, availab
         versions.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
             f"{root}/versions/batch_id={batch_id}")
 
-    return _start(stream, handle, checkpoint, available_now, "5 seconds")
+    return _start(stream, single_writer(root, handle), checkpoint, available_now, "5 seconds")
 
 
 CONDITIONS = "alert string, t timestamp, hold int"
@@ -136,7 +136,7 @@ def stream_sustained_alerts(stream: DataFrame, root: str, checkpoint: str, avail
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         done = current_generation(spark, f"{root}/alerts")
-        if done is not None and done >= batch_id:
+        if (done is not None and done >= batch_id) or batch.isEmpty():
             return
         batch.write.mode("overwrite").parquet(f"{root}/samples/batch_id={batch_id}")
         samples = (spark.read.schema(METRIC_SAMPLES + ", batch_id long").parquet(f"{root}/samples")
@@ -148,14 +148,14 @@ def stream_sustained_alerts(stream: DataFrame, root: str, checkpoint: str, avail
                                & (F.col("ts") <= hi))
         fresh = (mx.alert_conditions(nearby, end=samples.select(F.max("ts")).scalar())
                  .where((F.col("t") >= lo) & (F.col("t") <= hi)))
-        previous = read_current(spark, f"{root}/conditions", CONDITIONS)
+        previous = read_current(spark, f"{root}/conditions", CONDITIONS, below=batch_id)
         if previous is not None:
             fresh = fresh.unionByName(previous.where((F.col("t") < lo) | (F.col("t") > hi)))
         publish_generation(fresh, f"{root}/conditions", batch_id)
         conditions = read_current(spark, f"{root}/conditions", CONDITIONS)
         publish_generation(mx.alert_episodes(conditions), f"{root}/alerts", batch_id)
 
-    return _start(stream, handle, checkpoint, available_now, "15 seconds")
+    return _start(stream, single_writer(root, handle), checkpoint, available_now, "15 seconds")
 
 
 def read_alerts(spark, root: str) -> DataFrame | None:
@@ -192,7 +192,7 @@ def stream_concurrency_timeline(stream: DataFrame, root: str, checkpoint: str, s
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         done = current_generation(spark, f"{root}/timeline")
-        if done is not None and done >= batch_id:
+        if (done is not None and done >= batch_id) or batch.isEmpty():
             return
         batch.write.mode("overwrite").parquet(f"{root}/snapshots/batch_id={batch_id}")
         snapshots = (spark.read.schema(ACTIVE_SESSIONS + ", batch_id long").parquet(f"{root}/snapshots")
@@ -204,12 +204,12 @@ def stream_concurrency_timeline(stream: DataFrame, root: str, checkpoint: str, s
                                  & (F.col("last_heartbeat") <= hi))
         fresh = (concurrent_viewers_timeline(nearby, start, end)
                  .where((F.col("t") >= lo) & (F.col("t") <= hi)))
-        previous = read_current(spark, f"{root}/timeline", TIMELINE)
+        previous = read_current(spark, f"{root}/timeline", TIMELINE, below=batch_id)
         if previous is not None:
             fresh = fresh.unionByName(previous.where((F.col("t") < lo) | (F.col("t") > hi)))
         publish_generation(fresh, f"{root}/timeline", batch_id)
 
-    return _start(stream, handle, checkpoint, available_now, "1 minute")
+    return _start(stream, single_writer(root, handle), checkpoint, available_now, "1 minute")
 
 
 def read_timeline(spark, root: str) -> DataFrame | None:

@@ -125,7 +125,7 @@ def test_publish_then_decode_round_trip_engagements(spark, data_dir, folder):
 
 # Bus records made up for the tests.
 def _retry_record(offset, headers, value=None):
-    value = value or json.dumps({"eventId": "550e8400-e29b-41d4-a716-446655440000", "matchId": "match-1",
+    value = value or json.dumps({"eventId": "7c1f6a52-90be-4d3a-8e47-1b2d5f0c9a36", "matchId": "match-1",
                                  "eventType": "goal", "timestamp": "2026-03-14T20:00:00.120Z", "teamId": 1,
                                  "playerId": "player_1_9"})
     return ("live.retry", 0, offset, b"match-1", value.encode(), headers, dt.datetime(2026, 3, 14, 20, 5))
@@ -143,7 +143,7 @@ def test_retry_header_vectors(spark):
     heads = {h.key: bytes(h.value) for h in r2.out_headers}
     assert [h.key for h in r2.out_headers] == ["event_type", "event_id", "retry_count", "original_timestamp"]
     assert heads["retry_count"] == b"\x03" and heads["original_timestamp"] == b"2026-03-14T20:00:00.12Z"
-    assert json.loads(bytes(r2.out_value)) == {"eventId": "550e8400-e29b-41d4-a716-446655440000", "matchId": "match-1",
+    assert json.loads(bytes(r2.out_value)) == {"eventId": "7c1f6a52-90be-4d3a-8e47-1b2d5f0c9a36", "matchId": "match-1",
                                                "eventType": "goal", "timestamp": "2026-03-14T20:00:00.12Z",
                                                "teamId": 1, "playerId": "player_1_9"}
     dead = rt.dead_letters(routed).collect()
@@ -155,7 +155,7 @@ def test_retry_header_vectors(spark):
 
 
 def test_conform_quarantines_out_of_range(spark):
-    base = {"eventId": "550e8400-e29b-41d4-a716-446655440000", "matchId": "m", "eventType": "goal",
+    base = {"eventId": "7c1f6a52-90be-4d3a-8e47-1b2d5f0c9a36", "matchId": "m", "eventType": "goal",
             "timestamp": "2026-03-14T20:00:00Z"}
     docs = [dict(base, teamId=1, metadata={"minute": 45}), dict(base, teamId=300), dict(base, teamId=1, metadata={"minute": 256}),
             dict(base, teamId=1, metadata={"minute": "45"}), dict(base, teamId=0, metadata={})]

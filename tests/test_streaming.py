@@ -152,8 +152,10 @@ def test_session_upserts_equal_latest_versions(spark, data_dir, folder, scratch_
     assert rows_of_spark(st.read_current_sessions(spark, cur).select(*want.columns)) == rows_of_spark(want)
     st.compact_sessions(spark, cur)
     assert rows_of_spark(st.read_current_sessions(spark, cur).select(*want.columns)) == rows_of_spark(want)
-    # a second pass over every file from a fresh checkpoint replays batch ids 0.. with the same rows
-    _run(st.merge_session_versions(_stream(spark, src, "active_sessions"), cur, f"{scratch_dir}/ck2", compact_every=0))
+    # a fresh checkpoint numbers its batches from 0 again, which would overwrite or skip rows: it is refused
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        _run(st.merge_session_versions(_stream(spark, src, "active_sessions"), cur, f"{scratch_dir}/ck2", compact_every=0))
+    _run(st.merge_session_versions(_stream(spark, src, "active_sessions"), cur, f"{scratch_dir}/ck", compact_every=0))
     assert rows_of_spark(st.read_current_sessions(spark, cur).select(*want.columns)) == rows_of_spark(want)
 
 
@@ -172,6 +174,10 @@ def test_streamed_alerts_equal_batch(spark, sf_dir, scratch_dir):
     _run(st.stream_sustained_alerts(_stream(spark, src, "metric_samples"), root, f"{scratch_dir}/ck"))
     want = mx.sustained_alerts(read_table(spark, sf_dir, "metric_samples"))
     assert rows_of_spark(st.read_alerts(spark, root)) == rows_of_spark(want)
+    # a file without rows changes nothing
+    read_table(spark, sf_dir, "metric_samples").limit(0).coalesce(1).write.mode("append").parquet(src)
+    _run(st.stream_sustained_alerts(_stream(spark, src, "metric_samples"), root, f"{scratch_dir}/ck"))
+    assert rows_of_spark(st.read_alerts(spark, root)) == rows_of_spark(want)
 
 
 def test_streamed_concurrency_timeline_equals_batch(spark, sf_dir, scratch_dir):
