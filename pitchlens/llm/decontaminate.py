@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlens.llm.tables import working_table
-from pitchlens.llm.words import WordHashes, ngrams, split_words
+from pitchlens.llm.words import WordHashes, ngrams, small_batches, split_words
 
 LEAKS = "doc_id long, item_id long, score double, first_word long, last_word long"
 
@@ -119,7 +119,7 @@ def count_ngrams(items: Items, n: int) -> Callable:
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, total = WordHashes(), np.zeros(len(known) + 1, np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             for text in batch.column("text").to_pylist():
                 grams = ngrams(hashes.of(split_words(text)), n)
                 at = np.searchsorted(known, grams)
@@ -138,7 +138,7 @@ def find_items(items: Items, n: int, least: float, cells: int = 1 << 20) -> Call
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         waiting, size = [], 0
-        for batch in batches:
+        for batch in small_batches(batches):
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 words = hashes.of(split_words(text))
                 for item, start, end in candidates(items, words, n):

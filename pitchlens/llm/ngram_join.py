@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlens.llm.tables import join_frequent, small_side, working_table
-from pitchlens.llm.words import WordHashes, all_ngrams, shingle_set, split_words
+from pitchlens.llm.words import WordHashes, all_ngrams, shingle_set, small_batches, split_words
 
 #: A group's id is a hash of its prefix with the size of its sets, up to ``MOST``, in the lowest bits.
 SIZE_BITS = 24
@@ -48,7 +48,7 @@ def repeated_shingles(n: int, chunk: int = 1 << 21) -> Callable:
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, texts, held = WordHashes(), {}, 0
-        for batch in batches:
+        for batch in small_batches(batches):
             for text in batch.column("text").to_pylist():
                 digest = blake2b(text or b"", digest_size=16).digest()
                 if digest not in texts:
@@ -77,7 +77,7 @@ def describe_sets(n: int, percent: int, common: np.ndarray, rank: np.ndarray) ->
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, met = WordHashes(), set()
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, names, groups, prefixes = [], [], [], []
             for text in batch.column("text").to_pylist():
                 shingles = shingle_set(hashes.of(split_words(text)), n)
@@ -108,7 +108,7 @@ def load_sets(n: int) -> Callable:
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in small_batches(batches):
             names, sets, sketches = [], [], []
             for text, wanted in zip(batch.column("text").to_pylist(), batch.column("set_id").to_pylist()):
                 shingles = shingle_set(hashes.of(split_words(text)), n)

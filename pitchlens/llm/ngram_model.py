@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlens.llm.tables import working_table
-from pitchlens.llm.words import SPREAD, WordHashes, ngrams, split_words
+from pitchlens.llm.words import SPREAD, WordHashes, ngrams, small_batches, split_words
 
 #: Marks of a text's borders; white space is never a word.
 START, END = (np.uint64(xxhash.xxh3_64_intdigest(mark)) for mark in (b"\n", b" "))
@@ -51,7 +51,7 @@ def count_grams(chunk: int = 1 << 22) -> Callable:
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, texts, held = WordHashes(), [], 0
-        for batch in batches:
+        for batch in small_batches(batches):
             for text in batch.column("text").to_pylist():
                 texts.append(sequence(hashes, text))
                 held += len(texts[-1])
@@ -137,7 +137,7 @@ def score_texts(bits, low: dict[int, int], means: np.ndarray, total: float, dist
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filter_bits, hashes = np.frombuffer(bits.value, np.uint8), WordHashes()
         row = TaskContext.get().partitionId() << 36
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = batch.column("text").to_pylist()
             for at in range(0, len(texts), 1000):
                 some = [sequence(hashes, text) for text in texts[at:at + 1000]]

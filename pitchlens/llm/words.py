@@ -7,7 +7,10 @@ other letters stay as they are, which is what ``bytes.lower`` and
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 #: Multiplier (2**64 over the golden ratio) that spreads word hashes before the next word is added.
@@ -29,6 +32,13 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows, few at a time, so that a task holds few texts and their n-grams at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def split_words(text: bytes | None) -> list[bytes]:
     return text.lower().split() if text else []
 
