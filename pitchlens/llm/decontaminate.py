@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlens.llm.tables import working_table
+from pitchlens.llm.tables import small_side, working_table
 from pitchlens.llm.words import WordHashes, ngrams, small_batches, split_words
 
 LEAKS = "doc_id long, item_id long, score double, first_word long, last_word long"
@@ -221,5 +221,5 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, n: int = 4, least: fl
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents in which no benchmark item was found, with all their columns. Null ids stay."""
-    leaked = find_leaks(documents, benchmark, **options).select("doc_id").distinct()
-    return documents.join(leaked, "doc_id", "left_anti")
+    leaked = working_table(find_leaks(documents, benchmark, **options).select("doc_id").distinct(), "leaked")
+    return documents.join(small_side(leaked), "doc_id", "left_anti")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlens.llm.tables import count_before, without, working_table
+from pitchlens.llm.tables import count_before, join_decisions, without, working_table
 
 #: Weights of the sources in code-point order, repeating; what ``source_targets`` and ``mix`` use unless told otherwise.
 WEIGHTS = (5, 2, 1)
@@ -63,18 +63,20 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float =
     """
     added = {"size", "source_size", "target", "taken"}
     rows = working_table(documents.select(
-        F.struct(*without(documents, added)).alias("row"), "source",
+        F.monotonically_increasing_id().alias("place"), F.struct(*without(documents, added)).alias("row"), "source",
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(F.lit(seed), F.col("doc_id")).alias("key")), "mixture")
     targets = working_table(source_targets(rows, weights, share, max_epochs).withColumnRenamed("source", "of"),
                             "mixture-targets")
-    placed = (count_before(rows, "source", "key", "size", "before")
+    placed = (count_before(rows.drop("row"), "source", "key", "size", "before")
               .join(targets, F.col("source").eqNullSafe(F.col("of"))))
     budget = F.round("target").cast("long")
     epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0).cast("long")
     rest = budget - epochs * F.col("source_size") - F.col("before")
     taken = epochs * F.col("size") + F.greatest(F.lit(0), F.least("size", rest))
-    return placed.select("row.*", "size", "source_size", "target", taken.alias("taken"))
+    decided = placed.select("place", "size", "source_size", "target", taken.alias("taken"))
+    return (join_decisions(rows.select("place", "row"), decided, "mixture-taken")
+            .select("row.*", "size", "source_size", "target", "taken"))
 
 
 def draw_mix(documents: DataFrame, **options) -> DataFrame:

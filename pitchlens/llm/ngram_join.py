@@ -329,4 +329,4 @@ def keep_one_of_similar(documents: DataFrame, **options) -> DataFrame:
                          "ngram-rows")
     linked = link_similar(rows.select(F.col("place").alias("doc_id"), F.col("row.text").alias("text")), **options)
     later = working_table(linked.where("doc_id <> component_id").select(F.col("doc_id").alias("place")), "ngram-later")
-    return rows.join(later, "place", "left_anti").select("row.*")
+    return rows.join(small_side(later), "place", "left_anti").select("row.*")

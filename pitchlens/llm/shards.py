@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlens.llm.tables import count_before, without, working_table
+from pitchlens.llm.tables import count_before, join_decisions, without, working_table
 
 #: A tree maps region to rack to shard number to weight.
 Tree = dict[str, dict[str, dict[int, float]]]
@@ -76,10 +76,11 @@ def assign_shards(documents: DataFrame, tree: Tree | None = None) -> DataFrame:
     """
     tree = tree or even_tree()
     rows = working_table(documents.select(
-        F.struct(*without(documents, {"shard", "slot"})).alias("row"),
+        F.monotonically_increasing_id().alias("place"), F.struct(*without(documents, {"shard", "slot"})).alias("row"),
         shard_of(F.col("doc_id"), tree).alias("shard"),
         F.xxhash64(F.lit("slot"), F.col("doc_id")).alias("key"), F.lit(1).alias("one")), "shards")
-    return count_before(rows, "shard", "key", "one", "slot").select("row.*", "shard", "slot")
+    slots = count_before(rows.drop("row"), "shard", "key", "one", "slot").select("place", "shard", "slot")
+    return join_decisions(rows.select("place", "row"), slots, "shard-slots").select("row.*", "shard", "slot")
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:

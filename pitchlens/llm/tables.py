@@ -62,11 +62,19 @@ def join_frequent(rows: DataFrame, values: DataFrame, key: str, copies: str, sha
                          .join(values.where(~frequent), key, "left")))
 
 
-def small_side(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+def small_side(df: DataFrame, rows: int = 500_000) -> DataFrame:
     """Mark a narrow stored table for broadcast if it has at most ``rows`` rows; beyond that Spark shuffles both sides."""
     return F.broadcast(df) if df.count() <= rows else df
 
 
+def join_decisions(rows: DataFrame, decisions: DataFrame, name: str) -> DataFrame:
+    """Join what was decided per ``place`` to the stored rows, which may hold long texts.
+
+    Up to a checked size the narrow decisions are broadcast and the texts stay where they are.
+    """
+    return rows.join(small_side(working_table(decisions, name)), "place").drop("place")
+
+
 def without(df: DataFrame, names: set[str]) -> list[Column]:
     """The columns of ``df`` whose names an operator doesn't itself return."""
     return [F.col(f"`{c}`") for c in df.columns if c not in names]
