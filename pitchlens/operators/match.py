@@ -7,7 +7,7 @@ that Spark pushes into the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlens.functions.stats import percentiles, round2
@@ -201,18 +201,22 @@ def reaction_pairs(events: DataFrame, ee: DataFrame, window_seconds: int = 120)
     minute is the event's or the next, and ``t < e.timestamp < t + window``.
     ``events`` carries ``match_id, game_minute, timestamp`` plus any payload.
 
-    Written as an equi-join on (match_id, minute): each event is duplicated
-    to its two candidate minutes, so one hot match spreads over its minutes
-    instead of landing on one task, and the time range is a residual filter
-    evaluated only within a (match, minute) bucket.
+    Written as an equi-join on the match and a wall-clock slot as long as the
+    window: an event is looked for in its own slot and the next. A hot match
+    thus spreads over its slots, also when clients send no match minute and
+    all rows carry minute 0. Minutes and exact times are checked within a slot.
     """
-    evx = events.withColumn("_k", F.explode(F.array(F.col("game_minute"), F.col("game_minute") + 1)))
-    eng = ee.select(F.col("match_id").alias("_em"), F.col("game_minute").alias("_ek"),
+    def slot() -> Column:
+        return F.floor(F.unix_seconds("timestamp") / window_seconds)
+
+    evx = events.withColumn("_slot", F.explode(F.array(slot(), slot() + 1)))
+    eng = ee.select(F.col("match_id").alias("_em"), slot().alias("_eslot"), F.col("game_minute").alias("_eminute"),
                     F.col("timestamp").alias("_ets"), F.col("user_id").alias("_user"),
                     F.col("engagement_type").alias("_etype"))
-    cond = ((evx["match_id"] == eng["_em"]) & (evx["_k"] == eng["_ek"])
+    cond = ((evx["match_id"] == eng["_em"]) & (evx["_slot"] == eng["_eslot"])
+            & (eng["_eminute"] - evx["game_minute"]).isin(0, 1)
             & (eng["_ets"] > evx["timestamp"]) & (eng["_ets"] < plus_seconds(evx["timestamp"], window_seconds)))
-    return evx.join(eng, cond, "inner").drop("_k", "_em", "_ek")
+    return evx.join(eng, cond, "inner").drop("_slot", "_em", "_eslot", "_eminute")
 
 
 def game_event_impact(me: DataFrame, ee: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ nothing is collected to the driver and no match is handled on its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlens.functions.stats import ratio
@@ -19,19 +21,35 @@ def _grouping_id(columns: list[str], kept: list[str]) -> int:
     return sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in kept)
 
 
-def _entries(gid: int, key: str, value: str = "c"):
-    return F.map_from_entries(F.collect_list(F.when(F.col("gid") == gid, F.struct(F.col(key), F.col(value)))))
+def _count_once(ee: DataFrame, sets: list[list[str]], columns: list[str]) -> DataFrame:
+    """Counts ``n`` and distinct ``users`` of each grouping set (``gid``), from one scan.
+
+    Rows are first counted per user where a set names the user, so a hot match
+    spreads over its users; the second aggregate then counts the users.
+    """
+    grouped = ee.groupingSets(sets, *columns).agg(F.count(F.lit(1)).alias("c"), F.grouping_id().alias("gid"))
+    kept = [c for c in columns if c != "user_id"]
+    return grouped.groupBy("gid", *kept).agg(F.sum("c").cast("bigint").alias("n"), F.count("user_id").alias("users"))
+
+
+def _only(gid: int, value: Column) -> Column:
+    return F.when(F.col("gid") == gid, value)
+
+
+def _entries(gid: int, key: str) -> Column:
+    return F.map_from_entries(F.collect_list(_only(gid, F.struct(key, "n"))))
+
+
+def _peak(gid: int) -> Column:
+    """The busiest minute with its count, the earliest on ties."""
+    return F.min_by(F.struct("game_minute", "n"), _only(gid, F.struct(-F.col("n"), F.col("game_minute"))))
 
 
 def engagement_metrics(ee: DataFrame) -> DataFrame:
     """Per match: totals, count maps by type, type/subtype, device, platform and
     country, the peak minute and the minute-by-minute timeline.
 
-    The pieces are grouping sets of one aggregate: the count maps, the
-    per-(minute, user) and per-user counts behind the timeline and the
-    distinct-user totals. Spark pushes each consumer's grouping-id filter
-    into its own aggregate, so each piece is a map-side-combined aggregation
-    over a column-pruned scan. The map entries per match are bounded by the
+    All pieces come from one scan. The map entries per match are bounded by the
     vocabularies (types, subtypes, devices, platforms, countries) and the
     timeline by the 0-255 match minutes, so the per-match collections stay
     small however large a match is.
@@ -41,34 +59,54 @@ def engagement_metrics(ee: DataFrame) -> DataFrame:
     sets = [["match_id", "engagement_type", "engagement_subtype"], ["match_id", "device_type"],
             ["match_id", "platform"], ["match_id", "country_code"], ["match_id", "game_minute", "user_id"],
             ["match_id", "user_id"]]
-    gid_subtype, gid_device, gid_platform, gid_country, gid_minute_user, gid_user = (
-        _grouping_id(cols, kept) for kept in sets)
-    grouped = ee.groupingSets(sets, *cols).agg(F.count(F.lit(1)).alias("c"), F.grouping_id().alias("gid"))
-
-    per_type = (grouped.where(F.col("gid") == gid_subtype).groupBy("match_id", "engagement_type")
-                .agg(F.sum("c").alias("c"),
-                     F.map_from_entries(F.collect_list(F.struct("engagement_subtype", "c"))).alias("sub")))
-    type_maps = per_type.groupBy("match_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("engagement_type", "c"))).alias("by_type"),
-        F.map_from_entries(F.collect_list(F.struct("engagement_type", "sub"))).alias("by_subtype"))
-    other_maps = (grouped.where(F.col("gid").isin(gid_device, gid_platform, gid_country)).groupBy("match_id")
-                  .agg(_entries(gid_device, "device_type").alias("by_device"),
-                       _entries(gid_platform, "platform").alias("by_platform"),
-                       _entries(gid_country, "country_code").alias("by_country")))
-    totals = (grouped.where(F.col("gid") == gid_user).groupBy("match_id")
-              .agg(F.sum("c").cast("bigint").alias("total_engagements"),
-                   F.count("user_id").alias("unique_users")))
-    per_minute = (grouped.where(F.col("gid") == gid_minute_user).groupBy("match_id", "game_minute")
-                  .agg(F.sum("c").cast("bigint").alias("engagements"), F.count("user_id").alias("unique_users")))
-    rank = F.row_number().over(Window.partitionBy("match_id").orderBy(F.desc("engagements"), "game_minute"))
-    ranked = per_minute.withColumn("_rank", rank)
-    timeline = ranked.groupBy("match_id").agg(
-        F.max(F.when(F.col("_rank") == 1, F.col("game_minute"))).alias("peak_minute"),
-        F.max(F.when(F.col("_rank") == 1, F.col("engagements"))).alias("peak_engagements"),
-        F.sort_array(F.collect_list(F.struct("game_minute", "engagements", "unique_users"))).alias("timeline"))
-    return (totals.join(type_maps, "match_id").join(other_maps, "match_id").join(timeline, "match_id")
-            .select("match_id", "total_engagements", "unique_users", "by_type", "by_subtype", "by_device",
-                    "by_platform", "by_country", "peak_minute", "peak_engagements", "timeline"))
+    of_subtype, of_device, of_platform, of_country, of_minute, of_match = (_grouping_id(cols, kept) for kept in sets)
+    per_match = _count_once(ee, sets, cols).groupBy("match_id").agg(
+        F.max(_only(of_match, F.col("n"))).alias("total_engagements"),
+        F.max(_only(of_match, F.col("users"))).alias("unique_users"),
+        F.collect_list(_only(of_subtype, F.struct("engagement_type", "engagement_subtype", "n"))).alias("_subtypes"),
+        _entries(of_device, "device_type").alias("by_device"), _entries(of_platform, "platform").alias("by_platform"),
+        _entries(of_country, "country_code").alias("by_country"), _peak(of_minute).alias("_peak"),
+        F.sort_array(F.collect_list(_only(of_minute, F.struct(
+            "game_minute", F.col("n").alias("engagements"), F.col("users").alias("unique_users"))))).alias("timeline"))
+
+    def of_type(kind: Column) -> Column:
+        return F.filter("_subtypes", lambda s: s["engagement_type"].eqNullSafe(kind))
+
+    def by_type(value: Callable[[Column], Column]) -> Column:
+        types = F.array_distinct(F.col("_subtypes.engagement_type"))
+        return F.map_from_entries(F.transform(types, lambda kind: F.struct(kind, value(of_type(kind)))))
+
+    return per_match.select(
+        "match_id", "total_engagements", "unique_users",
+        by_type(lambda rows: F.aggregate(rows, F.lit(0).cast("bigint"), lambda total, s: total + s["n"])).alias("by_type"),
+        by_type(lambda rows: F.map_from_entries(F.transform(rows, lambda s: F.struct(s["engagement_subtype"], s["n"]))))
+        .alias("by_subtype"),
+        "by_device", "by_platform", "by_country", F.col("_peak.game_minute").alias("peak_minute"),
+        F.col("_peak.n").alias("peak_engagements"), "timeline")
+
+
+def _count_maps_sql(column: str) -> str:
+    return f"""SELECT match_id, map_from_entries(list((k, n))) AS m
+      FROM (SELECT match_id, {column} AS k, count(*)::BIGINT AS n FROM engagement_events GROUP BY 1, 2) GROUP BY 1"""
+
+
+ENGAGEMENT_METRICS_SQL = f"""
+WITH a AS (SELECT match_id, count(*)::BIGINT AS n, count(DISTINCT user_id)::BIGINT AS users FROM engagement_events GROUP BY 1),
+t AS ({_count_maps_sql("engagement_type")}), d AS ({_count_maps_sql("device_type")}),
+p AS ({_count_maps_sql("platform")}), c AS ({_count_maps_sql("country_code")}),
+s AS (SELECT match_id, map_from_entries(list((k, m))) AS m
+      FROM (SELECT match_id, k, map_from_entries(list((sub, n))) AS m
+            FROM (SELECT match_id, engagement_type AS k, engagement_subtype AS sub, count(*)::BIGINT AS n
+                  FROM engagement_events GROUP BY 1, 2, 3) GROUP BY 1, 2) GROUP BY 1),
+m AS (SELECT match_id, game_minute, count(*)::BIGINT AS n, count(DISTINCT user_id)::BIGINT AS users
+      FROM engagement_events GROUP BY 1, 2),
+l AS (SELECT match_id, first(game_minute ORDER BY n DESC, game_minute) AS peak_minute, max(n) AS peak_engagements,
+             list((game_minute, n, users) ORDER BY game_minute) AS timeline FROM m GROUP BY 1)
+SELECT match_id, a.n AS total_engagements, a.users AS unique_users, t.m AS by_type, s.m AS by_subtype, d.m AS by_device,
+       p.m AS by_platform, c.m AS by_country, peak_minute, peak_engagements, timeline
+FROM a JOIN t USING (match_id) JOIN s USING (match_id) JOIN d USING (match_id) JOIN p USING (match_id)
+  JOIN c USING (match_id) JOIN l USING (match_id)
+"""
 
 
 def match_report(me: DataFrame, ee: DataFrame, top: int = 10) -> DataFrame:
@@ -99,26 +137,37 @@ def match_report(me: DataFrame, ee: DataFrame, top: int = 10) -> DataFrame:
     cols = ["match_id", "engagement_type", "game_minute", "user_id"]
     sets = [["match_id", "engagement_type"], ["match_id", "game_minute"], ["match_id", "user_id"]]
     gid_type, gid_minute, gid_user = (_grouping_id(cols, kept) for kept in sets)
-    grouped = ee.groupingSets(sets, *cols).agg(F.count(F.lit(1)).alias("c"), F.grouping_id().alias("gid"))
-    audience = (grouped.where(F.col("gid") == gid_user).groupBy("match_id")
-                .agg(F.sum("c").cast("bigint").alias("total_engagements"), F.count("user_id").alias("viewers")))
-    per_type = grouped.where(F.col("gid") == gid_type)
-    share = F.col("c") * 100.0 / F.sum("c").over(Window.partitionBy("match_id"))
-    shares = (per_type.select("match_id", "engagement_type", share.alias("pct")).groupBy("match_id")
-              .agg(F.map_from_entries(F.collect_list(F.struct("engagement_type", "pct"))).alias("share_by_type")))
-    per_minute = grouped.where(F.col("gid") == gid_minute).select("match_id", "game_minute", F.col("c").alias("n"))
-    best = F.min_by(F.struct("game_minute", "n"), F.struct(-F.col("n"), F.col("game_minute")))
-    peak = (per_minute.groupBy("match_id").agg(best.alias("_b"))
-            .select("match_id", F.col("_b.game_minute").alias("peak_minute"),
-                    F.col("_b.n").cast("bigint").alias("peak_engagements")))
+    audience = _count_once(ee, sets, cols).groupBy("match_id").agg(
+        F.max(_only(gid_user, F.col("n"))).alias("total_engagements"),
+        F.max(_only(gid_user, F.col("users"))).alias("viewers"),
+        _entries(gid_type, "engagement_type").alias("_types"), _peak(gid_minute).alias("_peak"))
+    share = F.transform_values("_types", lambda _, n: n * 100.0 / F.col("total_engagements"))
     return (score.join(top_types, "match_id").join(audience, "match_id", "left")
-            .join(shares, "match_id", "left").join(peak, "match_id", "left")
             .select("match_id", "score_home", "score_away", F.col("total_events").cast("bigint").alias("total_events"),
-                    "top_event_types",
-                    F.coalesce("total_engagements", F.lit(0)).cast("bigint").alias("total_engagements"),
-                    F.coalesce("viewers", F.lit(0)).cast("bigint").alias("viewers"),
+                    "top_event_types", F.coalesce("total_engagements", F.lit(0).cast("bigint")).alias("total_engagements"),
+                    F.coalesce("viewers", F.lit(0).cast("bigint")).alias("viewers"),
                     ratio(F.col("total_engagements"), F.col("viewers")).alias("engagements_per_viewer"),
-                    "share_by_type", "peak_minute", "peak_engagements"))
+                    share.cast("map<string,double>").alias("share_by_type"),
+                    F.col("_peak.game_minute").alias("peak_minute"), F.col("_peak.n").alias("peak_engagements")))
+
+
+MATCH_REPORT_SQL = """
+WITH t AS (SELECT match_id, event_type, count(*)::BIGINT AS n FROM match_events GROUP BY 1, 2),
+e AS (SELECT match_id, sum(n)::BIGINT AS total_events, list((event_type, n) ORDER BY n DESC, event_type)[1:10] AS top_event_types
+      FROM t GROUP BY 1),
+s AS (SELECT match_id, count_if(event_type = 'goal' AND team_id = 1)::BIGINT AS score_home,
+             count_if(event_type = 'goal' AND team_id = 2)::BIGINT AS score_away FROM match_events GROUP BY 1),
+a AS (SELECT match_id, count(*)::BIGINT AS n, count(DISTINCT user_id)::BIGINT AS viewers FROM engagement_events GROUP BY 1),
+k AS (SELECT match_id, map_from_entries(list((engagement_type, 100.0::DOUBLE * c / n))) AS share_by_type
+      FROM (SELECT match_id, engagement_type, count(*) AS c FROM engagement_events GROUP BY 1, 2) JOIN a USING (match_id)
+      GROUP BY 1),
+p AS (SELECT match_id, first(game_minute ORDER BY n DESC, game_minute) AS peak_minute, max(n)::BIGINT AS peak_engagements
+      FROM (SELECT match_id, game_minute, count(*) AS n FROM engagement_events GROUP BY 1, 2) GROUP BY 1)
+SELECT e.match_id, score_home, score_away, total_events, top_event_types, coalesce(a.n, 0) AS total_engagements,
+       coalesce(viewers, 0) AS viewers, n::DOUBLE / nullif(viewers, 0) AS engagements_per_viewer, share_by_type,
+       peak_minute, peak_engagements
+FROM e JOIN s USING (match_id) LEFT JOIN a USING (match_id) LEFT JOIN k USING (match_id) LEFT JOIN p USING (match_id)
+"""
 
 
 def key_moment_response(me: DataFrame, ee: DataFrame, roster: DataFrame, window_seconds: int = 120) -> DataFrame:

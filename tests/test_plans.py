@@ -55,7 +55,7 @@ def test_columns_are_pruned(spark, sf_dir):
     assert "ReadSchema: struct<match_id:string,user_id:string,game_minute:int>" in plan
 
 
-def test_interval_join_uses_match_and_minute_keys(spark, sf_dir):
+def test_interval_join_uses_match_and_time_keys(spark, sf_dir):
     df = jobs.game_event_impact(spark, sf_dir)
     plan = df._jdf.queryExecution().sparkPlan().toString()
     joins = [line for line in plan.split("\n") if "BroadcastHashJoin" in line or "SortMergeJoin" in line
@@ -63,4 +63,11 @@ def test_interval_join_uses_match_and_minute_keys(spark, sf_dir):
     inner = [j for j in joins if "Inner" in j]
     assert inner, plan
     keys = inner[0].split("[", 1)[1]
-    assert "match_id" in keys and "_k" in keys
+    assert "match_id" in keys and "_slot" in keys
+
+
+@pytest.mark.parametrize("report", [jobs.engagement_metrics, jobs.match_report])
+def test_nested_reports_scan_engagements_once(spark, sf_dir, report):
+    plan = report(spark, sf_dir)._jdf.queryExecution().sparkPlan().toString()
+    scans = [line for line in plan.split("\n") if "FileScan" in line and "engagement_events" in line]
+    assert len(scans) == 1 and plan.count("Expand") == 1
