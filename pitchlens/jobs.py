@@ -312,11 +312,16 @@ def publish_engagements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def route_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rt.route_failures(_read(spark, tables_dir, "topic_records"), max_retries=3).select(*rt.ROUTE_COLUMNS)
+    """Write the retry records and dead letters of failed records; returns where each record went."""
+    out = run_dir(spark, "route_failures")
+    return ld.store_failures(_read(spark, tables_dir, "topic_records"), out).select(*rt.ROUTE_COLUMNS)
 
 
 def dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rt.dead_letters(rt.route_failures(_read(spark, tables_dir, "topic_records"), max_retries=3))
+    """The dead-letter table that the failed records leave."""
+    out = run_dir(spark, "dead_letters")
+    ld.store_failures(_read(spark, tables_dir, "topic_records"), out)
+    return spark.read.parquet(f"{out}/dead").drop("failed_topic")
 
 
 def ingest_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -474,6 +479,18 @@ def stream_sustained_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- further audience reports -------------------------------------------------
 
+def engagement_heatmap_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return e.engagement_heatmap_by_country(_read(spark, tables_dir, "engagement_events"))
+
+
+def session_duration_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return s.session_duration_distribution(_read(spark, tables_dir, "active_sessions"))
+
+
+def api_error_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return t.api_error_budget(_read(spark, tables_dir, "api_events"))
+
+
 def audience_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return e.audience_by_country(_read(spark, tables_dir, "engagement_events"))
 

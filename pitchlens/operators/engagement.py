@@ -3,7 +3,7 @@
 Exact distinct-user counts use ``count_distinct``: Spark plans it as two
 aggregations, the first keyed by (group, user), so a hot match spreads over
 its users instead of landing on one task. The ``*_approx`` operators keep
-fixed-size HLL sketches (lgConfigK=14) that merge across batches and
+fixed-size HLL sketches (lgConfigK=16) that merge across batches and
 partitions.
 """
 
@@ -290,6 +290,26 @@ ORDER BY event_id, timestamp, match_id, user_id, session_id, engagement_type, en
 """
 
 
+def engagement_heatmap_by_country(ee: DataFrame) -> DataFrame:
+    """Per match, country and match minute: engagements, distinct users, and each country's peak minute flagged.
+
+    The peak is the country's busiest minute of the match, the earliest on ties.
+    """
+    per_minute = (ee.groupBy("match_id", "country_code", "game_minute")
+                  .agg(_n().alias("engagements"), F.count_distinct("user_id").alias("unique_users")))
+    w = Window.partitionBy("match_id", "country_code").orderBy(F.desc("engagements"), F.asc("game_minute"))
+    return per_minute.withColumn("is_peak", F.row_number().over(w) == 1)
+
+
+ENGAGEMENT_HEATMAP_BY_COUNTRY_SQL = """
+WITH p AS (SELECT match_id, country_code, game_minute, count(*) AS engagements, count(DISTINCT user_id) AS unique_users
+           FROM engagement_events GROUP BY 1, 2, 3)
+SELECT match_id, country_code, game_minute, engagements::BIGINT AS engagements, unique_users::BIGINT AS unique_users,
+       row_number() OVER (PARTITION BY match_id, country_code ORDER BY engagements DESC, game_minute NULLS FIRST) = 1 AS is_peak
+FROM p
+"""
+
+
 def match_slice(ee: DataFrame, match_id: str, first_minute: int, last_minute: int) -> DataFrame:
     """Every engagement of one match within a range of match minutes (filters reach the scan)."""
     return ee.where((F.col("match_id") == match_id)

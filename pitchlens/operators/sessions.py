@@ -53,6 +53,27 @@ ORDER BY match_id, user_id, session_id, last_heartbeat DESC, (left_at IS NULL),
 """
 
 
+def session_duration_distribution(sessions: DataFrame, bin_minutes: int = 5) -> DataFrame:
+    """Per match, how many sessions watched for how long, in bins of ``bin_minutes``, and their share of the match.
+
+    Each session counts once, with the watch time of its current version.
+    """
+    from_minute = (F.floor(F.col("total_watch_time_seconds") / (60 * bin_minutes)) * bin_minutes).cast("bigint")
+    bins = (latest_sessions(sessions).groupBy("match_id", from_minute.alias("from_minute"))
+            .agg(F.count(F.lit(1)).alias("sessions")))
+    share = F.col("sessions") * 100.0 / F.sum("sessions").over(Window.partitionBy("match_id"))
+    return bins.withColumn("percentage", share.cast("double"))
+
+
+SESSION_DURATION_DISTRIBUTION_SQL = f"""
+WITH s AS ({LATEST_SESSIONS_SQL}),
+b AS (SELECT match_id, (5 * floor(total_watch_time_seconds / 300))::BIGINT AS from_minute, count(*)::BIGINT AS sessions
+      FROM s GROUP BY 1, 2)
+SELECT match_id, from_minute, sessions, 100.0::DOUBLE * sessions / sum(sessions) OVER (PARTITION BY match_id) AS percentage
+FROM b
+"""
+
+
 def _device_counts(live: DataFrame) -> list[Column]:
     return [F.count_if(F.col("device_type") == d).alias(f"{d}_viewers") for d in ("mobile", "desktop", "tablet", "tv")]
 

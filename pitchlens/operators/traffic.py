@@ -187,6 +187,30 @@ FROM api_events WHERE {_LAST_HOUR}
 """
 
 
+def api_error_budget(api: DataFrame) -> DataFrame:
+    """Per endpoint and UTC day: availability against a 99% objective and the share of the error budget used.
+
+    Only server errors (status 500 and above) use up the budget, which is 1% of the day's requests.
+    """
+    requests, failed = F.col("requests"), F.col("failed_requests")
+    days = api.groupBy("endpoint", F.to_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status_code") >= 500).alias("failed_requests"))
+    return days.select("endpoint", "day", "requests", "failed_requests",
+                       (100 * (requests - failed) / requests).alias("availability_pct"),
+                       (100 * 100 * failed / requests).alias("budget_used_pct"),
+                       (100 * failed <= requests).alias("objective_met"))
+
+
+API_ERROR_BUDGET_SQL = """
+WITH d AS (SELECT endpoint, timestamp::DATE AS day, count(*)::BIGINT AS requests,
+                  count_if(status_code >= 500)::BIGINT AS failed_requests FROM api_events GROUP BY 1, 2)
+SELECT endpoint, day, requests, failed_requests, 100.0::DOUBLE * (requests - failed_requests) / requests AS availability_pct,
+       100.0::DOUBLE * failed_requests / (0.01::DOUBLE * requests) AS budget_used_pct,
+       100 * failed_requests <= requests AS objective_met
+FROM d
+"""
+
+
 def slow_endpoints(api: DataFrame, as_of: str, k: int = 10) -> DataFrame:
     """The ``k`` (endpoint, method) pairs with the highest mean latency in the last hour.
 

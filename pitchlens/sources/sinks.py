@@ -16,6 +16,8 @@ Plain Parquet has no transactions, so two idioms are used:
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +42,7 @@ def append_new_rows(df: DataFrame, path: str, key: list[str], partition_by: list
     Rows repeated within ``df`` collapse to one per key first. With
     ``partition_by`` the anti-join also matches on the partition columns, so
     Spark only lists and reads the stored keys of the partitions the new
-    rows fall into.
+    rows fall into. Nulls match nulls, in keys and in partitions.
     """
     partition_by = partition_by or []
     spark = df.sparkSession
@@ -55,13 +57,17 @@ def append_new_rows(df: DataFrame, path: str, key: list[str], partition_by: list
             # folder (an anti-join alone would read all stored keys). The
             # distinct partition values of one batch are a handful of days.
             touched = F.broadcast(rows.select(*partition_by).distinct())
-            stored = stored.join(touched, partition_by, "left_semi")
+            # Rows without a partition value lie in a folder of their own.
+            undated = reduce(or_, [F.col(c).isNull() for c in partition_by])
+            stored = stored.join(touched, partition_by, "left_semi").unionByName(stored.where(undated))
         # Keep only stored keys that the new rows carry. The new rows are the
         # build side here, so a small batch is broadcast and the stored keys
         # are probed in place instead of being shuffled; the anti-join below
         # then works on two small sets.
-        stored = stored.join(rows.select(*match_on), match_on, "left_semi")
-        rows = rows.join(stored, on=match_on, how="left_anti")
+        wanted = rows.select(*[F.col(c).alias(f"_{c}") for c in match_on])
+        stored = stored.join(wanted, reduce(and_, [stored[c].eqNullSafe(wanted[f"_{c}"]) for c in match_on]), "left_semi")
+        stored = stored.select(*[F.col(c).alias(f"_{c}") for c in match_on])
+        rows = rows.join(stored, reduce(and_, [rows[c].eqNullSafe(stored[f"_{c}"]) for c in match_on]), "left_anti")
     if sort_by:
         rows = rows.sortWithinPartitions(*(partition_by + sort_by))
     writer = rows.write.mode("append")

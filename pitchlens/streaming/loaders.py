@@ -76,6 +76,24 @@ def _start(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoi
     return writer.start()
 
 
+def store_failures(records: DataFrame, path: str, topic: str = rec.RETRY_TOPIC, max_retries: int = 3) -> DataFrame:
+    """Write records whose load failed to the tables ``retry`` and ``dead`` under ``path``; returns each one's route.
+
+    Retry records have the loader's input form and can be streamed from their
+    table. A record that fails again gets a new retry record with a higher
+    count, so the key holds the count and the topic on which the load failed.
+    """
+    routed = rt.route_failures(records, max_retries, topic)
+    retry = routed.where(F.col("outcome") == "retry").select(
+        F.lit(rec.RETRY_TOPIC).alias("topic"), "partition", "offset", F.col("out_key").alias("key"),
+        F.col("out_value").alias("value"), F.col("out_headers").alias("headers"),
+        F.col("record_time").alias("timestamp"), F.lit(topic).alias("failed_topic"), "retry_count")
+    append_new_rows(retry, f"{path}/retry", ["failed_topic", "partition", "offset", "retry_count"])
+    dead = rt.dead_letters(routed).withColumn("failed_topic", F.lit(topic))
+    append_new_rows(dead, f"{path}/dead", ["failed_topic", "partition", "offset"])
+    return routed
+
+
 def stream_match_events(records: DataFrame, table_path: str, rejects_path: str, checkpoint: str,
                         topic: str = rec.MATCH_TOPIC, failures_path: str | None = None,
                         writer: Callable[[DataFrame, str, list[str]], None] = write_match_events,
@@ -95,13 +113,7 @@ def stream_match_events(records: DataFrame, table_path: str, rejects_path: str,
             decoded.unpersist()
             if failures_path is None:
                 raise
-            routed = rt.route_failures(batch, topic=topic)
-            retry = routed.where(F.col("outcome") == "retry").select(
-                F.lit(rec.RETRY_TOPIC).alias("topic"), "partition", "offset", F.col("out_key").alias("key"),
-                F.col("out_value").alias("value"), F.col("out_headers").alias("headers"),
-                F.col("record_time").alias("timestamp"))
-            append_new_rows(retry, f"{failures_path}/retry", ["partition", "offset"])
-            append_new_rows(rt.dead_letters(routed), f"{failures_path}/dead", ["partition", "offset"])
+            store_failures(batch, failures_path, topic)
         append_new_rows(rejects, rejects_path, RECORD_ID)
         decoded.unpersist()
 

@@ -29,6 +29,9 @@ CASES = [
     (jobs.key_moment_response, reports.KEY_MOMENT_RESPONSE_SQL),
     (jobs.audience_by_country, e.AUDIENCE_BY_COUNTRY_SQL),
     (jobs.goal_reaction_lag, reports.GOAL_REACTION_LAG_SQL),
+    (jobs.engagement_heatmap_by_country, e.ENGAGEMENT_HEATMAP_BY_COUNTRY_SQL),
+    (jobs.engagement_metrics, reports.ENGAGEMENT_METRICS_SQL),
+    (jobs.match_report, reports.MATCH_REPORT_SQL),
 ]
 
 

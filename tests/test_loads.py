@@ -10,6 +10,7 @@ import pytest
 
 from pitchlens import jobs
 from pitchlens.plans import ingest as ing
+from pitchlens.sources.sinks import append_new_rows
 from pitchlens.sources.tables import read_table
 from tests import brute_ingest as bi
 
@@ -125,3 +126,10 @@ def test_quality_report_totals(spark, sf_dir):
     recs = read_table(spark, sf_dir, "topic_records")
     n = recs.where("topic = 'live.match-events'").select("partition", "offset").distinct().count()
     assert sum(c for (s, _), c in rows.items() if s == "match_record") == n
+
+
+def test_rows_without_key_or_day_are_appended_once(spark, scratch_dir):
+    rows = spark.createDataFrame([(1, "2026-03-14"), (2, None), (None, None)], "id int, day string")
+    for _ in range(2):
+        append_new_rows(rows, f"{scratch_dir}/t", ["id"], partition_by=["day"])
+    assert spark.read.parquet(f"{scratch_dir}/t").count() == 3

@@ -14,6 +14,8 @@ from tests.compare import assert_same, duck
 
 CASES = [
     (jobs.latest_sessions, s.LATEST_SESSIONS_SQL),
+    (jobs.session_duration_distribution, s.SESSION_DURATION_DISTRIBUTION_SQL),
+    (jobs.api_error_budget, t.API_ERROR_BUDGET_SQL),
     (jobs.concurrent_viewers, s.CONCURRENT_VIEWERS_SQL),
     (jobs.session_summary, s.SESSION_SUMMARY_SQL),
     (jobs.api_events_hourly, t.API_EVENTS_HOURLY_SQL),

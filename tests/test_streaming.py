@@ -79,6 +79,24 @@ def test_failed_match_batches_are_routed(spark, sf_dir, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/me").count() == retry.count()
 
 
+def test_event_that_keeps_failing_becomes_one_dead_letter(spark, sf_dir, scratch_dir):
+    event = rec.decode_match_records(read_table(spark, sf_dir, "topic_records")).where("reject_reason IS NULL").first()
+    one = read_table(spark, sf_dir, "topic_records").where(
+        (F.col("topic") == rec.MATCH_TOPIC) & (F.col("partition") == event.partition) & (F.col("offset") == event.offset))
+    one.write.parquet(f"{scratch_dir}/src")
+    out = [f"{scratch_dir}/{name}" for name in ("me", "rej")]
+    failed = f"{scratch_dir}/failed"
+    _run(ld.stream_match_events(_stream(spark, f"{scratch_dir}/src", "topic_records"), *out, f"{scratch_dir}/ck",
+                                failures_path=failed, writer=_failing_writer))
+    for _ in range(3):
+        assert spark.read.parquet(f"{failed}/dead").count() == 0
+        _run(ld.stream_match_events(_stream(spark, f"{failed}/retry", "topic_records"), *out, f"{scratch_dir}/ck-retry",
+                                    topic=rec.RETRY_TOPIC, failures_path=failed, writer=_failing_writer))
+    assert [r.retry_count for r in spark.read.parquet(f"{failed}/retry").orderBy("retry_count").collect()] == [1, 2, 3]
+    dead = spark.read.parquet(f"{failed}/dead").collect()
+    assert [(r.partition, r.offset) for r in dead] == [(event.partition, event.offset)]
+
+
 def test_engagement_loader_fails_then_replays(spark, sf_dir, scratch_dir):
     src = _split(spark, sf_dir, "topic_records", f"{scratch_dir}/src")
     table, ck = f"{scratch_dir}/ee", f"{scratch_dir}/ck"
