@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlens.llm.tables import join_frequent, small_side, working_table
+from pitchlens.llm.tables import few_texts_at_once, join_frequent, small_side, working_table
 from pitchlens.llm.words import WordHashes, all_ngrams, shingle_set, small_batches, split_words
 
 #: A group's id is a hash of its prefix with the size of its sets, up to ``MOST``, in the lowest bits.
@@ -60,10 +60,10 @@ def repeated_shingles(n: int, chunk: int = 1 << 21) -> Callable:
         yield count(texts)
 
     def count(texts: dict[bytes, np.ndarray]) -> pa.RecordBatch:
-        shingles, seen = np.unique(all_ngrams(list(texts.values()), n), return_counts=True)
-        often = seen > 1
-        return pa.RecordBatch.from_arrays([pa.array(shingles[often].view(np.int64)), pa.array(seen[often])],
-                                          ["shingle", "seen"])
+        shingles = all_ngrams(list(texts.values()), n)
+        shingles.sort()
+        again, times = np.unique(shingles[1:][shingles[1:] == shingles[:-1]], return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(again.view(np.int64)), pa.array(times + 1)], ["shingle", "seen"])
 
     return task
 
@@ -283,9 +283,10 @@ def link_similar(documents: DataFrame, n: int = 5, percent: int = 75, common_shi
     others. It changes how many comparisons are made, not the result.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    counts = (texts.select("text").mapInArrow(repeated_shingles(n), "shingle long, seen long")
-              .groupBy("shingle").agg(F.sum("seen").alias("seen"))
-              .orderBy(F.desc("seen"), "shingle").limit(common_shingles).toArrow())
+    with few_texts_at_once(documents.sparkSession):
+        counts = (texts.select("text").mapInArrow(repeated_shingles(n), "shingle long, seen long")
+                  .groupBy("shingle").agg(F.sum("seen").alias("seen"))
+                  .orderBy(F.desc("seen"), "shingle").limit(common_shingles).toArrow())
     common = counts.column("shingle").to_numpy().view(np.uint64)
     order = np.argsort(common)
     rank = (len(common) - np.arange(len(common)))[order]

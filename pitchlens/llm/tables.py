@@ -3,13 +3,27 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchlens.session import run_dir
 
 
+@contextmanager
+def few_texts_at_once(spark: SparkSession, rows: int = 500) -> Iterator[None]:
+    """Jobs that run inside hand Python workers ``rows`` rows at a time, so neither side holds many texts in memory."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def working_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
@@ -18,7 +32,8 @@ def working_table(df: DataFrame, name: str) -> DataFrame:
     in the shared folder, since the caller's result may still read them.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with few_texts_at_once(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -50,7 +50,7 @@ def ngrams(words: np.ndarray, n: int) -> np.ndarray:
         return words[:0]
     out = words[:count] ^ np.uint64(n)
     for k in range(1, n):
-        out = out * SPREAD
+        out *= SPREAD
         out ^= out >> np.uint64(31)
         out += words[k:k + count]
     out *= SPREAD
