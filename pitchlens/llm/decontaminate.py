@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlens.llm.tables import small_side, working_table
+from pitchlens.llm.tables import few_texts_at_once, small_side, working_table
 from pitchlens.llm.words import WordHashes, ngrams, small_batches, split_words
 
 LEAKS = "doc_id long, item_id long, score double, first_word long, last_word long"
@@ -210,8 +210,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, n: int = 4, least: fl
     found = spark.createDataFrame([], LEAKS)
     for block in blocks(tests, block_bytes):
         items = index_items(block, n)
-        counts = (texts.select("text").mapInArrow(count_ngrams(items, n), "gram long, seen long")
-                  .groupBy("gram").agg(F.sum("seen").alias("seen")).collect())
+        with few_texts_at_once(spark):
+            counts = (texts.select("text").mapInArrow(count_ngrams(items, n), "gram long, seen long")
+                      .groupBy("gram").agg(F.sum("seen").alias("seen")).collect())
         seeds = rare_seeds(items, {r.gram & 0xFFFFFFFFFFFFFFFF: r.seen for r in counts})
         found = found.unionByName(working_table(texts.mapInArrow(find_items(seeds, n, least), LEAKS), "leaks"))
     best = F.max_by(F.struct("score", "first_word", "last_word"),
