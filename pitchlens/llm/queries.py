@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchlens.llm import (decontaminate, exact_copies, mixture, ngram_join, ngram_model, page_text, quality, shards,
                            token_lengths)
+from pitchlens.llm.tables import working_table
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,7 +53,8 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def context_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """What each context limit means for the documents: how many fit, and how many tokens truncation leaves."""
-    return token_lengths.context_limits(token_lengths.length_histogram(_table(spark, folder, "documents")))
+    histogram = token_lengths.length_histogram(_table(spark, folder, "documents"))
+    return token_lengths.context_limits(working_table(histogram, "token-lengths"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
