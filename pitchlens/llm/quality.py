@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -114,23 +114,24 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = 16_000, s
                for quality in (1, 0)}
     model = QualityModel(train_dictionary(samples[1]), train_dictionary(samples[0]))
 
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pd.DataFrame({"quality": batch["quality"], "features": list(model.features(batch["text"].tolist()))})
+            features = pa.array(list(model.features(batch.column("text").to_pylist())), pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch.column("quality"), features], ["quality", "features"])
 
-    measured = (texts.where("calibrates").select("quality", "text")
-                .mapInPandas(measure, "quality int, features array<double>").toPandas())
+    measured = (texts.where("calibrates").select(F.col("quality").cast("int"), "text")
+                .mapInArrow(measure, "quality int, features array<double>").toArrow())
     if len(measured):
-        model.calibrate(np.array(measured["features"].tolist()), measured["quality"].to_numpy(float))
+        model.calibrate(np.array(measured["features"].to_pylist()), measured["quality"].to_numpy().astype(float))
     return model
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:
     """The probability that a text is good. Null counts as empty; an empty text has a score, too."""
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.probability(texts.tolist()))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.probability(texts.to_pylist()))
 
     return score(F.coalesce(text.cast("binary"), F.lit(b"")))
 

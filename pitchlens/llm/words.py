@@ -20,7 +20,7 @@ SPREAD = np.uint64(0x9E3779B97F4A7C15)
 class WordHashes(dict):
     """Hashes of the words met so far; forgets them when a task has met very many."""
 
-    limit = 1 << 18
+    limit = 1 << 16
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.limit:
@@ -33,10 +33,15 @@ class WordHashes(dict):
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """The same rows, few at a time, so that a task holds few texts and their n-grams at once."""
+    """The same rows, few at a time, so that a task holds few texts and their n-grams at once.
+
+    Memory of earlier batches goes back to the system, since Python workers outlive their tasks.
+    """
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+        del batch
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(text: bytes | None) -> list[bytes]:
