@@ -457,6 +457,19 @@ def compact_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged.select(*PER_MINUTE_COLUMNS) if merged is not None else spark.createDataFrame([], PER_MINUTE_SCHEMA)
 
 
+def engagement_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shares of engagement types and subtypes per match, read from a compacted sketch rollup that a stream maintains."""
+    ensure_utc(spark)
+    out = run_dir(spark, "engagement_mix")
+    ru.maintain_sketch_rollup(stream_table(spark, tables_dir, "engagement_events"), out,
+                              f"{out}/_checkpoints/sketches").awaitTermination()
+    ru.compact(spark, out, ru.SKETCHES)
+    rollup = ru.read_rollup(spark, out, ru.SKETCHES)
+    if rollup is None:
+        rollup = e.engagement_sketches(_read(spark, tables_dir, "engagement_events").limit(0), ru.KEYS[ru.SKETCHES])
+    return e.engagement_mix_from_sketches(rollup)
+
+
 def merge_session_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
     out = run_dir(spark, "merge_session_versions")

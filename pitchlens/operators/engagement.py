@@ -226,11 +226,15 @@ def user_sketch(col: str = "user_id") -> Column:
     return F.hll_sketch_agg(_user_key(col), HLL_LG_K)
 
 
+def engagement_sketches(ee: DataFrame, bucket: list[str | Column]) -> DataFrame:
+    """Per bucket, the number of engagements and a mergeable HLL sketch of their users."""
+    return ee.groupBy(*bucket).agg(_n().alias("engagement_count"), user_sketch().alias("users_sketch"))
+
+
 def engagement_per_minute_sketches(ee: DataFrame) -> DataFrame:
     """The per-minute rollup with a mergeable HLL sketch of users per bucket."""
-    return (ee.groupBy("match_id", "game_minute", "engagement_type",
-                       F.date_trunc("minute", "timestamp").alias("window_start"))
-            .agg(_n().alias("engagement_count"), user_sketch().alias("users_sketch")))
+    return engagement_sketches(ee, ["match_id", "game_minute", "engagement_type",
+                                    F.date_trunc("minute", "timestamp").alias("window_start")])
 
 
 def peak_engagement_from_sketches(rollup: DataFrame) -> DataFrame:
@@ -240,6 +244,18 @@ def peak_engagement_from_sketches(rollup: DataFrame) -> DataFrame:
                  F.hll_sketch_estimate(F.hll_union_agg("users_sketch")).cast("double").alias("unique_users_estimate")))
 
 
+def engagement_mix_from_sketches(rollup: DataFrame) -> DataFrame:
+    """Per match, type and subtype: engagements, their percentage of the match's, and an estimate of distinct users.
+
+    Reads a rollup of ``engagement_sketches``, so the work grows with its buckets and not with the engagements.
+    """
+    per_subtype = rollup.groupBy("match_id", "engagement_type", "engagement_subtype").agg(
+        F.sum("engagement_count").alias("engagements"),
+        F.hll_sketch_estimate(F.hll_union_agg("users_sketch")).cast("double").alias("unique_users_estimate"))
+    total = F.sum("engagements").over(Window.partitionBy("match_id"))
+    return per_subtype.withColumn("percentage", F.col("engagements") * 100.0 / total)
+
+
 def peak_engagement_approx(ee: DataFrame) -> DataFrame:
     """Per match minute: exact engagement count and a sketch estimate of distinct users."""
     return peak_engagement_from_sketches(engagement_per_minute_sketches(ee))

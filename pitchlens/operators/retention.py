@@ -19,8 +19,8 @@ TTL = {
 
 
 def is_expired(ts: str, days: int, as_of: str):
-    """A row expires once ``ts + days <= as_of``."""
-    return (F.col(ts) + F.make_dt_interval(F.lit(days))) <= ts_literal(as_of)
+    """A row expires once it is ``days`` old at ``as_of``. The bare column lets the scan skip row groups."""
+    return F.col(ts) <= ts_literal(as_of) - F.make_dt_interval(F.lit(days))
 
 
 def _partition_value(table: str, ts: str):

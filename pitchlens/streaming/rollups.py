@@ -11,6 +11,10 @@ Late rows simply land in their own, old bucket.
 Compaction folds the batch partials into a generation that records the
 last batch it covers; readers take that generation plus the batches after
 it, so a bucket is never counted twice while a fold is in progress.
+
+The sketch rollup keeps one row per bucket whatever the number of users: a
+count and a sketch of its users. Views that accept estimated user counts
+read it instead of the engagement table.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pitchlens.operators import engagement as en
 from pitchlens.operators import traffic as tr
 from pitchlens.sources.sinks import current_generation, generation_path, publish_generation, single_writer, read_if_exists
 
@@ -26,12 +31,14 @@ PER_MINUTE = "engagement_per_minute"
 BY_TYPE = "engagement_by_type"
 BY_DEVICE = "engagement_by_device"
 API_HOURLY = "api_events_hourly"
+SKETCHES = "engagement_sketches"
 
 KEYS = {
     PER_MINUTE: ["match_id", "game_minute", "engagement_type", "window_start"],
     BY_TYPE: ["match_id", "engagement_type", "engagement_subtype", "hour"],
     BY_DEVICE: ["match_id", "device_type", "platform", "hour"],
     API_HOURLY: ["hour", "endpoint", "method", "response_time_ms"],
+    SKETCHES: ["match_id", "game_minute", "engagement_type", "engagement_subtype"],
 }
 COUNT_NAMES = {PER_MINUTE: "engagement_count", BY_TYPE: "total_count", BY_DEVICE: "engagement_count"}
 
@@ -142,6 +149,8 @@ def read_rollup(spark: SparkSession, root: str, name: str) -> DataFrame | None:
         return None
     if name == API_HOURLY:
         return tr.merge_api_hourly(partials)
+    if name == SKETCHES:
+        return _fold(partials, name)
     return merge_engagement_partials(partials, name)
 
 
@@ -152,6 +161,9 @@ def _fold(partials: DataFrame, name: str) -> DataFrame:
         return partials.groupBy(*key).agg(F.sum("n").alias("n"), F.sum("errors").alias("errors"),
                                           F.sum("req_bytes").alias("req_bytes"),
                                           F.sum("resp_bytes").alias("resp_bytes"))
+    if name == SKETCHES:
+        return partials.groupBy(*key).agg(F.sum("engagement_count").alias("engagement_count"),
+                                          F.hll_union_agg("users_sketch").alias("users_sketch"))
     return partials.groupBy(*key, "user_id").agg(F.sum("n").alias("n"))
 
 
@@ -199,3 +211,13 @@ def maintain_api_rollup(stream: DataFrame, root: str, checkpoint: str, available
     writer = stream.writeStream.foreachBatch(single_writer(root, handle, "api")).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
+
+
+def maintain_sketch_rollup(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep counts and user sketches per match minute, type and subtype current from an engagement stream."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partials(en.engagement_sketches(batch, KEYS[SKETCHES]), root, SKETCHES, batch_id)
+
+    writer = stream.writeStream.foreachBatch(single_writer(root, handle, "sketches")).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
+    return writer.start()

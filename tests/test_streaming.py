@@ -262,3 +262,30 @@ def test_scan_events_prunes_day_partitions(spark, sf_dir, scratch_dir):
     want = ee.where("match_id = 'match-100000' AND event_date = DATE'2026-03-14'").dropDuplicates(
         ["event_id", "user_id", "timestamp", "content"])
     assert df.count() == want.count()
+
+
+def test_sketch_rollup_counts_exactly_and_estimates_users_across_batches_and_compaction(spark, sf_dir, scratch_dir):
+    src = _split(spark, sf_dir, "engagement_events", f"{scratch_dir}/ee")
+    root, ck = f"{scratch_dir}/rollups", f"{scratch_dir}/ck"
+    _run(ru.maintain_sketch_rollup(_stream(spark, src, "engagement_events"), root, ck))
+    ru.compact(spark, root, ru.SKETCHES)
+    ee = spark.read.parquet(src)
+    ee.limit(500).write.mode("append").parquet(src)
+    _run(ru.maintain_sketch_rollup(_stream(spark, src, "engagement_events"), root, ck))
+
+    ee = spark.read.parquet(src)
+    rollup = ru.read_rollup(spark, root, ru.SKETCHES)
+    exact = {(r.match_id, r.game_minute): r for r in eng.peak_engagement(ee).collect()}
+    found = eng.peak_engagement_from_sketches(rollup).collect()
+    assert len(found) == len(exact)
+    for r in found:
+        want = exact[r.match_id, r.game_minute]
+        assert r.total_engagements == want.total_engagements
+        assert r.unique_users_estimate == pytest.approx(want.unique_users, rel=0.02)
+
+    mix = eng.engagement_mix_from_sketches(rollup)
+    reactions = (mix.where("engagement_type = 'reaction'")
+                 .select("match_id", F.col("engagement_subtype").alias("reaction_type"), F.col("engagements").alias("count")))
+    assert rows_of_spark(reactions) == rows_of_spark(eng.reaction_breakdown(ee))
+    shares = mix.groupBy("match_id").agg(F.sum("percentage").alias("all")).collect()
+    assert all(r["all"] == pytest.approx(100) for r in shares)
