@@ -15,7 +15,7 @@ from pitchlens.operators.conform import conform_engagements, conform_match_event
 from pitchlens.sources import records as rec
 from pitchlens.sources import requests as rq
 from pitchlens.sources.request_log import request_log_to_api_events
-from pitchlens.sources.sinks import append_new_rows, read_if_exists, write_engagements, write_match_events
+from pitchlens.sources.sinks import append_new_rows, write_engagements, write_match_events
 
 
 def match_request_outcomes(bodies: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -96,8 +96,9 @@ def stored_match_requests(bodies: DataFrame) -> DataFrame:
 
 def direct_load_match_requests(bodies: DataFrame, table_path: str) -> DataFrame:
     """Load accepted match-event requests straight into the stored table (idempotent)."""
-    write_match_events(stored_match_requests(bodies), table_path, ["request_id"])
-    return bodies.sparkSession.read.parquet(table_path)
+    rows = stored_match_requests(bodies)
+    write_match_events(rows, table_path, ["request_id"])
+    return _read_stored(rows, table_path)
 
 
 def stored_engagement_items(bodies: DataFrame) -> DataFrame:
@@ -113,8 +114,9 @@ def stored_engagement_items(bodies: DataFrame) -> DataFrame:
 
 def direct_load_engagements(bodies: DataFrame, table_path: str) -> DataFrame:
     """Load accepted engagement items straight into the stored table (idempotent)."""
-    write_engagements(stored_engagement_items(bodies), table_path, ["request_id", "position"])
-    return bodies.sparkSession.read.parquet(table_path)
+    rows = stored_engagement_items(bodies)
+    write_engagements(rows, table_path, ["request_id", "position"])
+    return _read_stored(rows, table_path)
 
 
 def load_api_events(log: DataFrame, out_dir: str) -> DataFrame:
@@ -123,14 +125,12 @@ def load_api_events(log: DataFrame, out_dir: str) -> DataFrame:
     rows = rows.withColumn("month", F.date_format("timestamp", "yyyy-MM"))
     append_new_rows(rows, f"{out_dir}/api_events", ["log_id"], partition_by=["month"], sort_by=["timestamp"])
     append_new_rows(rejects, f"{out_dir}/rejected_lines", ["log_id"])
-    return _read_stored(log, f"{out_dir}/api_events").drop("month")
+    return _read_stored(rows, f"{out_dir}/api_events").drop("month")
 
 
-def _read_stored(df: DataFrame, path: str) -> DataFrame:
-    found = read_if_exists(df.sparkSession, path)
-    if found is None:
-        raise FileNotFoundError(path)
-    return found
+def _read_stored(rows: DataFrame, path: str) -> DataFrame:
+    """The table that ``rows`` were appended to; without rows when none was ever accepted."""
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def ingest_quality_report(bodies: DataFrame, records: DataFrame) -> DataFrame:

@@ -133,3 +133,12 @@ def test_rows_without_key_or_day_are_appended_once(spark, scratch_dir):
     for _ in range(2):
         append_new_rows(rows, f"{scratch_dir}/t", ["id"], partition_by=["day"])
     assert spark.read.parquet(f"{scratch_dir}/t").count() == 3
+
+
+def test_loads_without_accepted_input_return_no_rows(spark, sf_dir, scratch_dir):
+    bodies = read_table(spark, sf_dir, "request_bodies").limit(0)
+    log = read_table(spark, sf_dir, "request_log").limit(0)
+    for _ in range(2):
+        assert ing.direct_load_match_requests(bodies, f"{scratch_dir}/match_events").count() == 0
+        assert ing.direct_load_engagements(bodies, f"{scratch_dir}/engagement_events").count() == 0
+        assert ing.load_api_events(log, scratch_dir).count() == 0
