@@ -1,12 +1,10 @@
 """Find benchmark items in training texts, also edited or paraphrased copies of them.
 
 The benchmark is small next to the corpus and is taken in blocks of bounded
-size, each sent to every task. A first pass over the corpus counts how often
-each word n-gram of the items occurs; the rarer half of an item's n-grams are
-its seeds, so that common phrases start no comparisons while a leaked item
-still has many seeds, however often it leaked. A second pass looks the seeds up
-in every text and scores the passages around them against the item by
-Smith-Waterman alignment of words.
+size, each sent to every task. Every word n-gram of an item is a seed: a text
+that holds one is scored around it against the item by Smith-Waterman alignment
+of words. Passages that share too few words with the item to reach the wanted
+score, as around common phrases, are left out before the alignment.
 """
 
 from __future__ import annotations
@@ -19,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlens.llm.tables import few_texts_at_once, small_side, working_table
+from pitchlens.llm.tables import small_side, working_table
 from pitchlens.llm.words import WordHashes, ngrams, small_batches, split_words
 
 LEAKS = "doc_id long, item_id long, score double, first_word long, last_word long"
@@ -48,17 +46,6 @@ def index_items(rows: list[tuple[int | None, bytes]], n: int) -> Items:
     return Items([i for i, _ in rows], words, flat[order], item[order], offset[order])
 
 
-def rare_seeds(items: Items, seen: dict[int, int]) -> Items:
-    """Keep the rarer half of each item's n-grams, by how often the corpus holds them."""
-    count = np.array([seen.get(int(g), 0) for g in items.grams])
-    order = np.lexsort((items.grams, count, items.item))
-    each = np.bincount(items.item, minlength=len(items.ids))
-    rank = np.empty(len(order), int)
-    rank[order] = np.arange(len(order)) - np.repeat(np.cumsum(each) - each, each)
-    keep = rank < (each[items.item] + 1) // 2
-    return Items(items.ids, items.words, items.grams[keep], items.item[keep], items.offset[keep])
-
-
 def align(items: list[np.ndarray], passages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Smith-Waterman scores of pairs (match 1, mismatch -1, gap -1) and where the best alignments end in the passages.
 
@@ -113,25 +100,6 @@ def candidates(items: Items, words: np.ndarray, n: int) -> Iterator[tuple[int, i
         yield current
 
 
-def count_ngrams(items: Items, n: int) -> Callable:
-    """A task that counts how often its texts hold each n-gram of the items."""
-    known = np.unique(items.grams)
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, total = WordHashes(), np.zeros(len(known) + 1, np.int64)
-        for batch in small_batches(batches):
-            for text in batch.column("text").to_pylist():
-                grams = ngrams(hashes.of(split_words(text)), n)
-                at = np.searchsorted(known, grams)
-                at[at == len(known)] = 0
-                total += np.bincount(at[known[at] == grams], minlength=len(total)) if len(known) else 0
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(known[found].view(np.int64)), pa.array(total[found])],
-                                         ["gram", "seen"])
-
-    return task
-
-
 def find_items(items: Items, n: int, least: float, cells: int = 1 << 20) -> Callable:
     """A task that aligns its texts with the items they share seeds with, ``cells`` passage words at a time."""
 
@@ -146,6 +114,9 @@ def find_items(items: Items, n: int, least: float, cells: int = 1 << 20) -> Call
                     half = 2 * len(items.words[item]) + 8
                     for at in range(start, max(start + 1, end - half), half):
                         piece = words[at:min(end, at + 2 * half)]
+                        # a score is at most the number of the item's words that the passage holds
+                        if np.isin(items.words[item], piece).mean() < least:
+                            continue
                         waiting.append((doc_id, item, at, piece))
                         size += len(piece)
                 if size >= cells:
@@ -202,7 +173,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, n: int = 4, least: fl
     Null and empty texts match nothing, nor do items of fewer than ``n`` words.
     Repeated documents give repeated findings only where their ids differ. The
     benchmark is processed in blocks of about ``block_bytes`` of text, with
-    two passes over the documents each.
+    one pass over the documents each.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
@@ -210,11 +181,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, n: int = 4, least: fl
     found = spark.createDataFrame([], LEAKS)
     for block in blocks(tests, block_bytes):
         items = index_items(block, n)
-        with few_texts_at_once(spark):
-            counts = (texts.select("text").mapInArrow(count_ngrams(items, n), "gram long, seen long")
-                      .groupBy("gram").agg(F.sum("seen").alias("seen")).collect())
-        seeds = rare_seeds(items, {r.gram & 0xFFFFFFFFFFFFFFFF: r.seen for r in counts})
-        found = found.unionByName(working_table(texts.mapInArrow(find_items(seeds, n, least), LEAKS), "leaks"))
+        found = found.unionByName(working_table(texts.mapInArrow(find_items(items, n, least), LEAKS), "leaks"))
     best = F.max_by(F.struct("score", "first_word", "last_word"),
                     F.struct("score", -F.col("first_word"), -F.col("last_word"))).alias("best")
     return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")

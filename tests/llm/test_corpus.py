@@ -132,6 +132,21 @@ def test_leaks_are_found_also_when_edited(spark):
     assert 0.7 < by[2].score < 0.95
 
 
+@pytest.mark.parametrize("verbatim", [False, True])
+def test_leaks_are_found_with_many_edits(spark, verbatim):
+    item = invented(300, 40)
+    texts = [(9, item)] if verbatim else []
+    for edits in range(5, 9):
+        copy = item.split()
+        for k in range(edits):
+            copy[(k + 1) * 40 // (edits + 1)] = "changed"
+        texts.append((edits, f"{invented(edits, 90)} {' '.join(copy)} {invented(20 + edits, 90)}"))
+    texts.append((1, f"{invented(30, 90)} {' '.join(item.split()[:6])} {invented(31, 90)}"))
+    found = decontaminate.find_leaks(spark.createDataFrame(texts, "doc_id long, text string"),
+                                     spark.createDataFrame([(0, item)], "item_id long, text string")).collect()
+    assert {r.doc_id: r.score for r in found} == {**{k: 1 - 2 * k / 40 for k in range(5, 9)}, **({9: 1.0} if verbatim else {})}
+
+
 def test_context_limits(docs, rows):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         encode = token_lengths.encoder(file.read()).encode_ordinary
