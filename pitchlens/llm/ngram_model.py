@@ -3,7 +3,8 @@
 A count c is stored as its level, floor(log2 c) + 1, by inserting the n-gram
 once for every level up to its own; a reader probes level after level until one
 is missing. The filter takes some 12 bits a level and grows with the corpus. It
-is built in slices by separate tasks and broadcast to score every text.
+is built in slices by separate tasks and broadcast to score every text, in
+blocks of bounded size that are probed one after the other.
 
 The result also carries the exact unigram score of each text, from a table of
 all word counts: frequent words are looked up in a bounded broadcast table, the
@@ -13,11 +14,12 @@ rest in a join.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,21 +84,19 @@ def bit_places(grams: np.ndarray, level: int) -> Iterator[np.ndarray]:
 
 
 def fill_slice(table: pa.Table) -> pa.Table:
-    """The bits of one slice, from its grams with the lowest and highest level to insert."""
+    """The bits of one slice, from its grams with the highest level to insert."""
     bits = np.zeros(SLICE_BITS, bool)
-    grams = table.column("gram").to_numpy().view(np.uint64)
-    low, high = table.column("low").to_numpy(), table.column("level").to_numpy()
+    grams, high = table.column("gram").to_numpy().view(np.uint64), table.column("level").to_numpy()
     for level in range(1, int(high.max()) + 1):
-        for places in bit_places(grams[(low <= level) & (level <= high)], level):
+        for places in bit_places(grams[level <= high], level):
             bits[places] = True
     return pa.table({"slice": table.column("slice")[:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
 
 
-def read_levels(bits: np.ndarray, grams: np.ndarray, low: int) -> np.ndarray:
-    """Each gram's level in the filter, 0 when it isn't there; ``low`` is the lowest level that was inserted."""
-    slices = len(bits) * 8 // SLICE_BITS
-    base = (grams.view(np.int64) % slices).astype(np.uint64) * np.uint64(SLICE_BITS)
-    levels, level, left = np.zeros(len(grams), np.int64), low, np.arange(len(grams))
+def probe(bits: np.ndarray, slices: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """Each gram's level in its slice of a block, 0 when it isn't there."""
+    base = slices.astype(np.uint64) * np.uint64(SLICE_BITS)
+    levels, level, left = np.zeros(len(grams), np.int64), 1, np.arange(len(grams))
     while len(left):
         places = bit_places(grams[left], level)
         present = np.ones(len(left), bool)
@@ -110,65 +110,92 @@ def read_levels(bits: np.ndarray, grams: np.ndarray, low: int) -> np.ndarray:
     return levels
 
 
-def lowest_levels(levels: dict[tuple[int, int], int], most_bytes: int) -> dict[int, int]:
-    """The lowest level to store of single words and of pairs, so that the filter fits ``most_bytes``.
-
-    Single words are stored from their first occurrence on, pairs from the
-    second. If that is too much, the rarest pairs are left to the smoothing.
-    """
-    low = {1: 1, 2: 2}
-
-    def size() -> float:
-        return sum(n * max(0, level - low[words] + 1) for (words, level), n in levels.items()) * HASHES / np.log(2) / 8
-
-    while size() > most_bytes:
-        low[2 if low[2] <= 64 else 1] += 1
-    return low
-
-
-def score_texts(bits, low: dict[int, int], means: np.ndarray, total: float, distinct: int, share: float,
-                common: np.ndarray, common_seen: np.ndarray) -> Callable:
-    """A task that scores texts by the filter and adds up what the table of common words says.
-
-    ``bits`` is the broadcast filter; ``means[words, level]`` is the mean count
-    of the grams of a level.
+@dataclass
+class Filter:
+    """The broadcast filter: ``slices`` in all, ``each`` of them in a block."""
+
+    blocks: list[Broadcast]
+    slices: int
+    each: int
+
+    def read_levels(self, grams: np.ndarray) -> np.ndarray:
+        """Each gram's level, 0 when it isn't there. Of several blocks, one at a time is in memory."""
+        home, levels = grams.view(np.int64) % self.slices, np.zeros(len(grams), np.int64)
+        for k in range(len(self.blocks)):
+            at = np.flatnonzero(home // self.each == k)
+            levels[at] = probe(self.bits(k), home[at] - k * self.each, grams[at])
+        return levels
+
+    def bits(self, k: int) -> np.ndarray:
+        block = self.blocks[k]
+        path = getattr(block, "_path", None)
+        # value would stay in memory as long as the Python worker lives
+        return np.frombuffer(block.load_from_path(path) if path and len(self.blocks) > 1 else block.value, np.uint8)
+
+
+def build_filter(counts: DataFrame, keys: int, block_bytes: int) -> Filter:
+    """Insert the stored ``counts`` (``gram``, ``level``), ``keys`` levels in all, and broadcast the blocks."""
+    slices, each = int(keys * HASHES / np.log(2) / SLICE_BITS) + 1, max(1, block_bytes * 8 // SLICE_BITS)
+    filled = working_table(counts.select(F.pmod("gram", F.lit(slices)).alias("slice"), "gram", "level")
+                           .groupBy("slice").applyInArrow(fill_slice, "slice long, bits binary"), "language-filter")
+    blocks, size = [], SLICE_BITS // 8
+    for first in range(0, slices, each):
+        bits = bytearray(min(each, slices - first) * size)
+        for r in filled.where(F.col("slice").between(first, first + each - 1)).toLocalIterator():
+            bits[(r.slice - first) * size:(r.slice - first + 1) * size] = r.bits
+        blocks.append(counts.sparkSession.sparkContext.broadcast(bits))
+    return Filter(blocks, slices, each)
+
+
+def score_texts(stored: Filter, means: np.ndarray, total: float, distinct: int, share: float, common: np.ndarray,
+                common_seen: np.ndarray, chunk: int = 1 << 20) -> Callable:
+    """A task that scores texts by the filter and adds up what the table of common words says, ``chunk`` tokens at a time.
+
+    ``means[words, level]`` is the mean count of the grams of a level.
     """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filter_bits, hashes = np.frombuffer(bits.value, np.uint8), WordHashes()
+        hashes, texts, columns, held = WordHashes(), [], [], 0
         row = TaskContext.get().partitionId() << 36
         for batch in small_batches(batches):
-            texts = batch.column("text").to_pylist()
-            for at in range(0, len(texts), 1000):
-                some = [sequence(hashes, text) for text in texts[at:at + 1000]]
-                tokens, before, pairs = tokens_and_pairs(some)
-                ends = np.cumsum([len(s) - 1 for s in some])
-                starts = ends - [len(s) - 1 for s in some]
-                # frequent words have the most levels to probe, so each different word is looked up once
-                words, word_at = np.unique(tokens, return_inverse=True)
-                different, pair_at = np.unique(pairs, return_inverse=True)
-                seen = means[1, read_levels(filter_bits, words, low[1])][word_at]
-                pair_seen = means[2, read_levels(filter_bits, different, low[2])][pair_at]
-                context = np.empty_like(seen)
-                context[1:] = seen[:-1]
-                context[starts] = seen[ends - 1]  # as many texts start as end
-                alone = (seen + 0.5) / (total + 0.5 * (distinct + 1))
-                after = np.minimum(pair_seen / np.maximum(context, 1), 1)
-                score = np.add.reduceat(np.log10(share * after + (1 - share) * alone), starts)
-                known, logs = np.zeros(len(tokens), bool), np.zeros(len(tokens))
-                if len(common):
-                    place = np.minimum(np.searchsorted(common, words), len(common) - 1)
-                    found = common[place] == words
-                    known = found[word_at]
-                    logs = np.where(found, np.log10(common_seen[place] + 0.5), 0)[word_at]
-                rest = np.concatenate([[0], np.cumsum(~known)])[np.append(starts, len(tokens))]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row + np.arange(len(some))), batch.column("doc_id")[at:at + 1000],
-                     batch.column("trains")[at:at + 1000], pa.array(ends - starts), pa.array(score),
-                     pa.array(np.add.reduceat(logs, starts)), pa.array(np.add.reduceat(known.astype(np.int64), starts)),
-                     pa.ListArray.from_arrays(pa.array(rest, pa.int32()), pa.array(tokens[~known].view(np.int64)))],
-                    ["row", "doc_id", "trains", "n_tokens", "score", "common_sum", "common_known", "rare"])
-                row += len(some)
+            texts += [sequence(hashes, text) for text in batch.column("text").to_pylist()]
+            columns.append(batch.select(["doc_id", "trains"]))
+            held += sum(map(len, texts[-batch.num_rows:]))
+            if held >= chunk:
+                yield score(row, texts, pa.Table.from_batches(columns))
+                row += len(texts)
+                texts, columns, held = [], [], 0
+        if texts:
+            yield score(row, texts, pa.Table.from_batches(columns))
+
+    def score(row: int, texts: list[np.ndarray], columns: pa.Table) -> pa.RecordBatch:
+        tokens, before, pairs = tokens_and_pairs(texts)
+        ends = np.cumsum([len(s) - 1 for s in texts])
+        starts = ends - [len(s) - 1 for s in texts]
+        # frequent words have the most levels to probe, so each different word is looked up once
+        words, word_at = np.unique(tokens, return_inverse=True)
+        different, pair_at = np.unique(pairs, return_inverse=True)
+        levels = stored.read_levels(np.concatenate([words, different]))
+        seen, pair_seen = means[1, levels[:len(words)]][word_at], means[2, levels[len(words):]][pair_at]
+        context = np.empty_like(seen)
+        context[1:] = seen[:-1]
+        context[starts] = seen[ends - 1]  # as many texts start as end
+        alone = (seen + 0.5) / (total + 0.5 * (distinct + 1))
+        after = np.minimum(pair_seen / np.maximum(context, 1), 1)
+        scores = np.add.reduceat(np.log10(share * after + (1 - share) * alone), starts)
+        known, logs = np.zeros(len(tokens), bool), np.zeros(len(tokens))
+        if len(common):
+            place = np.minimum(np.searchsorted(common, words), len(common) - 1)
+            found = common[place] == words
+            known = found[word_at]
+            logs = np.where(found, np.log10(common_seen[place] + 0.5), 0)[word_at]
+        rest = np.concatenate([[0], np.cumsum(~known)])[np.append(starts, len(tokens))]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(row + np.arange(len(texts))), *(c.combine_chunks() for c in columns.columns),
+             pa.array(ends - starts), pa.array(scores), pa.array(np.add.reduceat(logs, starts)),
+             pa.array(np.add.reduceat(known.astype(np.int64), starts)),
+             pa.ListArray.from_arrays(pa.array(rest, pa.int32()), pa.array(tokens[~known].view(np.int64)))],
+            ["row", "doc_id", "trains", "n_tokens", "score", "common_sum", "common_known", "rare"])
 
     return task
 
@@ -188,9 +215,9 @@ def score_language(documents: DataFrame, trains: Column, share: float = 0.1, mos
     A null ``trains`` is false. Without training rows every token is unknown.
 
     ``share`` is the weight of the pair counts against the single counts.
-    ``most_bytes`` bounds the broadcast filter; beyond it the rarest pairs
-    aren't stored. ``common_words`` changes which words are joined and which
-    are broadcast, not the result.
+    ``most_bytes`` bounds the part of the filter that a task holds at once, and
+    ``common_words`` says how many words are broadcast and not joined; neither
+    changes the result.
     """
     spark = documents.sparkSession
     rows = documents.select(F.col("doc_id").cast("long"), F.coalesce(trains, F.lit(False)).alias("trains"),
@@ -210,23 +237,13 @@ def score_language(documents: DataFrame, trains: Column, share: float = 0.1, mos
         for at in range(1, 66):
             means[words, at] = means[words, at] or means[words, at - 1]
 
-    low = lowest_levels({k: r.grams for k, r in summary.items()}, most_bytes)
-    keys = sum(r.grams * max(0, at - low[words] + 1) for (words, at), r in summary.items())
-    slices = int(keys * HASHES / np.log(2) / SLICE_BITS) + 1
-    lowest = F.when(F.col("words") == 1, low[1]).otherwise(low[2])
-    filled = (counts.withColumn("low", lowest).where("level >= low")
-              .select(F.pmod("gram", F.lit(slices)).alias("slice"), "gram", "low", "level")
-              .groupBy("slice").applyInArrow(fill_slice, "slice long, bits binary"))
-    bits = bytearray(slices * SLICE_BITS // 8)
-    for r in filled.toLocalIterator():
-        bits[r.slice * SLICE_BITS // 8:(r.slice + 1) * SLICE_BITS // 8] = r.bits
+    stored = build_filter(counts, sum(r.grams * at for (_, at), r in summary.items()), most_bytes)
 
     singles = counts.where("words = 1").select("gram", "seen")
     common = singles.orderBy(F.desc("seen"), "gram").limit(common_words).toArrow()
     gram = common.column("gram").to_numpy().view(np.uint64)
     order = np.argsort(gram)
-    task = score_texts(spark.sparkContext.broadcast(bytes(bits)), low, means, total, distinct, share,
-                       gram[order], common.column("seen").to_numpy()[order])
+    task = score_texts(stored, means, total, distinct, share, gram[order], common.column("seen").to_numpy()[order])
     scored = working_table(rows.mapInArrow(task, SCORED), "language-scores")
     rare = (scored.select("row", F.explode("rare").alias("gram")).join(singles, "gram", "left").groupBy("row")
             .agg(F.sum(F.log10(F.coalesce("seen", F.lit(0)) + 0.5)).alias("rare_sum"), F.count("seen").alias("rare_known")))

@@ -186,6 +186,14 @@ def test_language_scores(docs, rows):
     assert all(r.score < 0 for r in got)
 
 
+def test_language_scores_do_not_depend_on_the_size_of_filter_blocks(spark):
+    text = invented(40, 60_000)
+    docs = spark.createDataFrame([(0, text), (1, text), (2, text[:5000])], "doc_id long, text string")
+    whole, cut = ({r.doc_id: r.score for r in ngram_model.score_language(docs, F.col("doc_id") < 2, 0.1, size).collect()}
+                  for size in (256 << 20, 1 << 17))
+    assert cut == whole
+
+
 def test_model_beats_single_words_on_held_out_texts(spark, sf_dir):
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
     total = (ngram_model.score_language(documents, F.col("doc_id") % 5 != 1).where("not trains")
