@@ -225,7 +225,7 @@ def score_language(documents: DataFrame, trains: Column, share: float = 0.1, mos
     level = F.floor(F.log2("seen") + 1e-9).cast("int") + 1
     counts = working_table(rows.where("trains").select("text").mapInArrow(count_grams(), "words byte, gram long, seen long")
                            .groupBy("words", "gram").agg(F.sum("seen").alias("seen"))
-                           .where("words = 1 or seen > 1").withColumn("level", level), "language-counts")
+                           .withColumn("level", level), "language-counts")
     summary = {(r.words, r.level): r for r in counts.groupBy("words", "level").agg(
         F.count("*").alias("grams"), F.sum("seen").alias("seen")).collect()}
     total = sum(r.seen for r in summary.values() if r.words == 1)

@@ -194,6 +194,12 @@ def test_language_scores_do_not_depend_on_the_size_of_filter_blocks(spark):
     assert cut == whole
 
 
+def test_pairs_seen_once_count(spark):
+    docs = spark.createDataFrame([(0, "a b c d e"), (1, "b c"), (2, "b d")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in ngram_model.score_language(docs, F.col("doc_id") == 0).collect()}
+    assert score[1] > score[2]
+
+
 def test_model_beats_single_words_on_held_out_texts(spark, sf_dir):
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
     total = (ngram_model.score_language(documents, F.col("doc_id") % 5 != 1).where("not trains")
