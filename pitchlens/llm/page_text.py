@@ -6,11 +6,14 @@ down, a node matches the node of the same label under the matching parent. A
 text that nearly all different pages have at a node belongs to the template;
 nodes whose text varies are slots. The main text is what fills the slots of the
 article, without the parts that pages mark as navigation, adverts and the like.
+A form or an element with a telling class may also be a wrapper around the whole
+article; such marks don't count.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -37,7 +40,7 @@ tbody td textarea tfoot th thead title tr ul""".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 #: Elements whose text is never the page's main text.
-NO_TEXT = frozenset("""aside button dialog footer form head header input menu nav noscript object script select style
+NO_TEXT = frozenset("""aside button dialog footer head header input menu nav noscript object script select style
 svg template textarea title""".split())
 
 #: Words in an element's class, id or role that name a part beside the main text.
@@ -56,12 +59,17 @@ SCOPES = frozenset("article aside body div footer form header li main nav ol sec
 
 @dataclass
 class Block:
-    """A block of text, the labels of the elements around it, and whether it is beside or in an article."""
+    """A block of text, the labels of the elements around it, and whether it is beside the text.
+
+    ``article`` numbers the innermost article or main element around it, 0 for
+    none; ``marks`` numbers the forms and elements with a telling class around it.
+    """
 
     text: str
     path: str
     beside: bool
-    article: bool
+    article: int
+    marks: tuple[int, ...]
 
 
 class PageBlocks(HTMLParser):
@@ -70,10 +78,15 @@ class PageBlocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+        self.open: list[tuple[str, str, bool, int, tuple[int, ...]]] = [("", "", False, 0, ())]
         self.text: list[str] = []
+        self.count = 0
+        self.main: tuple[int, ...] | None = None    # marks around the first main element
+        self.articles: dict[int, tuple[int, ...]] = {}    # marks around each article or main element
+        self.forms: set[int] = set()
+        self.mains: set[int] = set()
 
-    def around(self) -> tuple[str, str, bool, bool]:
+    def around(self) -> tuple[str, str, bool, int, tuple[int, ...]]:
         """The innermost open block element."""
         return next(e for e in reversed(self.open) if e[0] in BLOCKS or not e[0])
 
@@ -96,12 +109,23 @@ class PageBlocks(HTMLParser):
         if tag in EMPTY:
             self.text.append(" " if tag == "br" else "")
             return
-        _, path, beside, article = self.open[-1]
+        _, path, beside, article, marks = self.open[-1]
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
         named_beside = tag not in ("html", "body", "article", "main") and not BESIDE.isdisjoint(re.split(r"[^a-z]+", names))
         kind = next((value or "" for name, value in attrs if name == "class"), "")
         label = f"{path}/{tag}.{kind}" if tag in BLOCKS else path
-        self.open.append((tag, label, beside or tag in NO_TEXT or named_beside, article or tag in ("article", "main")))
+        self.count += 1
+        if named_beside or tag == "form":
+            marks = (*marks, self.count)
+            if not named_beside:
+                self.forms.add(self.count)
+        if tag in ("article", "main"):
+            article = self.count
+            self.articles[article] = marks
+            self.mains.update({article} if tag == "main" else ())
+            if tag == "main" and self.main is None and not beside:
+                self.main = marks
+        self.open.append((tag, label, beside or tag in NO_TEXT, article, marks))
 
     def handle_endtag(self, tag: str) -> None:
         at = next((k for k in range(len(self.open) - 1, 0, -1) if self.open[k][0] == tag), None)
@@ -112,16 +136,49 @@ class PageBlocks(HTMLParser):
         del self.open[at:]
 
     def handle_data(self, data: str) -> None:
-        if self.open[-1][2] == self.around()[2]:  # else an inline part beside the text, like a script in a paragraph
+        inner, block = self.open[-1], self.around()
+        if inner[2] == block[2] and inner[4] == block[4]:  # else an inline part beside the text, like a script in a paragraph
             self.text.append(data)
 
 
+def wrappers(page: PageBlocks) -> set[int]:
+    """The marked elements that hold the page's own text, and so are part of its layout.
+
+    These are the ones around the main element; around the longest article, if
+    it is longer than the text outside of marks and that has no article; and
+    around the text of a form that is longer than the text outside, or around
+    the longest text if there is none outside.
+    """
+    around = set(page.main or ())
+    shown = [b for b in page.blocks if not b.beside]
+    own = [b for b in shown if around.issuperset(b.marks)]
+    if any(b.article and b.article not in page.mains for b in own):
+        return around
+    outside, articles, others = sum(len(b.text) for b in own), Counter(), Counter()
+    for b in shown:
+        if not around.issuperset(b.marks):
+            others[b.marks] += len(b.text)
+            if b.article and page.articles[b.article] == b.marks:
+                articles[b.article] += len(b.text)
+    for article, size in articles.most_common(1):
+        if size > outside:
+            return around.union(page.articles[article])
+    for marks, size in others.most_common(1):
+        if not outside or size > outside and page.forms.issuperset(set(marks) - around):
+            return around.union(marks)
+    return around
+
+
 def page_blocks(html: str | None) -> list[Block]:
     """The text blocks of a page in order; markup that never ends is read as far as it goes."""
     parser = PageBlocks()
     parser.feed(html or "")
     parser.close()
     parser.end_block()
+    if any(b.marks for b in parser.blocks):
+        layout = wrappers(parser)
+        for b in parser.blocks:
+            b.beside = b.beside or not layout.issuperset(b.marks)
     return parser.blocks
 
 

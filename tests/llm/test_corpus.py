@@ -171,6 +171,19 @@ def test_page_text_without_its_surroundings(spark):
     assert got == {**{k: f"Text {k} & more here too\nLast {k}" for k in range(6)}, 10: "", 11: "", 12: "plain <text", 13: "open end"}
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div class='content-sidebar-wrap'><main><article><p>Body</p></article><div class=comments><article>First!</article></div>"
+     "</main><div class=sidebar>More</div></div>", "Body"),
+    ("<div>Hi</div><div class='no-sidebar'><article><p>Body</p><div class=share>Share</div></article></div>", "Body"),
+    ("<main><p>Hi</p><div class='no-sidebar'><article>Long body</article></div></main>", "Hi\nLong body"),
+    ("<form id=page><div class=menu>Home</div><p>Body</p><p>and end</p></form>", "Body\nand end"),
+    ("<form><article>Body</article></form>", "Body"),
+    ("<p>Body of the page</p><form>Your name</form><div class=comments><article>First!</article></div>", "Body of the page"),
+    ("<article>Body</article><div class=related><article>A longer teaser</article></div>", "Body")])
+def test_layout_wrappers_keep_the_article(page, text):
+    assert page_text.main_text(f"<html><body>{page}</body></html>", set()) == text
+
+
 def test_language_scores(docs, rows):
     trains = F.coalesce(F.col("doc_id") % 4 != 1, F.lit(True))
     got = ngram_model.score_language(docs, trains, common_words=20).collect()
