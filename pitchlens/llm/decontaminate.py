@@ -188,6 +188,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, n: int = 4, least: fl
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The documents in which no benchmark item was found, with all their columns. Null ids stay."""
-    leaked = working_table(find_leaks(documents, benchmark, **options).select("doc_id").distinct(), "leaked")
-    return documents.join(small_side(leaked), "doc_id", "left_anti")
+    """The documents in which no benchmark item was found, with all their columns.
+
+    Needs ``text``. Rows are told apart by their place in the table, so null and
+    repeated ids do no harm.
+    """
+    rows = working_table(documents.select(F.monotonically_increasing_id().alias("place"), F.struct("*").alias("row")),
+                         "leak-rows")
+    found = find_leaks(rows.select(F.col("place").alias("doc_id"), F.col("row.text").alias("text")), benchmark, **options)
+    leaked = working_table(found.select(F.col("doc_id").alias("place")).distinct(), "leaked")
+    return rows.join(small_side(leaked), "place", "left_anti").select("row.*")

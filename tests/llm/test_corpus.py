@@ -147,6 +147,13 @@ def test_leaks_are_found_with_many_edits(spark, verbatim):
     assert {r.doc_id: r.score for r in found} == {**{k: 1 - 2 * k / 40 for k in range(5, 9)}, **({9: 1.0} if verbatim else {})}
 
 
+def test_leaking_rows_are_dropped_whatever_their_ids(spark):
+    item, clean = invented(300, 40), invented(301, 40)
+    docs = spark.createDataFrame([(None, item), (None, clean), (1, item), (1, clean)], "doc_id long, text string")
+    left = decontaminate.without_leaks(docs, spark.createDataFrame([(0, item)], "item_id long, text string")).collect()
+    assert Counter(map(tuple, left)) == {(None, clean): 1, (1, clean): 1}
+
+
 def test_context_limits(docs, rows):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         encode = token_lengths.encoder(file.read()).encode_ordinary
