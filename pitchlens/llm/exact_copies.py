@@ -1,7 +1,9 @@
-"""Find documents whose texts are equal up to white space, by sorting the texts themselves.
+"""Find documents whose texts are equal up to white space, by sorting them so that equal texts are neighbours.
 
-Sampled splitters range-partition the rows by normalised content, each
-partition is sorted with spilling to disk, and a pass over the sorted rows
+The sort key is the first 24 bytes of the normalised text, then its SHA-256:
+texts with the same beginning are in order of their hash, which keeps long texts
+out of the splitters. Sampled splitters range-partition the rows by this key,
+each partition is sorted with spilling to disk, and a pass over the sorted rows
 compares every text in full with its neighbour. The document id is the last
 part of the sort key, so a group with very many copies spreads over several
 partitions; the pieces of such a group are joined afterwards at the partition
