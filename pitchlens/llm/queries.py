@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlens.llm import (decontaminate, exact_copies, mixture, ngram_join, ngram_model, page_text, quality, shards,
+from pitchlens.llm import (centroids, decontaminate, exact_copies, mixture, ngram_join, ngram_model, page_text, quality, shards,
                            token_lengths)
 from pitchlens.llm.tables import working_table
 
@@ -78,3 +78,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.fit_quality(documents, _table(spark, folder, "labels").where(~held_out))
     return (documents.select("doc_id", held_out.alias("held_out"), quality.quality_score(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of the embeddings, after ten rounds of moving their centroids."""
+    return centroids.cluster_vectors(_table(spark, folder, "embeddings"), seed=3)
