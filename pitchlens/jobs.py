@@ -26,6 +26,7 @@ from pitchlens.sources import records as rec
 from pitchlens.sources import requests as rq
 from pitchlens.sources.sinks import append_new_rows, read_if_exists
 from pitchlens.sources.tables import ACTIVE_SESSIONS, read_table, stream_table
+from pitchlens.streaming import board
 from pitchlens.streaming import loaders as ld
 from pitchlens.streaming import rollups as ru
 from pitchlens.streaming import state as st
@@ -523,3 +524,12 @@ def concurrent_viewers_timeline_stream(spark: SparkSession, tables_dir: str) ->
     schema = ("t timestamp, match_id string, concurrent_viewers bigint, mobile_viewers bigint, "
               "desktop_viewers bigint, tablet_viewers bigint, tv_viewers bigint")
     return found if found is not None else spark.createDataFrame([], schema)
+
+
+def live_match_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score, latest event and audience per match, from a stream of each topic."""
+    ensure_utc(spark)
+    out = run_dir(spark, "live_match_board")
+    topics = [stream_table(spark, tables_dir, "topic_records") for _ in range(2)]
+    board.stream_match_board(*topics, out, f"{out}/_checkpoints/board").awaitTermination()
+    return board.read_match_board(spark, out)
