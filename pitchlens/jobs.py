@@ -8,7 +8,10 @@ arguments.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchlens.operators import conform as cf
 from pitchlens.operators import engagement as e
@@ -18,6 +21,7 @@ from pitchlens.operators import sessions as s
 from pitchlens.operators import retention as ret
 from pitchlens.operators import routing as rt
 from pitchlens.operators import traffic as t
+from pitchlens.operators import upkeep as up
 from pitchlens.operators import validate as v
 from pitchlens.plans import ingest as ing
 from pitchlens.plans import reports
@@ -25,7 +29,8 @@ from pitchlens.session import ensure_utc, run_dir
 from pitchlens.sources import records as rec
 from pitchlens.sources import requests as rq
 from pitchlens.sources.sinks import append_new_rows, read_if_exists
-from pitchlens.sources.tables import ACTIVE_SESSIONS, read_table, stream_table
+from pitchlens.sources.tables import ACTIVE_SESSIONS, SCHEMAS, read_table, stream_table
+from pitchlens.sources.versioned import VersionedTable
 from pitchlens.streaming import board
 from pitchlens.streaming import loaders as ld
 from pitchlens.streaming import rollups as ru
@@ -365,10 +370,39 @@ def ingest_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 RETENTION_AS_OF = "2026-04-05 00:00:00"
 
 
+def _stored_by_day(spark: SparkSession, tables_dir: str, out: str, name: str, files: int = 8) -> VersionedTable:
+    """Store a table by day (API events by month), each partition in several small files, as loads leave it."""
+    time, _, pattern = ret.TTL[name]
+    table = VersionedTable(spark, f"{out}/{name}", SCHEMAS[name], "part")
+    table.append(_read(spark, tables_dir, name).withColumn("part", F.date_format(time, pattern)).repartition(files))
+    return table
+
+
 def apply_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove expired rows from every stored table; rows kept and dropped."""
     out = run_dir(spark, "apply_retention")
-    tables = {name: _read(spark, tables_dir, name) for name in ret.TTL}
-    return ret.apply_retention(tables, RETENTION_AS_OF, out)
+    return reduce(DataFrame.unionByName, [
+        up.expire_rows(_stored_by_day(spark, tables_dir, out, name), name, time, days, RETENTION_AS_OF)
+        for name, (time, days, _) in ret.TTL.items()])
+
+
+SORTED_BY = {"match_events": ["match_id", "timestamp"], "engagement_events": ["match_id", "engagement_type", "timestamp"],
+             "api_events": ["endpoint", "timestamp"]}
+
+
+def compact_event_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the small files of the event tables and drop partitions that have wholly expired."""
+    out = run_dir(spark, "compact_event_tables")
+    return reduce(DataFrame.unionByName, [
+        up.compact_table(_stored_by_day(spark, tables_dir, out, name), name, *ret.TTL[name][:2], RETENTION_AS_OF, sort_by)
+        for name, sort_by in SORTED_BY.items()])
+
+
+def erase_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Erase three viewers from every table that names them, and certify it."""
+    out = run_dir(spark, "erase_viewers")
+    tables = {name: _stored_by_day(spark, tables_dir, out, name) for name in ("engagement_events", "active_sessions", "api_events")}
+    return up.erase_users(tables, ["user-12", "user-24", "user-179"])
 
 
 def track_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:

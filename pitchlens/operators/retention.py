@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlens.functions.times import ts_literal
 
-# Table -> (time column, days to keep, partition column written for the kept rows).
+# Table -> (time column, days to keep, how its partitions are named after that time).
 TTL = {
-    "match_events": ("timestamp", 90, "event_date"),
-    "engagement_events": ("timestamp", 30, "event_date"),
-    "api_events": ("timestamp", 90, "month"),
-    "active_sessions": ("joined_at", 7, "joined_date"),
+    "match_events": ("timestamp", 90, "yyyy-MM-dd"),
+    "engagement_events": ("timestamp", 30, "yyyy-MM-dd"),
+    "api_events": ("timestamp", 90, "yyyy-MM"),
+    "active_sessions": ("joined_at", 7, "yyyy-MM-dd"),
 }
 
 
@@ -23,37 +20,6 @@ def is_expired(ts: str, days: int, as_of: str):
     return F.col(ts) <= ts_literal(as_of) - F.make_dt_interval(F.lit(days))
 
 
-def _partition_value(table: str, ts: str):
-    if TTL[table][2] == "month":
-        return F.date_format(ts, "yyyy-MM")
-    return F.to_date(ts)
-
-
-def retention_report(tables: dict[str, DataFrame], as_of: str) -> DataFrame:
-    """Per table: rows kept and rows dropped at ``as_of`` (repeated rows each count)."""
-    parts = []
-    for name, df in tables.items():
-        ts, days, _ = TTL[name]
-        parts.append(df.agg(F.count_if(~is_expired(ts, days, as_of)).alias("kept"),
-                            F.count_if(is_expired(ts, days, as_of)).alias("dropped"))
-                     .select(F.lit(name).alias("table_name"), "kept", "dropped"))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def apply_retention(tables: dict[str, DataFrame], as_of: str, out_root: str) -> DataFrame:
-    """Rewrite each table with only its kept rows, by day (or month) partitions, and report counts.
-
-    A partition whose rows have all expired is simply not written, so
-    wholly expired days disappear; a boundary day keeps only its live rows.
-    The rollups are not touched.
-    """
-    for name, df in tables.items():
-        ts, days, part = TTL[name]
-        kept = df.where(~is_expired(ts, days, as_of)).withColumn(part, _partition_value(name, ts))
-        kept.sortWithinPartitions(part).write.mode("overwrite").partitionBy(part).parquet(f"{out_root}/{name}")
-    return retention_report(tables, as_of)
-
-
 APPLY_RETENTION_SQL = """
 SELECT 'match_events' AS table_name,
        count_if(timestamp + INTERVAL 90 DAY > TIMESTAMPTZ '2026-04-05 00:00:00+00')::BIGINT AS kept,
