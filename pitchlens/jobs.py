@@ -28,11 +28,13 @@ from pitchlens.plans import reports
 from pitchlens.session import ensure_utc, run_dir
 from pitchlens.sources import records as rec
 from pitchlens.sources import requests as rq
+from pitchlens.sources import topics
 from pitchlens.sources.sinks import append_new_rows, read_if_exists
 from pitchlens.sources.tables import ACTIVE_SESSIONS, SCHEMAS, read_table, stream_table
 from pitchlens.sources.versioned import VersionedTable
 from pitchlens.streaming import board
 from pitchlens.streaming import loaders as ld
+from pitchlens.streaming import reporting
 from pitchlens.streaming import rollups as ru
 from pitchlens.streaming import state as st
 
@@ -564,6 +566,34 @@ def live_match_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score, latest event and audience per match, from a stream of each topic."""
     ensure_utc(spark)
     out = run_dir(spark, "live_match_board")
-    topics = [stream_table(spark, tables_dir, "topic_records") for _ in range(2)]
-    board.stream_match_board(*topics, out, f"{out}/_checkpoints/board").awaitTermination()
+    streams = [stream_table(spark, tables_dir, "topic_records") for _ in range(2)]
+    board.stream_match_board(*streams, out, f"{out}/_checkpoints/board").awaitTermination()
     return board.read_match_board(spark, out)
+
+
+def loader_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcomes and message sizes that the two loaders and the retry routing report while they read the topics."""
+    ensure_utc(spark)
+    out = run_dir(spark, "loader_metrics")
+
+    def records() -> DataFrame:
+        return stream_table(spark, tables_dir, "topic_records")
+
+    metrics = f"{out}/metrics"
+    running = [ld.stream_match_events(records(), f"{out}/match_events", f"{out}/match_rejects", f"{out}/_checkpoints/matches",
+                                      metrics_path=metrics),
+               ld.stream_engagements(records(), f"{out}/engagement_events", f"{out}/engagement_rejects",
+                                     f"{out}/_checkpoints/engagements", metrics_path=metrics),
+               ld.stream_failures(records(), f"{out}/failures", f"{out}/_checkpoints/failures", metrics_path=metrics)]
+    for query in running:
+        query.awaitTermination()
+    return reporting.loader_metrics(spark, metrics).where(~F.col("metric").startswith("insert_"))
+
+
+def replay_tables_to_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored event and engagement as a record of its topic, as read back from there."""
+    out = run_dir(spark, "replay_tables_to_topics")
+    for topic, records in ((rec.MATCH_TOPIC, rec.publish_match_events(_read(spark, tables_dir, "match_events"))),
+                           (rec.ENGAGEMENT_TOPIC, rec.publish_engagements(_read(spark, tables_dir, "engagement_events")))):
+        topics.write_to_topic(records, out, topic)
+    return topics.read_topics(spark, out)

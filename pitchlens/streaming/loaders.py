@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +20,7 @@ from pitchlens.operators import conform as cf
 from pitchlens.operators import routing as rt
 from pitchlens.sources import records as rec
 from pitchlens.sources.sinks import append_new_rows, write_engagements, write_match_events
+from pitchlens.streaming.reporting import report_batch
 
 RECORD_ID = ["topic", "partition", "offset"]
 
@@ -36,6 +37,24 @@ def _rejects(decoded: DataFrame, conformed: DataFrame) -> DataFrame:
     return bad.unionByName(held)
 
 
+def write_rejects(rejects: DataFrame, path: str, batch_id: int) -> None:
+    """Write what a batch rejected to a folder of its own, which a replay of the batch replaces."""
+    query = rejects.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    rejects.write.mode("overwrite").parquet(f"{path}/query={query}/batch_id={batch_id}")
+
+
+def read_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """Every rejected or quarantined record once, however often it was read."""
+    return spark.read.parquet(path).select(*RECORD_ID, "reject_reason").dropDuplicates(RECORD_ID)
+
+
+def _outcomes(good: DataFrame, rejects: DataFrame) -> DataFrame:
+    """What each record of a batch counts for."""
+    label = F.when(F.col("reject_reason") == "quarantined", "quarantined").otherwise("parse_error")
+    every = good.select(*RECORD_ID, F.lit("success").alias("label")).unionByName(rejects.select(*RECORD_ID, label.alias("label")))
+    return every.withColumn("metric", F.lit("events_consumed_total"))
+
+
 def match_event_batch(records: DataFrame, topic: str, cache: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(rows to store, rejected or quarantined records, decoded) of one batch of match-event records.
 
@@ -95,7 +114,7 @@ def store_failures(records: DataFrame, path: str, topic: str = rec.RETRY_TOPIC,
 
 
 def stream_match_events(records: DataFrame, table_path: str, rejects_path: str, checkpoint: str,
-                        topic: str = rec.MATCH_TOPIC, failures_path: str | None = None,
+                        topic: str = rec.MATCH_TOPIC, failures_path: str | None = None, metrics_path: str | None = None,
                         writer: Callable[[DataFrame, str, list[str]], None] = write_match_events,
                         available_now: bool = True, processing_time: str | None = "1 second") -> StreamingQuery:
     """Load match-event records from a stream into the match-event table.
@@ -103,25 +122,30 @@ def stream_match_events(records: DataFrame, table_path: str, rejects_path: str,
     A batch whose write fails is routed, record by record, to retry or
     dead-letter tables under ``failures_path`` (when given) and the stream
     moves on; without ``failures_path`` the failure stops the stream so the
-    batch is replayed after a restart.
+    batch is replayed after a restart. ``metrics_path`` collects the loader's
+    counters (see ``reporting``).
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         good, rejects, decoded = match_event_batch(batch, topic, cache=True)
+        stored = True
         try:
             writer(good, table_path, RECORD_ID)
         except Exception:
-            decoded.unpersist()
+            stored = False
             if failures_path is None:
+                decoded.unpersist()
                 raise
             store_failures(batch, failures_path, topic)
-        append_new_rows(rejects, rejects_path, RECORD_ID)
+        write_rejects(rejects, rejects_path, batch_id)
+        if metrics_path:
+            report_batch(batch, _outcomes(good if stored else good.limit(0), rejects), metrics_path, batch_id, topic, "match_events")
         decoded.unpersist()
 
     return _start(records, handle, checkpoint, available_now, processing_time, topic)
 
 
 def stream_engagements(records: DataFrame, table_path: str, rejects_path: str, checkpoint: str,
-                       topic: str = rec.ENGAGEMENT_TOPIC,
+                       topic: str = rec.ENGAGEMENT_TOPIC, metrics_path: str | None = None,
                        writer: Callable[[DataFrame, str, list[str]], None] = write_engagements,
                        available_now: bool = True, processing_time: str | None = "200 milliseconds") -> StreamingQuery:
     """Load engagement records from a stream into the engagement table.
@@ -133,8 +157,24 @@ def stream_engagements(records: DataFrame, table_path: str, rejects_path: str, c
         good, rejects, decoded = engagement_batch(batch, topic, cache=True)
         try:
             writer(good, table_path, RECORD_ID)
-            append_new_rows(rejects, rejects_path, RECORD_ID)
+            write_rejects(rejects, rejects_path, batch_id)
+            if metrics_path:
+                report_batch(batch, _outcomes(good, rejects), metrics_path, batch_id, topic, "engagement_events")
         finally:
             decoded.unpersist()
 
     return _start(records, handle, checkpoint, available_now, processing_time, topic)
+
+
+def stream_failures(records: DataFrame, failures_path: str, checkpoint: str, metrics_path: str | None = None,
+                    topic: str = rec.RETRY_TOPIC, available_now: bool = True,
+                    processing_time: str | None = "1 second") -> StreamingQuery:
+    """Route the failed records of a topic to the retry and dead-letter tables as they arrive."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        routed = store_failures(batch, failures_path, topic)
+        if metrics_path:
+            metric = F.when(F.col("outcome") == "dead", "dead_letter_events_total").otherwise("retry_events_total")
+            counted = routed.select(F.lit(topic).alias("topic"), "partition", "offset", metric.alias("metric"), F.lit("").alias("label"))
+            report_batch(batch, counted, metrics_path, batch_id, topic)
+
+    return _start(records, handle, checkpoint, available_now, processing_time, topic)

@@ -54,7 +54,7 @@ def test_match_loader_equals_batch_and_survives_restart_and_replay(spark, sf_dir
     want = (cf.conform_match_events(decoded, carry=("ts_imputed",)).where(~F.col("quarantined"))
             .select(*[c for c in ld.MATCH_STORED if c != "event_date"]))
     assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
-    n_rej = spark.read.parquet(rejects).count()
+    n_rej = ld.read_rejects(spark, rejects).count()
     n_all = read_table(spark, sf_dir, "topic_records").where("topic = 'live.match-events'") \
         .select("partition", "offset").distinct().count()
     assert n_rej + got.count() == n_all
