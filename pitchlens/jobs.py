@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchlens.operators import audience as au
 from pitchlens.operators import conform as cf
 from pitchlens.operators import engagement as e
 from pitchlens.operators import match as m
@@ -597,3 +598,21 @@ def replay_tables_to_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
                            (rec.ENGAGEMENT_TOPIC, rec.publish_engagements(_read(spark, tables_dir, "engagement_events")))):
         topics.write_to_topic(records, out, topic)
     return topics.read_topics(spark, out)
+
+
+# --- viewers across matches ---------------------------------------------------
+
+def fan_return_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.fan_return_cohorts(_read(spark, tables_dir, "engagement_events"))
+
+
+def match_highlights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.match_highlights(*(_read(spark, tables_dir, name) for name in ("match_events", "engagement_events", "roster")))
+
+
+def prediction_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.prediction_leaderboard(_read(spark, tables_dir, "match_events"), _read(spark, tables_dir, "engagement_events"))
+
+
+def viewer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.viewer_segments(_read(spark, tables_dir, "engagement_events"))
