@@ -125,7 +125,7 @@ def stream_sustained_alerts(stream: DataFrame, root: str, checkpoint: str, avail
     Samples are kept per batch. A sample can only change the conditions of
     grid minutes from its own minute to five minutes (the longest trailing
     window) after it, so each batch recomputes the per-minute conditions of
-    just that span (reading the samples of the span and the five minutes
+    just that span, and of the minutes since the newest sample before it (reading the samples of the span and the five minutes
     before it), replaces those minutes in the stored condition table, and
     republishes the episodes from the condition table, a few rows per minute.
     A late sample therefore still changes the minutes it belongs to, and
@@ -139,10 +139,12 @@ def stream_sustained_alerts(stream: DataFrame, root: str, checkpoint: str, avail
         if (done is not None and done >= batch_id) or batch.isEmpty():
             return
         batch.write.mode("overwrite").parquet(f"{root}/samples/batch_id={batch_id}")
-        samples = (spark.read.schema(METRIC_SAMPLES + ", batch_id long").parquet(f"{root}/samples")
-                   .where(F.col("batch_id") <= batch_id).drop("batch_id"))
+        known = spark.read.schema(METRIC_SAMPLES + ", batch_id long").parquet(f"{root}/samples").where(F.col("batch_id") <= batch_id)
+        samples = known.drop("batch_id")
         arrived = spark.read.schema(METRIC_SAMPLES).parquet(f"{root}/samples/batch_id={batch_id}")
-        lo = F.date_trunc("minute", arrived.select(F.min("ts")).scalar())
+        # Minutes after the newest sample were not computed yet, though their windows may hold earlier samples.
+        newest = known.where(F.col("batch_id") < batch_id).select(F.max("ts")).scalar()
+        lo = F.date_trunc("minute", F.least(arrived.select(F.min("ts")).scalar(), newest))
         hi = arrived.select(F.max("ts")).scalar() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(back))
         nearby = samples.where((F.col("ts") > lo - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(2 * back)))
                                & (F.col("ts") <= hi))

@@ -10,7 +10,8 @@ import pytest
 
 from pitchlens import jobs
 from pitchlens.operators import metrics as mx
-from pitchlens.sources.tables import read_table
+from pitchlens.sources.tables import read_table, stream_folder
+from pitchlens.streaming import state
 from tests import brute_metrics as bm
 
 AS_OF = dt.datetime(2026, 3, 14, 21, 30)
@@ -134,3 +135,62 @@ def test_sustained_alerts_islands(spark):
     assert got == [("high_error_rate", base, base + dt.timedelta(minutes=5), base + dt.timedelta(minutes=5)),
                    ("produce_errors", base + dt.timedelta(minutes=7), base + dt.timedelta(minutes=8),
                     base + dt.timedelta(minutes=8))]
+
+
+def _made_up_samples():
+    """Scrapes every 15 s whose errors, latency and producer errors rise and fall, with a pause of 27 minutes."""
+    start, rows = dt.datetime(2026, 3, 14, 20, 0), []
+    values: dict = defaultdict(float)
+    for scrape in range(4 * 90):
+        minute = scrape / 4
+        values["http_requests_total", ("status", "200")] += 99
+        values["http_requests_total", ("status", "500")] += 0.9 if minute < 8 else 1.1 if minute < 25 else 0
+        slow = 6 if 10 < minute < 20 else 4
+        values["http_request_duration_seconds_bucket", ("le", "0.5")] += 100 - slow
+        values["http_request_duration_seconds_bucket", ("le", "1")] += 100
+        values["http_request_duration_seconds_bucket", ("le", "+Inf")] += 100
+        values["producer_errors_total", ("topic", "t")] += 50 < minute < 51 or 60 < minute < 64
+        if not 23 < minute < 50:
+            at = start + dt.timedelta(seconds=15 * scrape)
+            rows += [(metric, dict([label]), at, value) for (metric, label), value in values.items()]
+    return rows
+
+
+def _episodes(rows):
+    """Alert episodes from the thresholds, minute by minute."""
+    samples = [dict(zip(("metric", "labels", "ts", "value"), r)) for r in rows]
+    errors: dict = defaultdict(lambda: [0.0, 0.0])
+    for t, _, labels, increase in bm.increases(samples, ["http_requests_total"], W5):
+        errors[t][0] += increase if labels["status"][0] == "5" else 0
+        errors[t][1] += increase
+    produced = defaultdict(float)
+    for t, *_, increase in bm.increases(samples, ["producer_errors_total"], bm.MIN):
+        produced[t] += increase
+    slow = bm.histogram_quantile(samples, "http_request_duration_seconds_bucket", 0.95, [], W5)
+    held = {"high_error_rate": (5, {t for t, (bad, every) in errors.items() if every and 100 * bad / every > 1}),
+            "high_latency": (5, {t for (t,), value in slow.items() if value is not None and value > 0.5}),
+            "produce_errors": (1, {t for t, increase in produced.items() if increase > 0})}
+    found = []
+    for alert, (hold, minutes) in held.items():
+        for t in sorted(minutes):
+            if t - bm.MIN not in minutes:
+                end = t
+                while end + bm.MIN in minutes:
+                    end += bm.MIN
+                if end - t >= hold * bm.MIN:
+                    found.append((alert, t, t + hold * bm.MIN, end))
+    return sorted(found)
+
+
+def test_alerts_meet_their_thresholds_also_streamed_with_a_pause(spark, scratch_dir):
+    rows = _made_up_samples()
+    want = _episodes(rows)
+    assert {alert for alert, *_ in want} == {"high_error_rate", "high_latency", "produce_errors"}
+    samples = spark.createDataFrame(rows, "metric string, labels map<string,string>, ts timestamp, value double")
+    assert sorted(map(tuple, mx.sustained_alerts(samples).collect())) == want
+    pause = "ts < timestamp'2026-03-14 20:30:00'"
+    for part in (samples.where(pause), samples.where(f"NOT {pause}")):
+        part.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/samples")
+        stream = stream_folder(spark, f"{scratch_dir}/samples", "metric_samples")
+        state.stream_sustained_alerts(stream, f"{scratch_dir}/alerts", f"{scratch_dir}/checkpoint").awaitTermination()
+    assert sorted(map(tuple, state.read_alerts(spark, f"{scratch_dir}/alerts").collect())) == want
