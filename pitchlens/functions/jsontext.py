@@ -33,6 +33,11 @@ def parse_object(text: Column) -> Column:
     return F.when(F.coalesce(ok, F.lit(False)), first)
 
 
+def null_as_empty(text: Column) -> Column:
+    """The text, or ``{}`` where it is just ``null``: a document without any field."""
+    return F.when(text.rlike(r"\A[ \t\r\n]*null[ \t\r\n]*\z"), F.lit("{}")).otherwise(text)
+
+
 def field(obj: Column, name: str) -> Column:
     """The VARIANT value of a top-level field (SQL null when absent)."""
     return F.try_variant_get(obj, f"$.{name}", "variant")

@@ -290,8 +290,7 @@ def validate_engagements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    exploded = rq.explode_batches_with_time(_read(spark, tables_dir, "request_bodies"))
-    return v.ingest_receipts(exploded, v.validate_engagements(exploded))
+    return v.ingest_receipts(rq.explode_batches_with_time(_read(spark, tables_dir, "request_bodies")))
 
 
 # --- bus records ------------------------------------------------------------

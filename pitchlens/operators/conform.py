@@ -18,11 +18,15 @@ def _in_byte(col: Column) -> Column:
 
 
 def metadata_minute(metadata: Column) -> Column:
-    """``metadata.minute`` when it is a JSON integer, else 0 (the client's match clock); -1 for one beyond 64 bits."""
+    """``metadata.minute`` when it is a JSON integer, else 0 (the client's match clock); -1 for one beyond 64 bits.
+
+    A number too large for a decimal arrives as a double, whatever way it was written.
+    """
     minute = J.field(F.try_parse_json(metadata), "minute")
-    return F.when(J.json_type(minute).isin("BIGINT", "INT", "SMALLINT", "TINYINT"),
-                  F.try_variant_get(minute, "$", "bigint")).when(
-        J.json_type(minute).rlike(r"^DECIMAL\((19|[23]\d),0\)$"), F.lit(-1).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+    kind = J.json_type(minute)
+    huge = kind.rlike(r"^DECIMAL\((19|[23]\d),0\)$") | ((kind == "DOUBLE") & (F.abs(F.try_variant_get(minute, "$", "double")) >= 1e38))
+    return (F.when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(minute, "$", "bigint"))
+            .when(huge, F.lit(-1).cast("bigint")).otherwise(F.lit(0).cast("bigint")))
 
 
 def conform_match_events(decoded: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:

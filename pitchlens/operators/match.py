@@ -111,8 +111,8 @@ FROM s
 def match_metrics(me: DataFrame, api: DataFrame | None = None, last_n: int = 10000) -> DataFrame:
     """The match report: totals, events by type as a map, the peak minute and ingest latency.
 
-    One scan of ``match_events`` feeds a pre-aggregate on (match, minute,
-    type); totals, the type map and the peak all derive from it. The latency
+    Events are counted per (match, minute, type); totals, the type map and the
+    peak all derive from these few counts, whose shuffle they share. The latency
     struct is global (the same in every row) and enters as a scalar subquery.
     """
     pre = (me.groupBy("match_id", F.date_trunc("minute", "timestamp").alias("minute"), "event_type")

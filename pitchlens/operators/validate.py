@@ -102,17 +102,16 @@ def validate_engagements(items: DataFrame, now: Column | None = None) -> DataFra
         F.when(valid, parsed_ts.isNull()).alias("ts_imputed"))
 
 
-def ingest_receipts(exploded: DataFrame, validated: DataFrame) -> DataFrame:
+def ingest_receipts(items: DataFrame) -> DataFrame:
     """Per engagement request: status and accepted/rejected item counts.
 
-    A batch-level error gives that error with 0 and 0. Otherwise the status
+    ``items`` are the exploded batches, which are decoded and checked in one
+    pass. A batch-level error gives that error with 0 and 0. Otherwise the status
     is ``accepted`` even when every item failed.
     """
-    batches = exploded.groupBy("request_id").agg(F.max("batch_error").alias("batch_error"))
-    counts = validated.groupBy("request_id").agg(
-        F.count_if(F.col("error_field").isNull()).alias("accepted"),
-        F.count_if(F.col("error_field").isNotNull()).alias("rejected"))
-    return (batches.join(counts, "request_id", "left")
-            .select("request_id", F.coalesce("batch_error", F.lit("accepted")).alias("status"),
-                    F.coalesce("accepted", F.lit(0)).cast("bigint").alias("accepted"),
-                    F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected")))
+    sent = F.col("batch_error").isNull()
+    judged = settle(items.withColumn("_failed", first_failure(engagement_rules()).isNotNull())
+                    .select("request_id", "batch_error", "_failed"))
+    return judged.groupBy("request_id").agg(
+        F.coalesce(F.max("batch_error"), F.lit("accepted")).alias("status"),
+        F.count_if(sent & ~F.col("_failed")).alias("accepted"), F.count_if(sent & F.col("_failed")).alias("rejected"))

@@ -72,7 +72,7 @@ def ingest_engagement_requests(bodies: DataFrame, out_dir: str) -> DataFrame:
     quarantine failing ones and write per-request receipts (returned as stored)."""
     exploded = rq.explode_batches_with_time(bodies)
     validated = v.validate_engagements(exploded)
-    receipts = v.ingest_receipts(exploded, validated)
+    receipts = v.ingest_receipts(exploded)
     append_new_rows(accepted_engagement_records(validated), f"{out_dir}/records", ["request_id", "position"])
     rejects = validated.where(F.col("error_field").isNotNull()).select(
         "request_id", "position", "error_field", "error_message")

@@ -48,7 +48,7 @@ def distinct_records(records: DataFrame, topic: str) -> DataFrame:
 def _document(value: Column) -> Column:
     """The record value as one JSON object; the text ``null`` counts as ``{}``, invalid UTF-8 as no text."""
     text = F.try_validate_utf8(value.cast("string"))
-    return J.parse_object(F.when(text.rlike(r"\A\s*null\s*\z"), F.lit("{}")).otherwise(text))
+    return J.parse_object(J.null_as_empty(text))
 
 
 def _reason(rules: list[tuple[Column, str]]) -> Column:

@@ -83,7 +83,7 @@ def engagement_item_columns(item: Column) -> list[Column]:
 def explode_batches_with_time(bodies: DataFrame) -> DataFrame:
     """As ``explode_engagement_batches``, keeping each request's ``received_at``."""
     req = spread(bodies.where(F.col("route") == ENGAGEMENT_ROUTE)).select(
-        "request_id", "received_at", J.parse_object(F.col("body")).alias("_o"))
+        "request_id", "received_at", J.parse_object(J.null_as_empty(F.col("body"))).alias("_o"))
     events = J.field(F.col("_o"), "events")
     etype = J.json_type(events)
     items = F.try_variant_get(F.col("_o"), "$.events", "array<variant>")
@@ -106,6 +106,6 @@ def explode_engagement_batches(bodies: DataFrame) -> DataFrame:
 
     A bad body, a non-array ``events`` or any wrongly typed item field
     rejects the whole batch; a missing, null or empty list is ``no events
-    provided``. Items get 0-based positions.
+    provided``, and so is a body that is just ``null``. Items get 0-based positions.
     """
     return explode_batches_with_time(bodies).drop("received_at")

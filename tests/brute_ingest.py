@@ -66,7 +66,7 @@ def parse_match(body):
 
 
 def explode(body):
-    obj = load_object(body)
+    obj = {} if body.strip(" \t\r\n") == "null" else load_object(body)
     if obj is None:
         return [("invalid JSON body", None, None)]
     events = obj.get("events")

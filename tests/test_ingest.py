@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
+import uuid
+from itertools import combinations
 
 import pytest
 
@@ -92,65 +95,49 @@ def test_validators_match_python(spark, data_dir, folder):
             assert r.event_time == received[r.request_id].replace(microsecond=received[r.request_id].microsecond // 1000 * 1000)
 
 
-# Request bodies below are made up for the tests, including the deliberately broken ones.
-def _match_body(**over):
-    doc = {"eventId": "7c1f6a52-90be-4d3a-8e47-1b2d5f0c9a36", "matchId": "match-000431", "eventType": "goal",
-           "timestamp": "2026-03-07T22:45:40Z", "teamId": 1, "playerId": "player_1_9",
-           "metadata": {"minute": 52, "on_target": True}}
-    doc.update(over)
-    return json.dumps({k: x for k, x in doc.items() if x is not ...})
-
-
-MATCH_VECTORS = [
-    (_match_body(), None),
-    (_match_body(eventId="7C1F6A52-90BE-4D3A-8E47-1B2D5F0C9A36"), None),
-    (_match_body(eventId="7c1f6a5290be4d3a8e471b2d5f0c9a36"), None),
-    (_match_body(eventId="{7c1f6a52-90be-4d3a-8e47-1b2d5f0c9a36}"), None),
-    (_match_body(eventId="urn:uuid:7c1f6a52-90be-4d3a-8e47-1b2d5f0c9a36"), None),
-    (_match_body(eventId="ffffffff-0000-1111-2222-333333333333"), None),
-    (_match_body(eventId=""), "eventId"),
-    (_match_body(eventId="7c1f6a52-90be"), "eventId"),
-    (_match_body(eventId="07c1f6a52-90be-4d3a-8e47-1b2d5f0c9a36"), "eventId"),
-    (_match_body(eventId="7c1f6a52-90be-4d3a-8e47-1b2d5f0c9a3z"), "eventId"),
-    (_match_body(eventId="7c1f6a52_90be_4d3a_8e47_1b2d5f0c9a36"), "eventId"),
-    (_match_body(matchId="   "), None),
-    (_match_body(matchId="x" * 1200), None),
-    (_match_body(matchId=""), "matchId"),
-    (_match_body(eventType="PASS"), "eventType"),
-    (_match_body(eventType="gol"), "eventType"),
-    (_match_body(timestamp="2026-03-08T02:15:40+03:30"), None),
-    (_match_body(timestamp="2026-03-07T16:45:40-06:00"), None),
-    (_match_body(timestamp="2026-03-07T22:45:40.987654321Z"), None),
-    (_match_body(timestamp="2026-03-08T21:45:40+23:00"), None),
-    (_match_body(timestamp="2026-03-07T22:45:40+25:00"), "timestamp"),
-    (_match_body(timestamp="2026-03-07"), "timestamp"),
-    (_match_body(timestamp="22:45"), "timestamp"),
-    (_match_body(timestamp="1772923540"), "timestamp"),
-    (_match_body(timestamp="2026-03-07 22:45:40Z"), "timestamp"),
-    (_match_body(timestamp="2026-00-07T22:45:40Z"), "timestamp"),
-    (_match_body(timestamp="2026-02-30T22:45:40Z"), "timestamp"),
-    (_match_body(teamId=2), None),
-    (_match_body(teamId=0), "teamId"),
-    (_match_body(teamId=3), "teamId"),
-    (_match_body(teamId=-1), "teamId"),
-    (_match_body(teamId=250), "teamId"),
-    (_match_body(eventId="bad", matchId="", teamId=7), "eventId"),
-    (_match_body(playerId=""), None),
-]
-
-
-def test_match_validation_vectors(spark):
-    rows = [(i, dt.datetime(2026, 3, 14, 20, 0), "/api/events", body) for i, (body, _) in enumerate(MATCH_VECTORS)]
+# What follows is made up for the tests: a sound document per seed, and for each rule the ways to break only that one.
+def sound_event(seed: int) -> dict:
+    draw = random.Random(seed)
+    digits = str(uuid.UUID(int=draw.getrandbits(128)))
+    written = draw.choice([digits, digits.replace("-", ""), f"{{{digits}}}", f"urn:uuid:{digits}"])
+    at = dt.datetime(2026, 1, 1) + dt.timedelta(seconds=draw.randrange(10**7))
+    zone = draw.choice(["Z", f"{draw.choice('+-')}{draw.randrange(24):02}:{draw.randrange(60):02}"])
+    fraction = draw.choice(["", f".{draw.randrange(1000)}", f".{draw.randrange(10**9):09}"])
+    return {"eventId": draw.choice([str.upper, str.lower])(written).replace("URN:UUID", "urn:uuid"), "matchId": draw.choice([" ", "m" * 2000, "match-7"]),
+            "eventType": draw.choice(sorted(MATCH_EVENT_TYPES)), "timestamp": f"{at:%Y-%m-%dT%H:%M:%S}{fraction}{zone}",
+            "teamId": draw.choice([1, 2])}
+
+
+def broken_values(sound: dict) -> dict[str, list]:
+    """Per field, in the order of the rules, values that its rule refuses."""
+    plain = bi.canon_uuid(sound["eventId"])
+    first_cut = plain.index("-")
+    time = sound["timestamp"]
+    out_of_range = [("year", time[5:]), ("month", time[:5] + "13" + time[7:]), ("day", time[:8] + "32" + time[10:]),
+                    ("hour", time[:11] + "24" + time[13:]), ("minute", time[:14] + "60" + time[16:]), ("second", time[:17] + "61" + time[19:])]
+    return {"eventId": ["", plain[:-1], plain + "0", "g" + plain[1:], plain.replace("-", "", 1), f"({plain})",
+                        plain[:first_cut - 1] + "-" + plain[first_cut - 1] + plain[first_cut + 1:]],
+            "matchId": ["", None],
+            "eventType": ["", sound["eventType"].upper(), sound["eventType"] + " ", "unheard_of"],
+            "timestamp": ["", time[:10], time[:19], time.replace("T", " "), *(value for _, value in out_of_range)],
+            "teamId": [0, 3, -1, 2**40, None]}
+
+
+def test_each_broken_rule_is_named_and_the_first_wins(spark):
+    cases = []
+    for seed in range(12):
+        sound = sound_event(seed)
+        cases.append((sound, None))
+        broken = broken_values(sound)
+        cases += [({**sound, field: value}, field) for field, values in broken.items() for value in values]
+        cases += [({**sound, first: broken[first][0], later: broken[later][0]}, first) for first, later in combinations(broken, 2)]
+    rows = [(i, dt.datetime(2026, 3, 14, 20, 0), "/api/events", json.dumps(document)) for i, (document, _) in enumerate(cases)]
     bodies = spark.createDataFrame(rows, "request_id bigint, received_at timestamp, route string, body string")
     got = {r.request_id: r for r in v.validate_match_events(rq.parse_match_requests(bodies)).collect()}
-    for i, (_, field) in enumerate(MATCH_VECTORS):
-        assert got[i].error_field == field, (i, MATCH_VECTORS[i][0][:80])
-    ok = got[0]
-    assert ok.event_uuid == "7c1f6a52-90be-4d3a-8e47-1b2d5f0c9a36"
-    assert got[4].event_uuid == "7c1f6a52-90be-4d3a-8e47-1b2d5f0c9a36"
-    assert got[16].event_time == dt.datetime(2026, 3, 7, 22, 45, 40)
-    assert got[18].event_time == dt.datetime(2026, 3, 7, 22, 45, 40, 987000)
-    assert got[19].event_time == dt.datetime(2026, 3, 7, 22, 45, 40)
+    for i, (document, field) in enumerate(cases):
+        assert got[i].error_field == field, document
+        if field is None:
+            assert (got[i].event_uuid, got[i].event_time) == (bi.canon_uuid(document["eventId"]), bi.parse_rfc3339(document["timestamp"]))
 
 
 # Deliberately malformed bodies, made up for the test.
@@ -191,17 +178,18 @@ def test_engagement_batches_and_receipts(spark):
         _batch([_item(device_type="MOBILE", related_game_event_id="", timestamp="yesterday"),
                 _item(related_game_event_id="not-a-uuid"), _item(game_minute=121), _item(game_minute=-1),
                 _item(engagement_type="REACTION"), _item(session_id=""), _item(game_minute=120)]),
+        " null\n",                                                    # no events provided
     ]
     rows = [(i, received, "/api/engagements", b) for i, b in enumerate(bodies_list)]
     bodies = spark.createDataFrame(rows, "request_id bigint, received_at timestamp, route string, body string")
     exploded = rq.explode_batches_with_time(bodies)
     validated = v.validate_engagements(exploded)
-    receipts = {r.request_id: (r.status, r.accepted, r.rejected) for r in v.ingest_receipts(exploded, validated).collect()}
+    receipts = {r.request_id: (r.status, r.accepted, r.rejected) for r in v.ingest_receipts(exploded).collect()}
     assert receipts == {0: ("accepted", 1, 1), 1: ("accepted", 0, 2), 2: ("no events provided", 0, 0),
                         3: ("no events provided", 0, 0), 4: ("no events provided", 0, 0),
                         5: ("invalid JSON body", 0, 0), 6: ("invalid JSON body", 0, 0),
                         7: ("invalid JSON body", 0, 0), 8: ("invalid JSON body", 0, 0),
-                        9: ("accepted", 2, 5)}
+                        9: ("accepted", 2, 5), 10: ("no events provided", 0, 0)}
     items = {r.position: r for r in validated.where("request_id = 9").collect()}
     assert [items[i].error_field for i in range(7)] == [None, "related_game_event_id", "game_minute", "game_minute",
                                                        "engagement_type", "session_id", None]

@@ -56,16 +56,21 @@ def test_interval_join_worked_case(spark):
     assert got == {("goal", 10): (4, 3), ("foul", 50): (0, 0)}
 
 
-def test_match_metrics_one_row_per_match(spark, sf_dir):
-    out = jobs.match_metrics(spark, sf_dir)
-    totals = {r.match_id: r.total_events for r in jobs.match_totals(spark, sf_dir).collect()}
-    rows = out.collect()
-    assert {r.match_id: r.total_events for r in rows} == totals
-    for r in rows:
-        assert sum(r.events_by_type.values()) == r.total_events
-        assert r.peak.event_count >= 1
-    lat = jobs.response_time_percentiles(spark, sf_dir).collect()[0]
-    assert {(r.latency.p50, r.latency.p95, r.latency.p99) for r in rows} == {(lat.p50, lat.p95, lat.p99)}
+MATCH_METRICS = """
+SELECT match_id, count(*), count_if(event_type = 'goal'), count_if(event_type = 'yellow_card'), count_if(event_type = 'red_card'),
+       min(timestamp), max(timestamp), histogram(event_type),
+       (SELECT row(minute, n) FROM (SELECT date_trunc('minute', timestamp) AS minute, count(*) AS n FROM match_events i
+                                    WHERE i.match_id = o.match_id GROUP BY 1) ORDER BY n DESC, minute LIMIT 1),
+       (SELECT row(round(quantile_cont(ms, 0.5), 2), round(quantile_cont(ms, 0.95), 2), round(quantile_cont(ms, 0.99), 2))
+        FROM (SELECT response_time_ms::DOUBLE AS ms FROM api_events
+              WHERE endpoint = '/api/events' AND method = 'POST' AND status_code = 202
+              ORDER BY timestamp DESC, event_id DESC LIMIT 10000))
+FROM match_events o GROUP BY match_id"""
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_every_column_of_match_metrics(spark, data_dir, folder):
+    assert_same(jobs.match_metrics(spark, f"{data_dir}/{folder}"), duck(f"{data_dir}/{folder}"), MATCH_METRICS)
 
 
 def test_percentile_vectors(spark):

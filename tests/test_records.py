@@ -158,7 +158,8 @@ def test_conform_quarantines_out_of_range(spark):
     base = {"eventId": "7c1f6a52-90be-4d3a-8e47-1b2d5f0c9a36", "matchId": "m", "eventType": "goal",
             "timestamp": "2026-03-14T20:00:00Z"}
     docs = [dict(base, teamId=1, metadata={"minute": 45}), dict(base, teamId=300), dict(base, teamId=1, metadata={"minute": 256}),
-            dict(base, teamId=1, metadata={"minute": "45"}), dict(base, teamId=0, metadata={})]
+            dict(base, teamId=1, metadata={"minute": "45"}), dict(base, teamId=0, metadata={}),
+            *(dict(base, teamId=1, metadata={"minute": int("5" * digits)}) for digits in (12, 25, 45))]
     rows = [("live.match-events", 0, i, b"m", json.dumps(d).encode(), [], dt.datetime(2026, 3, 14, 20, 1))
             for i, d in enumerate(docs)]
     out = {r.offset: (r.team_id, r.game_minute, r.metadata, r.quarantined)
@@ -168,6 +169,7 @@ def test_conform_quarantines_out_of_range(spark):
     assert out[2][3] is True
     assert out[3] == (1, 0, '{"minute":"45"}', False)
     assert out[4] == (0, 0, "{}", False)
+    assert all(out[n][3] is True for n in (5, 6, 7))
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
