@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlens.llm.tables import few_texts_at_once, join_frequent, small_side, working_table
+from pitchlens.llm.tables import few_texts_at_once, join_frequent, small_side, temporary_table, working_table
 from pitchlens.llm.words import WordHashes, all_ngrams, shingle_set, small_batches, split_words
 
 #: A group's id is a hash of its prefix with the size of its sets, up to ``MOST``, in the lowest bits.
@@ -68,11 +68,10 @@ def repeated_shingles(n: int, chunk: int = 1 << 21) -> Callable:
     return task
 
 
-def describe_sets(n: int, percent: int, common: np.ndarray, rank: np.ndarray) -> Callable:
+def describe_sets(n: int, percent: int, seen: np.ndarray) -> Callable:
     """A task that names each text's set and group, and gives the group's prefix with its first member.
 
-    ``common`` are frequent shingles in ascending order and ``rank`` their
-    places in the order of rising frequency; all others come before them.
+    ``seen`` tells how often the shingles of each hash slot repeat; rarer ones come first in the order.
     """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,11 +80,8 @@ def describe_sets(n: int, percent: int, common: np.ndarray, rank: np.ndarray) ->
             sizes, names, groups, prefixes = [], [], [], []
             for text in batch.column("text").to_pylist():
                 shingles = shingle_set(hashes.of(split_words(text)), n)
-                prefix = shingles
-                if len(shingles):
-                    at = np.minimum(np.searchsorted(common, shingles), max(len(common) - 1, 0))
-                    place = np.where(common[at] == shingles, rank[at], 0) if len(common) else np.zeros(len(shingles))
-                    prefix = shingles[np.argsort(place, kind="stable")][:prefix_size(len(shingles), percent)]
+                order = np.argsort(seen[shingles & np.uint64(len(seen) - 1)], kind="stable")
+                prefix = shingles[order][:prefix_size(len(shingles), percent)]
                 digest = int.from_bytes(blake2b(prefix.tobytes(), digest_size=5).digest(), "little") - (1 << 39)
                 group = (digest << SIZE_BITS) | min(len(shingles), MOST)
                 sizes.append(len(shingles))
@@ -103,22 +99,25 @@ def describe_sets(n: int, percent: int, common: np.ndarray, rank: np.ndarray) ->
     return task
 
 
-def load_sets(n: int) -> Callable:
-    """A task that returns the shingles of its texts whose set has the expected name, and their last 16 bits."""
+def load_sets(n: int, sketch: bool) -> Callable:
+    """A task that returns the sets of its texts whose set has the expected name.
+
+    A set is its shingles, or for a ``sketch`` their last 16 bits.
+    """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in small_batches(batches):
-            names, sets, sketches = [], [], []
+            names, sizes, sets = [], [], []
             for text, wanted in zip(batch.column("text").to_pylist(), batch.column("set_id").to_pylist()):
                 shingles = shingle_set(hashes.of(split_words(text)), n)
                 if set_digest(shingles) == wanted:
                     names.append(wanted)
-                    sets.append(shingles.view(np.int64))
-                    sketches.append(np.unique(shingles.astype(np.uint16)).view(np.int16))
+                    sizes.append(len(shingles))
+                    sets.append(np.unique(shingles.astype(np.uint16)).view(np.int16) if sketch else shingles.view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(names, pa.binary()), pa.array(sets, pa.list_(pa.int64())),
-                 pa.array(sketches, pa.list_(pa.int16()))], ["set_id", "shingles", "sketch"])
+                [pa.array(names, pa.binary()), pa.array(sizes, pa.int32()), pa.array(sets, pa.list_(pa.int16() if sketch else pa.int64()))],
+                ["set_id", "size", "items"])
 
     return task
 
@@ -238,37 +237,32 @@ def next_pairs(lists: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def verify(pairs: DataFrame, distinct: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """The pairs whose sets are similar enough. Only the texts that occur in pairs are read into sets again.
+    """The pairs whose sets are similar enough.
 
     Sketches, a quarter of the sets' size, rule out most pairs first: common
     shingles have common sketch values, so two sets can share no more than those
-    and the shingles that lost their own value.
+    and the shingles that lost their own value. Only the texts of the pairs that are
+    left are read into whole sets.
     """
-    members = working_table(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-                            .join(distinct, "set_id").select("set_id", F.col("smallest").alias("id")), "ngram-members")
-    known = working_table(texts.join(small_side(members), F.col("doc_id").eqNullSafe(F.col("id")))
-                          .select("text", "set_id")
-                          .mapInArrow(load_sets(n), "set_id binary, shingles array<long>, sketch array<short>"), "ngram-known")
-
-    def with_both(some: DataFrame, *columns: Column) -> DataFrame:
-        for side in ("a", "b"):
-            some = some.join(known.select(F.col("set_id").alias(side), F.struct(*columns).alias(f"of_{side}")), side)
-        return some
-
-    def similar(both: Column, size_a: Column, size_b: Column) -> Column:
-        return both * (100 + percent) >= percent * (size_a + size_b)
-
-    sketched = with_both(pairs, F.col("sketch"), F.size("shingles").alias("size"))
-    lost = F.least(*[F.col(f"of_{side}.size") - F.size(f"of_{side}.sketch") for side in ("a", "b")])
-    possible = working_table(sketched.where(similar(
-        F.size(F.array_intersect("of_a.sketch", "of_b.sketch")) + lost, F.col("of_a.size"), F.col("of_b.size")))
-        .select("a", "b"), "ngram-pairs")
-    return with_both(possible, F.col("shingles")).where(similar(
-        F.size(F.array_intersect("of_a.shingles", "of_b.shingles")),
-        F.size("of_a.shingles"), F.size("of_b.shingles"))).select("a", "b")
-
-
-def link_similar(documents: DataFrame, n: int = 5, percent: int = 75, common_shingles: int = 1 << 18) -> DataFrame:
+
+    def compare(some: DataFrame, sketch: bool) -> DataFrame:
+        members = working_table(some.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+                                .join(distinct.select("set_id", F.col("smallest").alias("id")), "set_id"), "ngram-members")
+        sets = (texts.join(small_side(members), F.col("doc_id").eqNullSafe(F.col("id"))).select("text", "set_id")
+                .mapInArrow(load_sets(n, sketch), f"set_id binary, size int, items array<{'short' if sketch else 'long'}>"))
+        with temporary_table(sets, "ngram-known") as known:
+            both = some
+            for side in ("a", "b"):
+                both = both.join(known.select(F.col("set_id").alias(side), F.struct("size", "items").alias(f"of_{side}")), side)
+            lost = F.least(*[F.col(f"of_{side}.size") - F.size(f"of_{side}.items") for side in ("a", "b")])
+            common = F.size(F.array_intersect("of_a.items", "of_b.items")) + lost
+            enough = common * (100 + percent) >= percent * (F.col("of_a.size") + F.col("of_b.size"))
+            return working_table(both.where(enough).select("a", "b"), "ngram-links")
+
+    return compare(compare(pairs, sketch=True), sketch=False)
+
+
+def link_similar(documents: DataFrame, n: int = 5, percent: int = 75, slots: int = 1 << 22) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
     Needs ``doc_id`` and ``text``; other columns are ignored. A document's set
@@ -279,18 +273,17 @@ def link_similar(documents: DataFrame, n: int = 5, percent: int = 75, common_shi
     stay alone. Rows with a null id take part; a component of null ids only has
     a null id.
 
-    ``common_shingles`` bounds how many frequent shingles are sorted behind the
-    others. It changes how many comparisons are made, not the result.
+    All shingles that repeat are ordered by how often they do, counted in
+    ``slots`` (a power of two) by hash. Where slots are shared, more comparisons are made; the result is the same.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     with few_texts_at_once(documents.sparkSession):
+        slot = F.col("shingle").bitwiseAND(F.lit(slots - 1)).cast("int").alias("slot")
         counts = (texts.select("text").mapInArrow(repeated_shingles(n), "shingle long, seen long")
-                  .groupBy("shingle").agg(F.sum("seen").alias("seen"))
-                  .orderBy(F.desc("seen"), "shingle").limit(common_shingles).toArrow())
-    common = counts.column("shingle").to_numpy().view(np.uint64)
-    order = np.argsort(common)
-    rank = (len(common) - np.arange(len(common)))[order]
-    sets = working_table(texts.mapInArrow(describe_sets(n, percent, common[order], rank), SETS), "ngram-sets")
+                  .groupBy(slot).agg(F.least(F.sum("seen"), F.lit(2**31 - 1)).cast("int").alias("seen")).toArrow())
+    seen = np.zeros(slots, np.int32)
+    seen[counts.column("slot").to_numpy()] = counts.column("seen").to_numpy()
+    sets = working_table(texts.mapInArrow(describe_sets(n, percent, seen), SETS), "ngram-sets")
 
     distinct = working_table(sets.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("smallest"), F.count("*").alias("copies"),
@@ -298,7 +291,7 @@ def link_similar(documents: DataFrame, n: int = 5, percent: int = 75, common_shi
     pairs, lists = expand_groups(working_table(match_groups(sets, percent), "ngram-matches"), distinct)
     components, width = None, 2
     while True:
-        links = working_table(verify(working_table(pairs, "ngram-pairs"), distinct, texts, n, percent), "ngram-links")
+        links = verify(working_table(pairs, "ngram-pairs"), distinct, texts, n, percent)
         if links.limit(1).count():
             if components is not None:
                 links = links.unionByName(components.select(F.col("node").alias("a"), F.col("component").alias("b")))

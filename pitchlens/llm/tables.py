@@ -37,6 +37,18 @@ def working_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_table(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """A working table for the jobs inside; its files are replaced by an empty one afterwards."""
+    path = run_dir(df.sparkSession, name)
+    with few_texts_at_once(df.sparkSession):
+        df.write.parquet(path)
+    try:
+        yield df.sparkSession.read.schema(df.schema).parquet(path)
+    finally:
+        df.sparkSession.createDataFrame([], df.schema).coalesce(1).write.mode("overwrite").parquet(path)
+
+
 def count_before(rows: DataFrame, group: str, key: str, value: str, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows of the same group with a smaller ``key``.
 
