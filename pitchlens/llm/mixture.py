@@ -83,9 +83,10 @@ def draw_mix(documents: DataFrame, **options) -> DataFrame:
     """The mix itself: each document repeated as often as ``mix`` begins to take it.
 
     Documents stay whole, so a source exceeds its target by less than one
-    document. Same columns as ``documents``.
+    document. Same columns as ``documents``, those included that ``mix`` would replace.
     """
-    mixed = mix(documents, **options)
+    kept = {c: f"_own_{c}" for c in ("size", "source_size", "target", "taken") if c in documents.columns}
+    mixed = mix(documents.withColumnsRenamed(kept), **options)
     copies = F.when(F.col("size") > 0, F.ceil(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
     return (mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies)))
-            .select(*[F.col(f"`{c}`") for c in documents.columns]))
+            .select(*[F.col(f"`{kept.get(c, c)}`").alias(c) for c in documents.columns]))

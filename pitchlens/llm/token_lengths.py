@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -20,28 +21,48 @@ from pyspark.sql import functions as F
 #: How byte-level BPE splits a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space that runs on for so long that the split pattern would fail on it, without the separators that only Python counts in.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{100000,}")
 
-def encoder(ranks: bytes) -> tiktoken.Encoding:
+
+def encoder(ranks: bytes, pattern: str = PATTERN) -> tiktoken.Encoding:
     """The encoding of a ranks file: a base64 token and its rank on each line."""
     pairs = map(bytes.split, ranks.splitlines())
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, special_tokens={},
+    return tiktoken.Encoding("ranks", pat_str=pattern, special_tokens={},
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
+def token_count(text: str | None, encoding: tiktoken.Encoding, spaces: tiktoken.Encoding) -> int:
+    """The tokens of a text; ``spaces`` encodes white space in one piece.
+
+    Very long white space is encoded apart from the text around it, split where
+    the pattern splits it too: before its last character, which may belong to
+    the next word.
+    """
+    if not text:
+        return 0
+    count, start = 0, 0
+    for space in LONG_SPACE.finditer(text):
+        end = space.end() - (space.end() < len(text))
+        count += len(encoding.encode_ordinary(text[start:space.start()])) + len(spaces.encode_ordinary(text[space.start():end]))
+        start = end
+    return count + len(encoding.encode_ordinary(text[start:]))
+
+
 def length_histogram(documents: DataFrame, ranks_file: str | None = None) -> DataFrame:
     """``length`` in tokens and the number of ``documents`` that have it.
 
     Needs ``text``; other columns are ignored. Null and empty texts have
-    length 0. The file is read where the job is started, by default
+    length 0; texts of any length count, also with very long white space. The file is read where the job is started, by default
     ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
     """
     with open(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = file.read()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, lengths = encoder(ranks).encode_ordinary, Counter()
+        encoding, spaces, lengths = encoder(ranks), encoder(ranks, r"\s+"), Counter()
         for batch in batches:
-            lengths.update(len(encode(text)) if text else 0 for text in batch.column("text").to_pylist())
+            lengths.update(token_count(text, encoding, spaces) for text in batch.column("text").to_pylist())
         yield pa.RecordBatch.from_arrays([pa.array(lengths.keys(), pa.int64()), pa.array(lengths.values(), pa.int64())],
                                          ["length", "documents"])
 

@@ -269,3 +269,20 @@ def test_pipeline_stages_keep_the_columns(spark, sf_dir):
     result = corpus_pipeline.run(spark, sf_dir)
     assert result.columns == [*documents.columns, "shard", "slot"]
     assert 0 < result.select("doc_id").distinct().count() < documents.count()
+
+
+def test_very_long_white_space_has_its_tokens(spark):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = file.read()
+    encode = token_lengths.encoder(ranks).encode_ordinary
+    texts = ["a" + " " * 150_000 + "b c", "a" + " " * 150_000 + "\nb", "\n" * 200_000, " " * 120_000 + "\x1cz"]
+    counted = token_lengths.length_histogram(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert sorted(tuple(r) for r in counted) == sorted(Counter(len(encode(t)) for t in texts).items())
+    endless = spark.createDataFrame([("a" + " " * 2_000_000 + "b",)], "text string")
+    assert token_lengths.length_histogram(endless).first().documents == 1
+
+
+def test_mix_keeps_columns_named_like_its_own(spark):
+    table = spark.createDataFrame([(i, "one two three", "s", -1, "mine") for i in range(9)],
+                                  "doc_id long, text string, source string, size int, target string")
+    assert {tuple(r)[3:] for r in mixture.draw_mix(table).collect()} == {(-1, "mine")}
