@@ -283,12 +283,13 @@ def link_similar(documents: DataFrame, n: int = 5, percent: int = 75, slots: int
                   .groupBy(slot).agg(F.least(F.sum("seen"), F.lit(2**31 - 1)).cast("int").alias("seen")).toArrow())
     seen = np.zeros(slots, np.int32)
     seen[counts.column("slot").to_numpy()] = counts.column("seen").to_numpy()
-    sets = working_table(texts.mapInArrow(describe_sets(n, percent, seen), SETS), "ngram-sets")
-
+    with temporary_table(texts.mapInArrow(describe_sets(n, percent, seen), SETS), "ngram-prefixes") as described:
+        sets = working_table(described.drop("prefix"), "ngram-sets")
+        matches = working_table(match_groups(described, percent), "ngram-matches")
     distinct = working_table(sets.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("smallest"), F.count("*").alias("copies"),
         F.first("group_id").alias("group_id"), F.first("n_shingles").alias("size")), "ngram-sets")
-    pairs, lists = expand_groups(working_table(match_groups(sets, percent), "ngram-matches"), distinct)
+    pairs, lists = expand_groups(matches, distinct)
     components, width = None, 2
     while True:
         links = verify(working_table(pairs, "ngram-pairs"), distinct, texts, n, percent)
