@@ -147,6 +147,40 @@ def test_leaks_are_found_with_many_edits(spark, verbatim):
     assert {r.doc_id: r.score for r in found} == {**{k: 1 - 2 * k / 40 for k in range(5, 9)}, **({9: 1.0} if verbatim else {})}
 
 
+def alignment_score(item: list[str], text: list[str]) -> float:
+    """Smith-Waterman over whole texts, cell by cell."""
+    above, best = [0] * (len(text) + 1), 0
+    for word in item:
+        row = [0]
+        for k, other in enumerate(text):
+            row.append(max(0, above[k] + (1 if word == other else -1), above[k + 1] - 1, row[k] - 1))
+        above, best = row, max(best, *row)
+    return best / len(item)
+
+
+def test_leaks_equal_a_full_alignment(spark):
+    """Copies with random edits; all items begin alike, and one text repeats that beginning."""
+    draw = random.Random(5)
+    items = [f"which of the following is {invented(400 + k, 9 + 4 * k)}".split() for k in range(8)] + [["alpha", "beta"], ["gamma"]]
+    texts = [("which of the following is " + invented(500, 12) + " ") * 30, "alpha x beta", "x alpha beta", "gamma ray"]
+    for k in range(240):
+        copy = []
+        share = draw.choice([0.05, 0.1, 0.15, 0.2, 0.25])
+        for word in items[k % 8]:
+            edit = draw.random() < share
+            copy += draw.choice([[], ["changed"], ["changed"], [word, "added"]]) if edit else [word]
+        texts.append(f"{invented(600 + k, 30)} {' '.join(copy)} {invented(900 + k, 30)}")
+    wanted = {(d, i): score for d, text in enumerate(texts) for i, item in enumerate(items)
+              if (score := alignment_score(item, text.split())) >= 0.5}
+    found = {(r.doc_id, r.item_id): r.score for r in decontaminate.find_leaks(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")).collect()}
+    assert {pair for pair in found if pair[1] >= 8} == {(2, 8), (3, 9)}
+    missed = [pair for pair in wanted if pair not in found and pair[1] < 8]
+    assert len(missed) <= 0.01 * len(wanted) and len(wanted) > 150
+    assert all(math.isclose(score, wanted[pair]) for pair, score in found.items())
+
+
 def test_leaking_rows_are_dropped_whatever_their_ids(spark):
     item, clean = invented(300, 40), invented(301, 40)
     docs = spark.createDataFrame([(None, item), (None, clean), (1, item), (1, clean)], "doc_id long, text string")
