@@ -188,6 +188,24 @@ def test_leaking_rows_are_dropped_whatever_their_ids(spark):
     assert Counter(map(tuple, left)) == {(None, clean): 1, (1, clean): 1}
 
 
+def test_page_text_without_any_marks(spark):
+    """Pages of plain div elements, whose menus and adverts differ from page to page; only the host's layout tells."""
+    def page(k: int, article: str) -> str:
+        return (f"<body><div><ul><li>{invented(k, 1)}<li>{invented(50 + k, 1)}</ul></div><div>{invented(100 + k, 9)}</div>"
+                f"<div><h1>Head {k}</h1>{article}<p>Read on tomorrow</div><div>&copy; {invented(150 + k, 5)}</div>")
+    texts = {k: [invented(200 + 9 * k + n, 20) for n in range(k % 4)] for k in range(12)}
+    pages = [(k, "http://a.example/x", page(k, "".join(f"<p>{t}</p>" for t in texts[k]))) for k in texts]
+    got = {r.page_id: r.text for r in page_text.extract_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {k: "\n".join([f"Head {k}", *texts[k]]) for k in texts}
+
+
+def test_page_text_of_very_deep_pages():
+    for tag in ("div", "div class=ad", "form"):
+        page = page_text.parse_page(f"<{tag}>" * 20_000 + "<p>at the bottom")
+        assert page_text.main_text(page) == "at the bottom" and len(page["nodes"]) == 20_002
+
+
 def test_context_limits(docs, rows):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         encode = token_lengths.encoder(file.read()).encode_ordinary
@@ -222,7 +240,7 @@ def test_page_text_without_its_surroundings(spark):
     ("<p>Body of the page</p><form>Your name</form><div class=comments><article>First!</article></div>", "Body of the page"),
     ("<article>Body</article><div class=related><article>A longer teaser</article></div>", "Body")])
 def test_layout_wrappers_keep_the_article(page, text):
-    assert page_text.main_text(f"<html><body>{page}</body></html>", set()) == text
+    assert page_text.main_text(page_text.parse_page(f"<html><body>{page}</body></html>")) == text
 
 
 def test_language_scores(docs, rows):
