@@ -274,11 +274,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, n: int = 3, least: fl
 def without_leaks(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents in which no benchmark item was found, with all their columns.
 
-    Needs ``text``. Rows are told apart by their place in the table, so null and
-    repeated ids do no harm.
+    Needs ``text``, and reads ``documents`` several times, so it should be a
+    stored table. Whether a row leaks depends on its text alone, so rows are
+    matched by a 64-bit hash of it; null and repeated ids do no harm.
     """
-    rows = working_table(documents.select(F.monotonically_increasing_id().alias("place"), F.struct("*").alias("row")),
-                         "leak-rows")
-    found = find_leaks(rows.select(F.col("place").alias("doc_id"), F.col("row.text").alias("text")), benchmark, **options)
-    leaked = working_table(found.select(F.col("doc_id").alias("place")).distinct(), "leaked")
-    return rows.join(small_side(leaked), "place", "left_anti").select("row.*")
+    text_hash = F.xxhash64("text")
+    found = find_leaks(documents.select(text_hash.alias("doc_id"), "text"), benchmark, **options)
+    leaked = working_table(found.select(F.col("doc_id").alias("hash")).distinct(), "leaked")
+    rows = documents.select(F.struct("*").alias("row"), text_hash.alias("hash"))
+    return rows.join(small_side(leaked), "hash", "left_anti").select("row.*")
