@@ -615,3 +615,7 @@ def prediction_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def viewer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return au.viewer_segments(_read(spark, tables_dir, "engagement_events"))
+
+
+def commercial_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.commercial_funnel(_read(spark, tables_dir, "engagement_events"))

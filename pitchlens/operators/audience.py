@@ -1,4 +1,4 @@
-"""What viewers do across matches: whether they return, how well they predict, which groups they form, and what excites them."""
+"""What viewers do across matches: whether they return, how well they predict, which groups they form, what excites them, and what they buy."""
 
 from __future__ import annotations
 
@@ -152,3 +152,49 @@ def viewer_segments(ee: DataFrame, segments: int = 5, rounds: int = 100) -> Data
         model = KMeans(k=segments, maxIter=rounds, tol=1e-6, seed=1, initSteps=5, weightCol="users", predictionCol="segment").fit(points)
         known = model.transform(points).select("profile", "segment")
     return viewers.join(known, "profile").select("user_id", *ACTIONS.values(), "segment")
+
+
+#: Engagement types that count as taking part, and clicks that may lead to a purchase.
+TAKES_PART = ("reaction", "comment", "share", "prediction")
+COMMERCIAL_CLICKS = ("ad_click", "merchandise", "ticket")
+
+
+def commercial_funnel(ee: DataFrame) -> DataFrame:
+    """Per match, how many viewers joined, then took part, then clicked an advert, merchandise or tickets.
+
+    Each step must come after the earliest row that completed the one before.
+    Only rows of the three steps are shuffled, once, by match and viewer; the
+    counts per match are summed before their shuffle. Matches that nobody joined
+    have no row.
+    """
+    kind, subtype = F.col("engagement_type"), F.col("engagement_subtype")
+    step = (F.when((kind == "session") & (subtype == "join"), "join").when(kind.isin(*TAKES_PART), "engage")
+            .when((kind == "click") & subtype.isin(*COMMERCIAL_CLICKS), "click"))
+    viewer = Window.partitionBy("match_id", "user_id")
+
+    def first(name: str, after: str | None = None) -> Column:
+        in_order = F.col("timestamp") > F.col(after) if after else F.lit(True)
+        return F.min(F.when((F.col("step") == name) & in_order, F.col("timestamp"))).over(viewer)
+
+    steps = (ee.select("match_id", "user_id", "timestamp", step.alias("step")).where("step is not null")
+             .withColumn("joined_at", first("join")).where("joined_at is not null")
+             .withColumn("engaged_at", first("engage", after="joined_at")))
+    viewers = steps.groupBy("match_id", "user_id").agg(
+        F.max("engaged_at").isNotNull().alias("engaged"),
+        F.coalesce(F.bool_or((F.col("step") == "click") & (F.col("timestamp") > F.col("engaged_at"))), F.lit(False)).alias("clicked"))
+    return (viewers.groupBy("match_id")
+            .agg(F.count("*").alias("joined"), F.count_if("engaged").alias("engaged"), F.count_if("clicked").alias("clicked"))
+            .withColumns({"engaged_pct": 100 * F.col("engaged") / F.col("joined"), "clicked_pct": 100 * F.col("clicked") / F.col("joined")}))
+
+
+COMMERCIAL_FUNNEL_SQL = """
+WITH j AS (SELECT match_id, user_id, min(timestamp) AS joined_at FROM engagement_events
+           WHERE engagement_type = 'session' AND engagement_subtype = 'join' GROUP BY 1, 2),
+e AS (SELECT match_id, user_id, min(timestamp) AS engaged_at FROM engagement_events JOIN j USING (match_id, user_id)
+      WHERE engagement_type IN ('reaction', 'comment', 'share', 'prediction') AND timestamp > joined_at GROUP BY 1, 2),
+c AS (SELECT DISTINCT match_id, user_id, true AS clicked FROM engagement_events JOIN e USING (match_id, user_id)
+      WHERE engagement_type = 'click' AND engagement_subtype IN ('ad_click', 'merchandise', 'ticket') AND timestamp > engaged_at)
+SELECT match_id, count(*) AS joined, count(engaged_at) AS engaged, count(clicked) AS clicked,
+       100.0::DOUBLE * count(engaged_at) / count(*) AS engaged_pct, 100.0::DOUBLE * count(clicked) / count(*) AS clicked_pct
+FROM j LEFT JOIN e USING (match_id, user_id) LEFT JOIN c USING (match_id, user_id) GROUP BY 1
+"""

@@ -13,7 +13,7 @@ from pitchlens.operators import audience as au
 from tests.compare import assert_same, duck
 
 CASES = [(jobs.fan_return_cohorts, au.FAN_RETURN_COHORTS_SQL), (jobs.match_highlights, au.MATCH_HIGHLIGHTS_SQL),
-         (jobs.prediction_leaderboard, au.PREDICTION_LEADERBOARD_SQL)]
+         (jobs.prediction_leaderboard, au.PREDICTION_LEADERBOARD_SQL), (jobs.commercial_funnel, au.COMMERCIAL_FUNNEL_SQL)]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
@@ -64,3 +64,15 @@ def test_only_the_first_prediction_in_time_counts(spark):
         "user_id string, match_id string, engagement_type string, engagement_subtype string, content string, event_id string, timestamp timestamp")
     got = sorted(tuple(r) for r in au.prediction_leaderboard(events, predictions).collect())
     assert got == [("a", 1, 0, 0, 4), ("b", 1, 0, 1, 3), ("c", 1, 1, 1, 1), ("f", 1, 1, 1, 1)]
+
+
+def test_funnel_steps_must_follow_each_other(spark):
+    rows = [("a", "session", "join", 1), ("a", "comment", "text", 2), ("a", "click", "ticket", 3), ("a", "click", "ticket", 3),
+            ("b", "comment", "text", 1), ("b", "session", "join", 1), ("b", "click", "ticket", 3),        # took part too early
+            ("c", "session", "join", 1), ("c", "click", "ad_click", 2), ("c", "share", "link", 2),          # clicked too early
+            ("d", "comment", "text", 2), ("d", "click", "ticket", 3), ("e", "session", "leave", 1)]         # never joined
+    table = spark.createDataFrame([("m", user, kind, sub, dt.datetime(2026, 3, 1, 20, minute)) for user, kind, sub, minute in rows],
+                                  "match_id string, user_id string, engagement_type string, engagement_subtype string, timestamp timestamp")
+    assert [tuple(r) for r in au.commercial_funnel(table).collect()] == [("m", 3, 2, 1, 200 / 3, 100 / 3)]
+    plan = au.commercial_funnel(table)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
