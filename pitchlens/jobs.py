@@ -78,6 +78,10 @@ def running_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.running_score(_read(spark, tables_dir, "match_events"))
 
 
+def player_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return m.player_statistics(_read(spark, tables_dir, "match_events"), _read(spark, tables_dir, "roster"))
+
+
 def key_event_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.key_event_feed(_read(spark, tables_dir, "match_events"), _read(spark, tables_dir, "roster"))
 

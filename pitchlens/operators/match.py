@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchlens.functions.jsontext import as_string, field, json_type, parse_object
 from pitchlens.functions.stats import percentiles, round2
 from pitchlens.functions.times import plus_seconds
 from pitchlens.functions.vocab import KEY_EVENT_TYPES
@@ -277,3 +278,50 @@ SELECT ev.event_id, ev.event_type, coalesce(n.c, 0)::BIGINT AS engagement_count,
        coalesce(n.u, 0)::BIGINT AS unique_users
 FROM ev LEFT JOIN n ON ev.event_id = n.event_id
 """
+
+
+def player_statistics(me: DataFrame, roster: DataFrame) -> DataFrame:
+    """Per player with events: matches, goals, assists, shots and cards over all matches.
+
+    Repeated rows count once. A goal names its assistant, so goals are summed per
+    team, name and scorer before names are matched to players; scorers never
+    assist themselves. Players missing from the squad list are ``Unknown`` and
+    have no assists.
+    """
+    events = me.where("player_id != ''").distinct()
+
+    def of(*types: str) -> Column:
+        return F.count_if(F.col("event_type").isin(*types))
+
+    def team(player: str) -> Column:
+        return F.split_part(F.col(player), F.lit("_"), F.lit(2))
+
+    players = (events.groupBy("player_id")
+               .agg(F.count_distinct("match_id").alias("matches"), of("goal").alias("goals"), of("shot", "shot_on_target").alias("shots"),
+                    of("yellow_card").alias("yellow_cards"), of("red_card").alias("red_cards"))
+               .join(roster_names(roster), "player_id", "left").fillna("Unknown", ["player_name"]))
+    named = field(parse_object(F.col("metadata")), "assist")
+    goals = (events.where("event_type = 'goal'").withColumn("assistant", F.when(json_type(named) == "STRING", as_string(named)))
+             .where("assistant != 'Unknown'").groupBy(team("player_id").alias("team"), "assistant", F.col("player_id").alias("scorer"))
+             .agg(F.count("*").alias("assisted")))
+    helped = (team("player_id") == F.col("team")) & (F.col("player_name") == F.col("assistant")) & (F.col("player_id") != F.col("scorer"))
+    assists = players.select("player_id", "player_name").join(goals, helped).groupBy("player_id").agg(F.sum("assisted").alias("assists"))
+    return (players.join(assists, "player_id", "left").fillna(0, ["assists"])
+            .select("player_id", "player_name", "matches", "goals", "assists", "shots", "yellow_cards", "red_cards"))
+
+
+PLAYER_STATISTICS_SQL = """
+WITH r AS (SELECT 'player_' || team_id::VARCHAR || '_' || number::VARCHAR AS player_id, min(name) AS player_name
+           FROM roster GROUP BY team_id, number),
+e AS (SELECT DISTINCT * FROM match_events WHERE player_id <> ''),
+p AS (SELECT e.player_id, coalesce(any_value(player_name), 'Unknown') AS player_name, count(DISTINCT match_id) AS matches,
+             count_if(event_type = 'goal') AS goals, count_if(event_type IN ('shot', 'shot_on_target')) AS shots,
+             count_if(event_type = 'yellow_card') AS yellow_cards, count_if(event_type = 'red_card') AS red_cards
+      FROM e LEFT JOIN r ON e.player_id = r.player_id GROUP BY 1),
+g AS (SELECT player_id, CASE WHEN json_valid(metadata) AND json_type(metadata, '$.assist') = 'VARCHAR'
+                             THEN metadata ->> '$.assist' END AS assistant FROM e WHERE event_type = 'goal')
+SELECT player_id, player_name, matches, goals,
+       (SELECT count(*) FROM g WHERE g.assistant = p.player_name AND p.player_name <> 'Unknown' AND g.player_id <> p.player_id
+          AND split_part(g.player_id, '_', 2) = split_part(p.player_id, '_', 2)) AS assists, shots, yellow_cards, red_cards
+FROM p
+"""

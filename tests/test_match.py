@@ -90,3 +90,20 @@ def test_percentile_vectors(spark):
                                       "status_code int, response_time_ms bigint")
     e = m.response_time_percentiles(empty).collect()[0]
     assert (e.sample_count, e.p50, e.p95, e.p99) == (0, None, None, None)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_player_statistics(spark, data_dir, folder):
+    tables = f"{data_dir}/{folder}"
+    assert_same(jobs.player_statistics(spark, tables), duck(tables), m.PLAYER_STATISTICS_SQL)
+
+
+def test_assists_need_a_teammate_with_that_name(spark):
+    """Names and goals made up for the test."""
+    squad = spark.createDataFrame([(1, 7, "Ana"), (1, 8, "Bo"), (1, 9, "Bo"), (2, 8, "Bo")], "team_id int, number int, name string")
+    goals = [("player_1_7", '{"assist": "Bo"}'), ("player_1_7", '{"assist": "Bo"}'), ("player_1_8", '{"assist": "Bo"}'),
+             ("player_2_8", '{"assist": "Ana"}'), ("player_1_9", '{"assist": 9}'), ("player_1_99", "[]"), ("player_1_7", '{"assist": "Unknown"}')]
+    events = spark.createDataFrame([("m", "goal", *g) for g in goals], "match_id string, event_type string, player_id string, metadata string")
+    got = {r.player_id: (r.player_name, r.goals, r.assists) for r in m.player_statistics(events, squad).collect()}
+    assert got == {"player_1_7": ("Ana", 2, 0), "player_1_8": ("Bo", 1, 1), "player_1_9": ("Bo", 1, 2),
+                   "player_2_8": ("Bo", 1, 0), "player_1_99": ("Unknown", 1, 0)}
