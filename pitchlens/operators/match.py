@@ -202,44 +202,87 @@ def reaction_pairs(events: DataFrame, ee: DataFrame, window_seconds: int = 120)
     minute is the event's or the next, and ``t < e.timestamp < t + window``.
     ``events`` carries ``match_id, game_minute, timestamp`` plus any payload.
 
+    An event that stands for several may carry the end of its time as ``until``.
+
     Written as an equi-join on the match and a wall-clock slot as long as the
-    window: an event is looked for in its own slot and the next. A hot match
-    thus spreads over its slots, also when clients send no match minute and
+    window: an event is looked for in its own slot and those up to its end. A hot
+    match thus spreads over its slots, also when clients send no match minute and
     all rows carry minute 0. Minutes and exact times are checked within a slot.
     """
-    def slot() -> Column:
-        return F.floor(F.unix_seconds("timestamp") / window_seconds)
-
-    evx = events.withColumn("_slot", F.explode(F.array(slot(), slot() + 1)))
-    eng = ee.select(F.col("match_id").alias("_em"), slot().alias("_eslot"), F.col("game_minute").alias("_eminute"),
+    until = F.col("until") if "until" in events.columns else plus_seconds(F.col("timestamp"), window_seconds)
+    evx = events.withColumn("_until", until)
+    evx = evx.withColumn("_slot", F.explode(F.sequence(_slot("timestamp", window_seconds), _slot("_until", window_seconds))))
+    eng = ee.select(F.col("match_id").alias("_em"), _slot("timestamp", window_seconds).alias("_eslot"), F.col("game_minute").alias("_eminute"),
                     F.col("timestamp").alias("_ets"), F.col("user_id").alias("_user"),
                     F.col("engagement_type").alias("_etype"))
     cond = ((evx["match_id"] == eng["_em"]) & (evx["_slot"] == eng["_eslot"])
             & (eng["_eminute"] - evx["game_minute"]).isin(0, 1)
-            & (eng["_ets"] > evx["timestamp"]) & (eng["_ets"] < plus_seconds(evx["timestamp"], window_seconds)))
-    return evx.join(eng, cond, "inner").drop("_slot", "_em", "_eslot", "_eminute")
+            & (eng["_ets"] > evx["timestamp"]) & (eng["_ets"] < evx["_until"]))
+    return evx.join(eng, cond, "inner").drop("_slot", "_until", "_em", "_eslot", "_eminute")
+
+
+def _slot(time: str, seconds: int) -> Column:
+    return F.floor(F.unix_seconds(time) / seconds)
 
 
-def game_event_impact(me: DataFrame, ee: DataFrame) -> DataFrame:
+def _reaction_counts(events: DataFrame, ee: DataFrame, window_seconds: int) -> DataFrame:
+    """``engagement_triggered`` per kind of event: pairs are counted from running totals, not listed.
+
+    The engagements after an event are those later in its own slot and those
+    in the next slot before the window ends.
+    """
+    at, slot = F.unix_micros("timestamp"), _slot("timestamp", window_seconds)
+    ends = F.array(F.struct(slot.alias("_slot"), at.alias("_at"), F.lit(True).alias("_later")),
+                   F.struct((slot + 1).alias("_slot"), (at + window_seconds * 1_000_000).alias("_at"), F.lit(False).alias("_later")))
+    asked = (events.withColumn("_minute", F.explode(F.array(F.col("game_minute"), F.col("game_minute") + 1)))
+             .select("match_id", F.struct("event_type", "game_minute", "_mult").alias("_event"), "_minute", F.inline(ends)))
+    seen = (ee.dropna(subset=["match_id", "game_minute", "timestamp"])
+            .select("match_id", F.col("game_minute").alias("_minute"), slot.alias("_slot"), at.alias("_at")))
+    within = Window.partitionBy("match_id", "_minute", "_slot")
+    engagements, first = F.count_if(F.col("_event").isNull()), Window.unboundedPreceding
+    up_to = engagements.over(within.orderBy("_at").rangeBetween(first, Window.currentRow))
+    before = engagements.over(within.orderBy("_at").rangeBetween(first, -1))
+    return (asked.unionByName(seen, allowMissingColumns=True)
+            .withColumn("_n", F.when(F.col("_later"), engagements.over(within) - up_to).otherwise(before))
+            .where(F.col("_event").isNotNull()).select("match_id", "_event.*", "_n")
+            .groupBy("match_id", "event_type", "game_minute").agg(F.sum(F.col("_mult") * F.col("_n")).alias("engagement_triggered")))
+
+
+def _reacting_users(events: DataFrame, ee: DataFrame, window_seconds: int) -> DataFrame:
+    """``users_engaged`` per kind of event.
+
+    Events of a kind whose windows overlap become one, and the types of a match
+    minute are numbered: what a user reacted to in a minute is one set of bits.
+    """
+    minute, kind = ["match_id", "game_minute"], ["match_id", "event_type", "game_minute"]
+    in_order = Window.partitionBy(*kind).orderBy("timestamp")
+    apart = F.col("timestamp") >= plus_seconds(F.lag("timestamp").over(in_order), window_seconds)
+    spans = (events.withColumn("_apart", apart).withColumn("_span", F.count_if("_apart").over(in_order))
+             .groupBy(*kind, "_span").agg(F.min("timestamp").alias("timestamp"), plus_seconds(F.max("timestamp"), window_seconds).alias("until"))
+             .withColumn("_no", F.dense_rank().over(Window.partitionBy(*minute).orderBy("event_type")) - 1))
+    sets = (reaction_pairs(spans, ee, window_seconds)
+            .groupBy(*minute, "_user", F.expr("_no div 63").alias("_part")).agg(F.expr("bit_or(shiftleft(1L, _no % 63))").alias("_set"))
+            .groupBy(*minute, "_part", "_set").agg(F.count(F.lit(1)).alias("_users")))
+    users = (sets.withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(62)))).where(F.getbit("_set", F.col("_bit")) == 1)
+             .groupBy(*minute, (F.col("_part") * 63 + F.col("_bit")).alias("_no")).agg(F.sum("_users").alias("users_engaged")))
+    return spans.select(*kind, "_no").distinct().join(users, [*minute, "_no"]).drop("_no")
+
+
+def game_event_impact(me: DataFrame, ee: DataFrame, window_seconds: int = 120) -> DataFrame:
     """Engagements and distinct users within two minutes after each kind of game event.
 
     Grouped per (match, event type, match minute); pairs are counted, so one
     engagement after two same-minute events counts twice. Groups with no
     reaction report 0 and 0.
 
-    The event side is first collapsed to distinct (match, type, minute, time)
-    with a multiplicity; pairs are then reduced per user before the final
-    count, so the only rows that cross the network are partial aggregates.
+    The pairs of a match multiply with its events and its engagements, so none
+    is listed; the work grows with the two tables.
     """
-    events = (me.groupBy("match_id", "event_type", "game_minute", "timestamp")
-              .agg(F.count(F.lit(1)).alias("_mult")))
-    pairs = reaction_pairs(events, ee)
-    per_user = (pairs.groupBy("match_id", "event_type", "game_minute", "_user")
-                .agg(F.sum("_mult").alias("_n")))
-    per_group = (per_user.groupBy("match_id", "event_type", "game_minute")
-                 .agg(F.sum("_n").alias("engagement_triggered"), F.count(F.lit(1)).alias("users_engaged")))
-    groups = events.select("match_id", "event_type", "game_minute").distinct()
-    return (groups.join(per_group, ["match_id", "event_type", "game_minute"], "left")
+    kind = ["match_id", "event_type", "game_minute"]
+    events = me.groupBy(*kind, "timestamp").agg(F.count(F.lit(1)).alias("_mult"))
+    return (events.select(*kind).distinct()
+            .join(_reaction_counts(events, ee, window_seconds), kind, "left")
+            .join(_reacting_users(events, ee, window_seconds), kind, "left")
             .select("match_id", F.col("event_type").alias("game_event_type"), "game_minute",
                     F.coalesce("engagement_triggered", F.lit(0)).cast("bigint").alias("engagement_triggered"),
                     F.coalesce("users_engaged", F.lit(0)).cast("bigint").alias("users_engaged")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitchlens import jobs
 from pitchlens.operators import match as m
@@ -56,6 +57,45 @@ def test_interval_join_worked_case(spark):
     assert got == {("goal", 10): (4, 3), ("foul", 50): (0, 0)}
 
 
+def _most_rows(df) -> int:
+    """Most rows that any step of the finished plan put out."""
+    def walk(node):
+        rows = node.metrics().get("numOutputRows")
+        yield rows.get().value() if rows.isDefined() else 0
+        children = node.children()
+        for n in range(children.size()):
+            yield from walk(children.apply(n))
+
+    return max(walk(df._jdf.queryExecution().executedPlan()))
+
+
+def test_reactions_are_counted_without_listing_pairs(spark):
+    # A made-up minute: 70 kinds of events, one of them 400 times, and 3,000 engagements of 1,000 users.
+    start = F.unix_micros(F.lit("2026-03-14 20:00:00").cast("timestamp"))
+    me = spark.range(469).select(
+        F.lit("m1").alias("match_id"), F.format_string("kind%02d", F.greatest(F.col("id") - 399, F.lit(0))).alias("event_type"),
+        F.lit(10).alias("game_minute"), F.timestamp_micros(start + F.least("id", F.lit(400)) * 100_000).alias("timestamp"))
+    ee = spark.range(3000).select(
+        F.lit("m1").alias("match_id"), F.concat(F.lit("u"), F.col("id") % 1000).alias("user_id"), F.lit("reaction").alias("engagement_type"),
+        F.lit(11).alias("game_minute"), F.timestamp_micros(start + 60_000_000 + F.col("id") * 30_000).alias("timestamp"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        impact = m.game_event_impact(me, ee)
+        got = {r.game_event_type: (r.engagement_triggered, r.users_engaged) for r in impact.collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    event_at = [(f"kind{max(i - 399, 0):02d}", min(i, 400) * 100_000) for i in range(469)]
+    seen = [(i % 1000, 60_000_000 + i * 30_000) for i in range(3000)]
+    want = {}
+    for kind, at in event_at:
+        pairs, users = want.setdefault(kind, [0, set()])
+        hit = [user for user, t in seen if at < t < at + 120_000_000]
+        want[kind] = [pairs + len(hit), users | set(hit)]
+    assert got == {kind: (pairs, len(users)) for kind, (pairs, users) in want.items()}
+    assert _most_rows(impact) <= 70 * 3000 < sum(pairs for pairs, _ in want.values())
+
+
 MATCH_METRICS = """
 SELECT match_id, count(*), count_if(event_type = 'goal'), count_if(event_type = 'yellow_card'), count_if(event_type = 'red_card'),
        min(timestamp), max(timestamp), histogram(event_type),
