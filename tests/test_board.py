@@ -80,3 +80,16 @@ def test_spans_close_their_gaps(spark):
     assert sorted((r.first, r.last) for r in spans.collect()) == [(0, 2), (5, 5), (7, 7)]
     assert sorted(r.offset for r in unread_records(records(0, 2, 3, 3, 5, 6, 9), spans).collect()) == [3, 6, 9]
     assert sorted((r.first, r.last) for r in extend_spans(records(3, 4, 6), spans).collect()) == [(0, 7)]
+
+
+def test_long_logs_are_compared_in_blocks(spark):
+    def records(first, end):
+        return spark.range(first, end).select(F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"))
+
+    spans = extend_spans(records(0, 250_000).union(records(299_999, 300_001)).union(records(350_000, 350_002)), None).localCheckpoint()
+    assert sorted((r.first, r.last) for r in spans.collect()) == [(0, 249_999), (299_999, 300_000), (350_000, 350_001)]
+    assert sorted(r.offset for r in unread_records(records(249_998, 250_002), spans).collect()) == [250_000, 250_001]
+    assert sorted((r.first, r.last) for r in extend_spans(records(250_000, 299_999), spans).collect()) == [(0, 300_000), (350_000, 350_001)]
+    plan = extend_spans(records(0, 10), spans)._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and all("block" in line for line in windows)
