@@ -101,3 +101,10 @@ def test_age_filter_reaches_the_scan(spark, scratch_dir):
     kept = spark.read.parquet(f"{scratch_dir}/rows").where(~is_expired("timestamp", 30, "2026-04-05 00:00:00"))
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThan(timestamp" in plan
+
+
+def test_larger_tables_are_loaded_in_more_parts(spark, sf_dir, scratch_dir):
+    table = jobs._stored_by_day(spark, sf_dir, scratch_dir, "match_events", load_rows=20)
+    rows = jobs.read_table(spark, sf_dir, "match_events").count()
+    sizes = table.read().groupBy(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).count().collect()
+    assert rows > 8 * 20 and max(r["count"] for r in sizes) <= 20 + 8
