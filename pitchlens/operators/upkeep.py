@@ -26,19 +26,30 @@ def _value(table: VersionedTable):
 def merge_small_files(table: VersionedTable, sort_by: list[str], file_bytes: int = FILE_BYTES) -> list[str]:
     """Rewrite the partitions that lie in more files than their size needs; returns them.
 
-    Rows are dealt evenly over a partition's new files and sorted inside each, so
-    lookups skip most of a file. Estimates leave a quarter for better compression.
+    A task writes one file. Where a partition needs only one, the task reads the
+    small files themselves; else the rows are dealt evenly over the new files. They are
+    sorted inside each, so lookups skip most of a file. Estimates leave a quarter for
+    better compression.
     """
     wanted = F.greatest(F.floor(F.col("bytes") / (file_bytes * 1.25)), F.lit(1)).cast("int")
     crowded = table.files().withColumn("wanted", wanted).where("files > wanted").select("value", "wanted").collect()
     if crowded:
         values = [r.value for r in crowded]
-        files = table.spark.createDataFrame(crowded, "_value string, _files int")
-        rows = (table.read(values).withColumn("_value", _value(table)).join(F.broadcast(files), "_value")
-                .withColumn("_file", F.pmod(F.xxhash64(*sort_by), F.col("_files")))
-                .repartition(sum(r.wanted for r in crowded), "_value", "_file")
-                .sortWithinPartitions("_value", *sort_by).drop("_value", "_files", "_file"))
-        table.replace(rows, values)
+        rows = table.read(values)
+
+        def merged(value: str, files: int) -> DataFrame:
+            own = rows.where(_value(table) == value)
+            return own.coalesce(1) if files == 1 else own.repartition(files, *sort_by)
+
+        # Else Spark takes single-task parts for rows that belong together and gives all partitions to one task.
+        conf, setting = table.spark.conf, "spark.sql.unionOutputPartitioning"
+        was = conf.get(setting, None)
+        conf.set(setting, "false")
+        try:
+            table.replace(reduce(DataFrame.unionByName, [merged(*r) for r in crowded])
+                          .sortWithinPartitions(table.partition, *sort_by), values)
+        finally:
+            conf.unset(setting) if was is None else conf.set(setting, was)
     return [r.value for r in crowded]
 
 

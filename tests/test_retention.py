@@ -108,3 +108,20 @@ def test_larger_tables_are_loaded_in_more_parts(spark, sf_dir, scratch_dir):
     rows = jobs.read_table(spark, sf_dir, "match_events").count()
     sizes = table.read().groupBy(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).count().collect()
     assert rows > 8 * 20 and max(r["count"] for r in sizes) <= 20 + 8
+
+
+def test_partitions_merged_into_one_file_are_not_shuffled(spark, scratch_dir):
+    rows = spark.range(4000).select(F.col("id").cast("int").alias("id"), F.lit("a").alias("user_id"),
+                                    F.timestamp_seconds("id").alias("timestamp"), (F.col("id") % 40).cast("string").alias("day"))
+    table = VersionedTable(spark, scratch_dir, SCHEMA, "day")
+    table.append(rows.repartition(3))
+    replace = table.replace
+
+    def check(merged, values):
+        assert len(values) == 40 and merged.rdd.getNumPartitions() == 40
+        assert "Exchange" not in merged._jdf.queryExecution().executedPlan().toString()
+        replace(merged, values)
+
+    table.replace = check
+    assert len(up.merge_small_files(table, ["id"])) == 40
+    assert {(r.rows, r.files) for r in table.files().collect()} == {(100, 1)}
