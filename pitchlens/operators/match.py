@@ -265,7 +265,7 @@ def _reacting_users(events: DataFrame, ee: DataFrame, window_seconds: int) -> Da
             .groupBy(*minute, "_part", "_set").agg(F.count(F.lit(1)).alias("_users")))
     users = (sets.withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(62)))).where(F.getbit("_set", F.col("_bit")) == 1)
              .groupBy(*minute, (F.col("_part") * 63 + F.col("_bit")).alias("_no")).agg(F.sum("_users").alias("users_engaged")))
-    return spans.select(*kind, "_no").distinct().join(users, [*minute, "_no"]).drop("_no")
+    return spans.select(*kind, "_no").distinct().join(users, [*minute, "_no"], "left").drop("_no")
 
 
 def game_event_impact(me: DataFrame, ee: DataFrame, window_seconds: int = 120) -> DataFrame:
